@@ -34,6 +34,7 @@ def typed_measurements(readings: DataFrame, catalogue: DataFrame) -> DataFrame:
             "sensor_id",
             "channel_id",
             "ts",
+            "value",
             F.col("location_id").alias("Location"),
             "channel_type",
             F.when(is_temp & f.isNotNull(), celsius(f)).alias("celsius"),

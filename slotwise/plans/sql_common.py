@@ -75,3 +75,13 @@ def rounded_celsius(sum6: str, n: str) -> str:
     p = f"(5 * (({sum6}) - 32000000 * CAST({n} AS HUGEINT)))"
     q = f"(90000 * CAST({n} AS HUGEINT))"
     return f"(CASE WHEN {n} > 0 THEN CAST(sign({p}) * ((2 * abs({p}) + {q}) // (2 * {q})) AS DOUBLE) / 100.0 END)"
+
+
+def fdiv(a: str, b: int) -> str:
+    """SQL for ``a`` divided by ``b``, rounded toward negative infinity."""
+    return f"CAST(floor(CAST({a} AS DOUBLE) / {b}) AS BIGINT)"
+
+
+def utc_date_sql(us: str) -> str:
+    """UTC date of an instant given in epoch microseconds."""
+    return f"CAST(make_timestamptz({fdiv(us, 86400000000)} * 86400000000) AS DATE)"
