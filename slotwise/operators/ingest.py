@@ -26,7 +26,8 @@ def usable_readings(raw: DataFrame) -> DataFrame:
     """Raw rows with both ids and a readable time, before deduplication:
     ``sensor_id, channel_id, ts, value, received_at`` (plus ``source_file``)."""
     parsed = with_instant(raw)
-    return parsed.where(usable(parsed)).select("sensor_id", "channel_id", "ts", "value", "received_at", "source_file")
+    extra = [c for c in ("received_at", "source_file") if c in raw.columns]
+    return parsed.where(usable(parsed)).select("sensor_id", "channel_id", "ts", "value", *extra)
 
 
 def dedup_readings(rows: DataFrame, extra_keys: list[str] | None = None) -> DataFrame:
@@ -34,12 +35,16 @@ def dedup_readings(rows: DataFrame, extra_keys: list[str] | None = None) -> Data
     (code-point order, so input order never matters) and the earliest arrival.
     Map-side partial aggregation folds exact repeats before the shuffle."""
     keys = READING_KEY + list(extra_keys or [])
-    return rows.groupBy(*keys).agg(F.min("value").alias("value"), F.min("received_at").alias("received_at"))
+    aggs = [F.min("value").alias("value")]
+    if "received_at" in rows.columns:
+        aggs.append(F.min("received_at").alias("received_at"))
+    return rows.groupBy(*keys).agg(*aggs)
 
 
 def ingest_readings(raw: DataFrame) -> DataFrame:
     """Typed, deduplicated readings: ``sensor_id, channel_id, ts, value, received_at``."""
-    return dedup_readings(usable_readings(raw)).select(*READING_KEY, "value", "received_at")
+    typed = dedup_readings(usable_readings(raw))
+    return typed.select(*READING_KEY, "value", *(["received_at"] if "received_at" in typed.columns else []))
 
 
 def quarantine_readings(raw: DataFrame) -> DataFrame:
