@@ -39,6 +39,17 @@ def slot_grid(locations: DataFrame, start_us: int, end_us: int, step_s: int = 90
     )
 
 
+def slot_grid_ranges(locations: DataFrame, ranges: list[tuple[int, int]], step_s: int = 900) -> DataFrame:
+    """``slot_grid`` over several ``[start, end)`` ranges at once, such as a
+    set of days that need not be contiguous."""
+    step_us = step_s * MICROS
+    seqs = [F.sequence(F.lit(a), F.lit(b - step_us), F.lit(step_us)) for a, b in ranges]
+    starts = F.flatten(F.array(*seqs))
+    return locations.select(F.explode(starts).alias("_us"), "Location").select(
+        F.timestamp_micros(F.col("_us")).alias("TimeSlotStart"), "Location"
+    )
+
+
 def gap_fill(grid: DataFrame, stats: DataFrame) -> DataFrame:
     """One report row per grid row: the statistics of that slot and location,
     or an empty row (null temperatures, zero counts, no presence). Statistics

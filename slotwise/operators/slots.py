@@ -6,69 +6,119 @@ and folded into one partial per channel and slot (exact Fahrenheit sum,
 count, extremes, presence sum). Only those partials meet the catalogue and
 are regrouped by slot and location, so a sensor that sends a third of all
 rows still contributes one small row per slot to the later shuffles.
+
+Several versions of the readings (say, all of them and only those that had
+arrived by a cutoff) can be folded in the same pass: each version is a row
+filter, and every version gets its own partial columns, prefixed.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slotwise.config import PRESENCE, TEMPERATURE
 from slotwise.functions.numbers import celsius_rounded, fahrenheit_exact, presence_count
 from slotwise.functions.time import MICROS, floor_to, in_range
-from slotwise.operators.ingest import CHANNEL_KEY, usable_readings
+from slotwise.operators.ingest import usable_readings
 from slotwise.operators.measures import enrich
 
-STAT_COLUMNS = ["TimeSlotStart", "Location", "TempMin", "TempMax", "TempAvg", "TempCnt", "PresenceCnt", "PresenceN"]
+PARTIAL_KEY = ["sensor_id", "channel_id", "slot"]
+
+
+def _partials(valued: DataFrame, prefix: str = "") -> list[Column]:
+    f, p = F.col(f"{prefix}f"), F.col(f"{prefix}p")
+    return [
+        F.count(f).alias(f"{prefix}t_n"),
+        F.sum(f).alias(f"{prefix}t_sum"),
+        F.min(f).alias(f"{prefix}t_min"),
+        F.max(f).alias(f"{prefix}t_max"),
+        F.sum(p).alias(f"{prefix}p_sum"),
+        F.count(p).alias(f"{prefix}p_n"),
+    ]
 
 
-def channel_slot_partials(raw: DataFrame, start_us: int, end_us: int, step_s: int = 900) -> DataFrame:
+def channel_slot_partials(
+    raw: DataFrame, start_us: int, end_us: int, step_s: int = 900, versions: dict[str, Column | None] | None = None
+) -> DataFrame:
     """Per sensor, channel and slot in ``[start, end)``: counts, exact sums and
     extremes of the deduplicated readings' values read both as temperature
-    and as presence (the catalogue decides later which one applies)."""
+    and as presence (the catalogue decides later which one applies).
+
+    ``versions`` maps a column prefix to a row filter; by default there is one
+    version, all rows, with no prefix."""
+    versions = versions or {"": None}
     rows = usable_readings(raw).where(in_range(F.col("ts"), start_us, end_us))
     rows = rows.withColumn("slot", floor_to(F.col("ts"), step_s * MICROS, start_us))
-    deduped = (
-        rows.repartition("sensor_id", "channel_id", "slot")
-        .groupBy("sensor_id", "channel_id", "slot", "ts")
-        .agg(F.min("value").alias("value"))
-    )
+    keep = [
+        F.min(F.col("value") if cond is None else F.when(cond, F.col("value"))).alias(f"{prefix}value")
+        for prefix, cond in versions.items()
+    ]
+    present = [
+        (F.count(F.lit(1)) if cond is None else F.count(F.when(cond, 1))).alias(f"{prefix}rows") for prefix, cond in versions.items()
+    ]
+    deduped = rows.repartition(*PARTIAL_KEY).groupBy(*PARTIAL_KEY, "ts").agg(*keep, *present)
     valued = deduped.select(
-        "sensor_id", "channel_id", "slot", fahrenheit_exact(F.col("value")).alias("f"), presence_count(F.col("value")).alias("p")
-    )
-    return valued.groupBy("sensor_id", "channel_id", "slot").agg(
-        F.count("f").alias("t_n"),
-        F.sum("f").alias("t_sum"),
-        F.min("f").alias("t_min"),
-        F.max("f").alias("t_max"),
-        F.sum("p").alias("p_sum"),
-        F.count("p").alias("p_n"),
+        *PARTIAL_KEY,
+        *[
+            c
+            for prefix in versions
+            for c in (
+                F.when(F.col(f"{prefix}rows") > 0, fahrenheit_exact(F.col(f"{prefix}value"))).alias(f"{prefix}f"),
+                F.when(F.col(f"{prefix}rows") > 0, presence_count(F.col(f"{prefix}value"))).alias(f"{prefix}p"),
+            )
+        ],
     )
+    return valued.groupBy(*PARTIAL_KEY).agg(*[c for prefix in versions for c in _partials(valued, prefix)])
+
+
+def typed_slot_partials(typed: DataFrame, start_us: int, end_us: int, step_s: int = 900) -> DataFrame:
+    """The partials of ``channel_slot_partials`` from already typed,
+    deduplicated readings (``sensor_id, channel_id, ts, value``)."""
+    rows = typed.where(in_range(F.col("ts"), start_us, end_us)).withColumn("slot", floor_to(F.col("ts"), step_s * MICROS, start_us))
+    valued = rows.select(*PARTIAL_KEY, fahrenheit_exact(F.col("value")).alias("f"), presence_count(F.col("value")).alias("p"))
+    return valued.groupBy(*PARTIAL_KEY).agg(*_partials(valued))
+
+
+def _stat_aggs(prefix: str) -> list[Column]:
+    is_t = F.col("channel_type") == TEMPERATURE
+    is_p = F.col("channel_type") == PRESENCE
+
+    def c(name: str) -> Column:
+        return F.col(f"{prefix}{name}")
+
+    return [
+        F.sum(F.when(is_t, c("t_n")).otherwise(F.lit(0))).alias(f"{prefix}TempCnt"),
+        F.sum(F.when(is_t, c("t_sum"))).alias(f"{prefix}_s"),
+        F.min(F.when(is_t, c("t_min"))).alias(f"{prefix}_min"),
+        F.max(F.when(is_t, c("t_max"))).alias(f"{prefix}_max"),
+        F.sum(F.when(is_p, c("p_sum"))).alias(f"{prefix}_p"),
+        F.sum(F.when(is_p, c("p_n")).otherwise(F.lit(0))).alias(f"{prefix}PresenceN"),
+    ]
+
 
+def _stat_columns(prefix: str) -> list[Column]:
+    def c(name: str) -> Column:
+        return F.col(f"{prefix}{name}")
 
-def slot_stats(partials: DataFrame, catalogue: DataFrame) -> DataFrame:
+    return [
+        celsius_rounded(c("_min"), F.lit(1)).alias(f"{prefix}TempMin"),
+        celsius_rounded(c("_max"), F.lit(1)).alias(f"{prefix}TempMax"),
+        celsius_rounded(c("_s"), c("TempCnt")).alias(f"{prefix}TempAvg"),
+        c("TempCnt").cast("long").alias(f"{prefix}TempCnt"),
+        F.coalesce(c("_p"), F.lit(0)).cast("long").alias(f"{prefix}PresenceCnt"),
+        c("PresenceN").cast("long").alias(f"{prefix}PresenceN"),
+    ]
+
+
+def slot_stats(partials: DataFrame, catalogue: DataFrame, prefixes: tuple[str, ...] = ("",)) -> DataFrame:
     """One row per slot and catalogue location that has a temperature or
     presence channel reading in it: rounded Celsius extremes and mean, the
-    temperature count, the presence sum and the number of presences."""
+    temperature count, the presence sum and the number of presences (one set
+    of columns per version prefix)."""
     measured = catalogue.where(F.col("channel_type").isin(TEMPERATURE, PRESENCE))
     joined = enrich(partials, measured)
-    is_t = F.col("channel_type") == TEMPERATURE
-    is_p = F.col("channel_type") == PRESENCE
     grouped = joined.groupBy(F.col("slot").alias("TimeSlotStart"), F.col("location_id").alias("Location")).agg(
-        F.sum(F.when(is_t, F.col("t_n")).otherwise(F.lit(0))).alias("TempCnt"),
-        F.sum(F.when(is_t, F.col("t_sum"))).alias("t_sum"),
-        F.min(F.when(is_t, F.col("t_min"))).alias("t_min"),
-        F.max(F.when(is_t, F.col("t_max"))).alias("t_max"),
-        F.sum(F.when(is_p, F.col("p_sum"))).alias("p_sum"),
-        F.sum(F.when(is_p, F.col("p_n")).otherwise(F.lit(0))).alias("PresenceN"),
-    )
-    return grouped.select(
-        "TimeSlotStart",
-        "Location",
-        celsius_rounded(F.col("t_min"), F.lit(1)).alias("TempMin"),
-        celsius_rounded(F.col("t_max"), F.lit(1)).alias("TempMax"),
-        celsius_rounded(F.col("t_sum"), F.col("TempCnt")).alias("TempAvg"),
-        F.col("TempCnt").cast("long").alias("TempCnt"),
-        F.coalesce(F.col("p_sum"), F.lit(0)).cast("long").alias("PresenceCnt"),
-        F.col("PresenceN").cast("long").alias("PresenceN"),
+        *[a for p in prefixes for a in _stat_aggs(p)]
     )
+    return grouped.select("TimeSlotStart", "Location", *[c for p in prefixes for c in _stat_columns(p)])
