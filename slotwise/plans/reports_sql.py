@@ -8,7 +8,7 @@ _END = 1711584000000000  # 2024-03-28 00:00:00 UTC
 _SLOT = 900000000
 
 
-def _slot_stats_cte(start_us: int, end_us: int) -> str:
+def slot_stats_cte(start_us: int, end_us: int) -> str:
     return f"""
 slot_stats AS (
   SELECT {start_us} + (ts_us - {start_us}) // {_SLOT} * {_SLOT} AS slot_us, location_id AS Location,
@@ -25,7 +25,7 @@ slot_stats AS (
 def slot_report_sql(locations_sql: str, start_us: int = _START, end_us: int = _END) -> str:
     """Dense slot report over the locations that ``locations_sql`` selects."""
     return f"""
-WITH {TYPED_READINGS_CTE}, {CLEAN_CHANNELS_CTE}, {measures_cte(start_us, end_us)}, {_slot_stats_cte(start_us, end_us)},
+WITH {TYPED_READINGS_CTE}, {CLEAN_CHANNELS_CTE}, {measures_cte(start_us, end_us)}, {slot_stats_cte(start_us, end_us)},
 locs AS ({locations_sql}),
 grid AS (SELECT s.generate_series AS slot_us, l.Location FROM generate_series({start_us}, {end_us - _SLOT}, {_SLOT}) s, locs l)
 SELECT make_timestamptz(g.slot_us) AS TimeSlotStart, g.Location, TempMin, TempMax, TempAvg,
@@ -43,7 +43,7 @@ SLOT_REPORT_ALL_ROOMS_SQL = slot_report_sql(ALL_ROOMS_SQL)
 SLOT_REPORT_LOCAL_TIME_SQL = slot_report_sql(DEFAULT_ROOMS_SQL, 1711753200000000, 1711922400000000)
 
 SPARSE_SLOT_STATS_SQL = f"""
-WITH {TYPED_READINGS_CTE}, {CLEAN_CHANNELS_CTE}, {measures_cte(_START, _END)}, {_slot_stats_cte(_START, _END)}
+WITH {TYPED_READINGS_CTE}, {CLEAN_CHANNELS_CTE}, {measures_cte(_START, _END)}, {slot_stats_cte(_START, _END)}
 SELECT make_timestamptz(slot_us) AS TimeSlotStart, Location, TempMin, TempMax, TempAvg, TempCnt,
   PresenceCnt > 0 AS Presence, PresenceCnt
 FROM slot_stats WHERE Location IS NOT NULL AND (TempCnt > 0 OR PresenceN > 0)
