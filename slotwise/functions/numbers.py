@@ -28,9 +28,10 @@ def number_text(value: Column) -> Column:
 
 
 def finite_number(value: Column) -> Column:
-    """The value as a finite double, or null."""
+    """The value as a finite double, or null. Number text never reads as
+    ``NaN``; only an exponent beyond the double range gives infinity."""
     d = number_text(value).try_cast("double")
-    return F.when(~F.isnan(d) & (F.abs(d) < F.lit(float("inf"))), d)
+    return F.when(F.abs(d) < F.lit(float("inf")), d)
 
 
 def fahrenheit_exact(value: Column) -> Column:

@@ -25,7 +25,6 @@ INSTANT_PATTERN = (
     r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}"
     r"(\.[0-9]{1,6})?(Z|[+-][0-9]{2}:[0-9]{2})?$"
 )
-ZONE_SUFFIX = r"(Z|[+-][0-9]{2}:[0-9]{2})$"
 
 # Report labels: local wall-clock text without a zone.
 LABEL_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
@@ -33,12 +32,29 @@ LABEL_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 ISO_DATE = re.compile(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$")
 
 
+_UTC_NAMES = {"UTC", "Etc/UTC", "GMT", "Etc/GMT", "Z", "+00:00", "Zulu", "Universal"}
+
+
+def _session_is_utc() -> bool:
+    from pyspark.sql import SparkSession
+
+    spark = SparkSession.getActiveSession()
+    return spark is not None and spark.conf.get("spark.sql.session.timeZone") in _UTC_NAMES
+
+
 def parse_instant(text: Column) -> Column:
     """Read a reading time as an instant; anything else, including impossible
-    dates such as 2024-02-30, gives null. Text without a zone is UTC."""
-    spaced = F.regexp_replace(text, "T", " ")
-    zoned = F.when(text.rlike(ZONE_SUFFIX), spaced).otherwise(F.concat(spaced, F.lit("Z")))
-    return F.when(text.rlike(INSTANT_PATTERN), zoned.try_cast("timestamp"))
+    dates such as 2024-02-30, gives null. Text without a zone is UTC.
+
+    One pattern match validates the form; Spark's cast reads both the space
+    and the ``T`` separator. Under a UTC session, text without a zone is cast
+    as it is; otherwise a ``Z`` is added so the session zone plays no part.
+    Both plans give the same instants; the first skips a zone lookup per row."""
+    if _session_is_utc():
+        return F.when(text.rlike(INSTANT_PATTERN), text.try_cast("timestamp"))
+    zoned = (F.substring(text, -1, 1) == "Z") | F.substring(text, -6, 1).isin("+", "-")
+    with_zone = F.when(zoned, text).otherwise(F.concat(text, F.lit("Z")))
+    return F.when(text.rlike(INSTANT_PATTERN), with_zone.try_cast("timestamp"))
 
 
 def parse_utc_label(text: Column) -> Column:
@@ -137,4 +153,10 @@ def report_range(date_from: str, date_to: str, tz: str = "UTC") -> tuple[int, in
 
 
 def in_range(ts: Column, start_us: int, end_us: int) -> Column:
-    return (ts >= F.timestamp_micros(F.lit(start_us))) & (ts < F.timestamp_micros(F.lit(end_us)))
+    """``start <= ts < end``, false for null.
+
+    ``ts`` is referenced once: when it is a parsed column, Catalyst copies its
+    expression into every reference of a pushed-down filter, so one
+    reference keeps the parse to one evaluation per row."""
+    offset = F.unix_micros(ts) - F.lit(start_us)
+    return F.coalesce(F.floor(offset / F.lit(end_us - start_us)) == 0, F.lit(False))

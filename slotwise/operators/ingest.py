@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slotwise.config import ACCEPTED_TYPES
-from slotwise.functions.time import parse_instant
+from slotwise.functions.time import in_range, parse_instant
 
 READING_KEY = ["sensor_id", "channel_id", "ts"]
 CHANNEL_KEY = ["sensor_id", "channel_id"]
@@ -22,12 +22,17 @@ def usable(parsed: DataFrame) -> Column:
     return F.col("sensor_id").isNotNull() & F.col("channel_id").isNotNull() & F.col("ts").isNotNull()
 
 
-def usable_readings(raw: DataFrame) -> DataFrame:
+def usable_readings(raw: DataFrame, start_us: int | None = None, end_us: int | None = None) -> DataFrame:
     """Raw rows with both ids and a readable time, before deduplication:
-    ``sensor_id, channel_id, ts, value, received_at`` (plus ``source_file``)."""
+    ``sensor_id, channel_id, ts, value`` plus ``received_at`` and
+    ``source_file`` when the input has them; optionally only times in
+    ``[start_us, end_us)``. The time is referenced once in the filter, so the
+    parse is not repeated for each condition."""
     parsed = with_instant(raw)
+    ids = F.col("sensor_id").isNotNull() & F.col("channel_id").isNotNull()
+    when = F.col("ts").isNotNull() if start_us is None else in_range(F.col("ts"), start_us, end_us)
     extra = [c for c in ("received_at", "source_file") if c in raw.columns]
-    return parsed.where(usable(parsed)).select("sensor_id", "channel_id", "ts", "value", *extra)
+    return parsed.where(ids & when).select("sensor_id", "channel_id", "ts", "value", *extra)
 
 
 def dedup_readings(rows: DataFrame, extra_keys: list[str] | None = None) -> DataFrame:

@@ -48,7 +48,7 @@ def channel_slot_partials(
     ``versions`` maps a column prefix to a row filter; by default there is one
     version, all rows, with no prefix."""
     versions = versions or {"": None}
-    rows = usable_readings(raw).where(in_range(F.col("ts"), start_us, end_us))
+    rows = usable_readings(raw, start_us, end_us)
     rows = rows.withColumn("slot", floor_to(F.col("ts"), step_s * MICROS, start_us))
     keep = [
         F.min(F.col("value") if cond is None else F.when(cond, F.col("value"))).alias(f"{prefix}value")

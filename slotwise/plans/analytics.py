@@ -47,7 +47,7 @@ def range_measurements(spark: SparkSession, data_dir: str, date_from: str = REPO
     with their catalogue location (exact Fahrenheit kept for exact means)."""
     start_us, end_us = report_range(date_from, date_to)
     raw = tables.readings(spark, data_dir)
-    rows = ingest.dedup_readings(ingest.usable_readings(raw).where(in_range(F.col("ts"), start_us, end_us)))
+    rows = ingest.dedup_readings(ingest.usable_readings(raw, start_us, end_us))
     return typed_measurements(rows, ingest.ingest_channels(tables.channels(spark, data_dir)))
 
 

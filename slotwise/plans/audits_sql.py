@@ -86,7 +86,7 @@ FROM typed GROUP BY 1
 
 SENSOR_LAST_SEEN_SQL = f"""
 WITH {TYPED_READINGS_CTE}
-SELECT sensor_id, channel_id, count(*) AS readings, make_timestamptz(max(ts_us)) AS last_ts, arg_max(value, ts_us) AS last_value
+SELECT sensor_id, channel_id, count(*) AS readings, make_timestamptz(max(ts_us)) AS last_ts, (list(value ORDER BY ts_us DESC))[1] AS last_value
 FROM typed WHERE ts_us >= {_S0} AND ts_us < {_S1} GROUP BY ALL
 """
 
