@@ -78,6 +78,20 @@ def utc_hour(ts: Column) -> Column:
     return floor_to(ts, HOUR_US)
 
 
+def local_hour(tz: str):
+    """Bucket function: start of the wall-clock hour of ``tz`` holding an
+    instant. Each instant is floored by its own UTC offset, so the two
+    02:00 hours of a day when clocks go back stay apart and a +05:30 zone
+    gets hours starting at :30 UTC."""
+
+    def bucket(ts: Column) -> Column:
+        us = F.unix_micros(ts)
+        offset = F.unix_micros(F.from_utc_timestamp(ts, tz)) - us
+        return F.timestamp_micros(us - F.pmod(us + offset, F.lit(HOUR_US)))
+
+    return bucket
+
+
 def utc_day_start(ts: Column) -> Column:
     return floor_to(ts, DAY_US)
 

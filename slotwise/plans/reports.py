@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slotwise.config import REPORT_FROM, REPORT_TO, SLOT_SECONDS
-from slotwise.functions.time import report_range, utc_day_start, utc_hour
+from slotwise.functions.time import local_hour, report_range, utc_day_start, utc_hour
 from slotwise.operators.grid import gap_fill, location_domain, slot_grid
 from slotwise.operators.ingest import ingest_channels
 from slotwise.operators.rollup import rollup
@@ -52,9 +52,10 @@ def sparse_slot_stats(
     )
 
 
-def hourly_report(slot_rows: DataFrame, rounding: str = "stepwise") -> DataFrame:
-    """One row per UTC hour and location, rolled up from slot report rows."""
-    return rollup(slot_rows, utc_hour, rounding)
+def hourly_report(slot_rows: DataFrame, rounding: str = "stepwise", tz: str | None = None) -> DataFrame:
+    """One row per hour and location, rolled up from slot report rows: UTC
+    hours, or the wall-clock hours of ``tz``."""
+    return rollup(slot_rows, utc_hour if tz is None else local_hour(tz), rounding)
 
 
 def daily_report(slot_rows: DataFrame) -> DataFrame:
