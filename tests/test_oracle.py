@@ -14,6 +14,8 @@ from slotwise.plans import (
     feed_sql,
     files,
     files_sql,
+    filling,
+    filling_sql,
     ingest,
     ingest_sql,
     maintenance,
@@ -87,6 +89,8 @@ for _name in [
     "exact_room_median_daily",
 ]:
     CASES[_name] = (getattr(analytics, _name), getattr(analytics_sql, _name.upper() + "_SQL"))
+for _name in ["forward_filled_slot_temperature", "interpolated_slot_temperature"]:
+    CASES[_name] = (getattr(filling, _name), getattr(filling_sql, _name.upper() + "_SQL"))
 
 _cons = {}
 
