@@ -296,7 +296,7 @@ def infer_sensor_rooms(
     step = SLOT_SECONDS * MICROS
     unlisted = (
         rows.join(listed, "sensor_id", "left_anti")
-        .join(F.broadcast(temp_ids), "channel_id")
+        .join(temp_ids, "channel_id")
         .select("sensor_id", (F.floor(F.unix_micros("ts") / F.lit(step)) * F.lit(step)).alias("slot"), celsius(finite_number(F.col("value"))).alias("c"))
         .where(F.col("c").isNotNull())
     )
