@@ -20,7 +20,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from slotwise.config import PRESENCE, REPORT_FROM, REPORT_TO, SLOT_SECONDS, TEMPERATURE
+from slotwise.config import PRESENCE, REPORT_FROM, REPORT_TO, SLOT_SECONDS, TEMPERATURE, ensure_checkpoint_dir
 from slotwise.functions.numbers import celsius, finite_number, round2
 from slotwise.functions.time import DAY_US, MICROS, check_date, report_range, utc_hour_of_day, utc_iso_weekday
 from slotwise.operators import ingest
@@ -41,6 +41,15 @@ MATCH_TOLERANCE_C = 1.0
 SEED = 7
 
 
+def _training_table(df: DataFrame) -> DataFrame:
+    """Write a feature table once to the shared checkpoint folder. Fitting
+    reads it several times (category sizes, summaries, iterations, scoring);
+    each read then starts from the written rows, not from the raw readings,
+    and a lost executor recomputes nothing upstream."""
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def _day_index(ts: Column) -> Column:
     return F.floor(F.unix_micros(ts) / F.lit(DAY_US)).cast("long")
 
@@ -85,7 +94,7 @@ def temperature_forecast(spark: SparkSession, data_dir: str, date_from: str = RE
         tables.readings(spark, data_dir), tables.channels(spark, data_dir), date_from, _next_day(date_to), tables.rooms(spark, data_dir)
     )
     hours = hourly_report(slots, rounding="once").select("Location", F.col("TimeSlotStart").alias("HourStart"), F.col("TempAvg").alias("temp"))
-    feats = hourly_lag_features(hours)
+    feats = _training_table(hourly_lag_features(hours))
     target_day = report_range(date_from, date_to)[1] // DAY_US
     known = F.col("f_day").isNotNull()
     train = feats.where((F.col("day") < F.lit(target_day)) & F.col("temp").isNotNull() & known)
@@ -142,7 +151,7 @@ def fit_and_score_occupancy(slots: DataFrame, split_us: int) -> DataFrame:
     score the rows from it on: whether the slot was occupied, the model's
     probability and its prediction."""
     feats = occupancy_features(slots).where(F.col("t").isNotNull())
-    feats = feats.fillna(0.0, subset=["d_slot", "d_hour", "d_day_mean"])
+    feats = _training_table(feats.fillna(0.0, subset=["d_slot", "d_hour", "d_day_mean"]))
     held = F.unix_micros("TimeSlotStart") >= F.lit(split_us)
     model = Pipeline(
         stages=[
@@ -221,7 +230,7 @@ def sensor_profile_clusters(spark: SparkSession, data_dir: str, k: int = PROFILE
     start_us, end_us = report_range(REPORT_FROM, REPORT_TO)
     rows = ingest.dedup_readings(ingest.usable_readings(tables.readings(spark, data_dir), start_us, end_us))
     temps = typed_measurements(rows, ingest.ingest_channels(tables.channels(spark, data_dir))).where(F.col("channel_type") == TEMPERATURE)
-    _, assigned = cluster_profiles(daily_profiles(temps), k)
+    _, assigned = cluster_profiles(_training_table(daily_profiles(temps)), k)
     return assigned.select("sensor_id", "channel_id", "cluster", "distance", "peak_hour", "amplitude")
 
 
@@ -303,28 +312,34 @@ def infer_sensor_rooms(
     report = slot_report(readings, channels, date_from, date_to, rooms).where(F.col("TempCnt") > 0)
     room_slots = report.select("Location", F.unix_micros("TimeSlotStart").alias("slot"), F.col("TempAvg").alias("t"))
     votes = nearest_room_votes(unlisted, room_slots, tolerance)
-    per_room = votes.where(F.col("Location").isNotNull()).groupBy("sensor_id", "Location").agg(
-        F.count(F.lit(1)).alias("votes"), F.avg("distance").alias("mean_distance")
+    # One row per sensor and voted room, plus one (null room) for readings no
+    # room was near enough to; ranked so the null row comes last.
+    per_room = votes.groupBy("sensor_id", "Location").agg(F.count(F.lit(1)).alias("votes"), F.avg("distance").alias("mean_distance"))
+    by_sensor = Window.partitionBy("sensor_id")
+    ranked = per_room.withColumn("readings", F.sum("votes").over(by_sensor)).withColumn(
+        "_r", F.row_number().over(by_sensor.orderBy(F.col("Location").isNull(), F.desc("votes"), "Location"))
     )
-    totals = votes.groupBy("sensor_id").agg(F.count(F.lit(1)).alias("readings"))
-    w = Window.partitionBy("sensor_id").orderBy(F.desc("votes"), "Location")
-    ranked = per_room.withColumn("_r", F.row_number().over(w))
-    first = ranked.where(F.col("_r") == 1).drop("_r")
-    second = ranked.where(F.col("_r") == 2).select("sensor_id", F.col("Location").alias("runner_up"), F.col("votes").alias("runner_up_votes"))
-    votes_won = F.coalesce(F.col("votes"), F.lit(0)).cast("long")
-    return (
-        totals.join(first, "sensor_id", "left")
-        .join(second, "sensor_id", "left")
-        .select(
-            "sensor_id",
-            "Location",
-            votes_won.alias("votes"),
-            F.col("readings").cast("long"),
-            round2(votes_won / F.col("readings")).alias("share"),
-            round2(F.col("mean_distance")).alias("mean_distance"),
-            "runner_up",
-            F.col("runner_up_votes").cast("long"),
-        )
+
+    def pick(r: int, c: str) -> Column:
+        return F.max(F.when((F.col("_r") == r) & F.col("Location").isNotNull(), F.col(c)))
+
+    top = ranked.where(F.col("_r") <= 2).groupBy("sensor_id").agg(
+        F.max("readings").alias("readings"),
+        pick(1, "Location").alias("Location"),
+        F.coalesce(pick(1, "votes"), F.lit(0)).alias("votes"),
+        pick(1, "mean_distance").alias("mean_distance"),
+        pick(2, "Location").alias("runner_up"),
+        pick(2, "votes").alias("runner_up_votes"),
+    )
+    return top.select(
+        "sensor_id",
+        "Location",
+        F.col("votes").cast("long"),
+        F.col("readings").cast("long"),
+        round2(F.col("votes") / F.col("readings")).alias("share"),
+        round2(F.col("mean_distance")).alias("mean_distance"),
+        "runner_up",
+        F.col("runner_up_votes").cast("long"),
     )
 
 
