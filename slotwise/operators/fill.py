@@ -37,15 +37,17 @@ def interpolate_hundredths(df: DataFrame, series: str, at_s: Column, value: Colu
     points; otherwise null. ``value`` is a whole number of hundredths, and the
     result is rounded half away from zero to hundredths exactly."""
     base = df.withColumn("_s", at_s.cast("long")).withColumn("_h", F.when(present, hundredths(value)))
-    w = Window.partitionBy(series).orderBy("_s")
-    before = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    after = w.rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    # Both ends come from running frames (one forward in time, one
+    # backward), which Spark updates row by row; a frame reaching to the end
+    # of the partition would be recomputed for every row.
+    before = Window.partitionBy(series).orderBy("_s").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    after = Window.partitionBy(series).orderBy(F.col("_s").desc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     point_s = F.when(F.col("_h").isNotNull(), F.col("_s"))
     ends = (
         base.withColumn("_s0", F.last(point_s, ignorenulls=True).over(before))
         .withColumn("_h0", F.last("_h", ignorenulls=True).over(before))
-        .withColumn("_s1", F.first(point_s, ignorenulls=True).over(after))
-        .withColumn("_h1", F.first("_h", ignorenulls=True).over(after))
+        .withColumn("_s1", F.last(point_s, ignorenulls=True).over(after))
+        .withColumn("_h1", F.last("_h", ignorenulls=True).over(after))
     )
     span = (F.col("_s1") - F.col("_s0")).cast("decimal(20,0)")
     rise = (F.col("_h1") - F.col("_h0")).cast("decimal(20,0)")
