@@ -194,7 +194,7 @@ def score_quality(docs: DataFrame, labels: DataFrame, training_rows: int = TRAIN
     """``(doc_id, score)`` for every row of ``docs``, from its text alone.
 
     ``labels`` has ``(doc_id, quality)`` with 1 for good texts; the network
-    learns from at most ``training_rows`` of them, picked by a hash of the id.
+    learns from about ``training_rows`` of them at most, picked by a hash of the id.
     Null and empty texts are scored as a text without words. Labels that are
     null or belong to no document are not used. Repeated rows get equal scores.
     """
@@ -206,14 +206,11 @@ def score_quality(docs: DataFrame, labels: DataFrame, training_rows: int = TRAIN
         ),
         "pooled-vectors",
     )
-    known = labels.select("doc_id", "quality").where("quality is not null").dropDuplicates(["doc_id"])
-    sample = (
-        pooled.join(known, "doc_id")
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(training_rows)
-        .select("features", "quality")
-        .collect()
-    )
+    known = pooled.join(labels.select("doc_id", "quality").where("quality is not null").dropDuplicates(["doc_id"]), "doc_id")
+    share = training_rows / max(known.count(), 1)
+    # picked by a hash, so that the executors send little more than the sample
+    picked = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < int(min(share, 1) * (1 << 30))
+    sample = known.where(picked).select("features", "quality").limit(training_rows).collect()
     features = np.array([r.features for r in sample], dtype=np.float32).reshape(-1, LENGTH)
     network = train_network(features, np.array([r.quality for r in sample], dtype=np.float64))
     return pooled.mapInArrow(partial(_score_batches, network=network), "doc_id bigint, score double")
