@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # White space stripped around a value before it is read as a number.
 WHITE_SPACE = " \t\n\r\f\u000b"
@@ -20,6 +20,9 @@ WHITE_SPACE = " \t\n\r\f\u000b"
 # Fahrenheit readings are held exactly as decimals with six places.
 FAHRENHEIT_TYPE = "decimal(24,6)"
 
+# Hundredths of a degree are whole numbers of 64 bits up to here, and far beyond.
+EXACT_LIMIT = 1e13
+
 
 def number_text(value: Column) -> Column:
     """The value without surrounding white space, or null unless it is a number."""
@@ -79,10 +82,21 @@ def celsius_hundredths(fahrenheit_sum: Column, count: Column) -> Column:
     return F.when(count > 0, round_ratio(num, n * F.lit(9)))
 
 
-def celsius_rounded(fahrenheit_sum: Column, count: Column) -> Column:
+def celsius_rounded(fahrenheit_sum: Column, count: Column, double_sum: Column | None = None) -> Column:
     """Mean Celsius value rounded half away from zero to 2 places, as a double;
-    null when ``count`` is 0."""
-    return (celsius_hundredths(fahrenheit_sum, count) / F.lit(100.0)).cast("double")
+    null when ``count`` is 0.
+
+    The mean is exact up to ``EXACT_LIMIT``. Beyond it, or where the exact sum
+    is null because a value did not fit, it comes from ``double_sum``."""
+    total = fahrenheit_sum.cast("double") if double_sum is None else double_sum
+    exact = (celsius_hundredths(fahrenheit_sum, count) / F.lit(100.0)).cast("double")
+    fits = F.abs(fahrenheit_sum.cast("double")) < count * F.lit(EXACT_LIMIT)
+    return F.when(count > 0, F.when(fits, exact).otherwise(F.round(celsius(total / count), 2)))
+
+
+def celsius_of(fahrenheit: Column) -> Column:
+    """One finite reading in Celsius, rounded as a mean of one would be."""
+    return celsius_rounded(fahrenheit.try_cast(FAHRENHEIT_TYPE), F.lit(1), fahrenheit)
 
 
 def hundredths(x: Column) -> Column:

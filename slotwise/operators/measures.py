@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slotwise.config import PRESENCE, TEMPERATURE
-from slotwise.functions.numbers import celsius, fahrenheit_exact, presence_count
+from slotwise.functions.numbers import celsius, fahrenheit_exact, finite_number, presence_count
 from slotwise.operators.ingest import CHANNEL_KEY
 
 
@@ -28,6 +28,7 @@ def typed_measurements(readings: DataFrame, catalogue: DataFrame) -> DataFrame:
     enriched = enrich(readings, catalogue.where(F.col("channel_type").isin(TEMPERATURE, PRESENCE)))
     is_temp = F.col("channel_type") == TEMPERATURE
     f = fahrenheit_exact(F.col("value"))
+    number = finite_number(F.col("value"))
     p = presence_count(F.col("value"))
     return (
         enriched.select(
@@ -37,7 +38,7 @@ def typed_measurements(readings: DataFrame, catalogue: DataFrame) -> DataFrame:
             "value",
             F.col("location_id").alias("Location"),
             "channel_type",
-            F.when(is_temp & f.isNotNull(), celsius(f)).alias("celsius"),
+            F.when(is_temp, celsius(number)).alias("celsius"),
             F.when(~is_temp, p).alias("presence"),
             F.when(is_temp, f).alias("fahrenheit"),
         )

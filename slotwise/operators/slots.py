@@ -1,6 +1,7 @@
 """Slot statistics: from raw readings to one row per slot and location.
 
-The plan shuffles the readings once. Rows are hash-partitioned on sensor,
+Readings of channels that are not asked for go first; the plan then shuffles
+the rest once. Rows are hash-partitioned on sensor,
 channel and slot; within that partitioning they are deduplicated per instant
 and folded into one partial per channel and slot (exact Fahrenheit sum,
 count, extremes, presence sum). Only those partials meet the catalogue and
@@ -18,9 +19,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slotwise.config import PRESENCE, TEMPERATURE
-from slotwise.functions.numbers import celsius_rounded, fahrenheit_exact, presence_count
+from slotwise.functions.numbers import FAHRENHEIT_TYPE, celsius_of, celsius_rounded, finite_number, presence_count
 from slotwise.functions.time import MICROS, floor_to, in_range
-from slotwise.operators.ingest import usable_readings
+from slotwise.operators.ingest import CHANNEL_KEY, usable_readings
 from slotwise.operators.measures import enrich
 
 PARTIAL_KEY = ["sensor_id", "channel_id", "slot"]
@@ -28,9 +29,12 @@ PARTIAL_KEY = ["sensor_id", "channel_id", "slot"]
 
 def _partials(valued: DataFrame, prefix: str = "") -> list[Column]:
     f, p = F.col(f"{prefix}f"), F.col(f"{prefix}p")
+    exact = f.try_cast(FAHRENHEIT_TYPE)
     return [
         F.count(f).alias(f"{prefix}t_n"),
-        F.sum(f).alias(f"{prefix}t_sum"),
+        F.sum(exact).alias(f"{prefix}t_sum"),
+        F.count(exact).alias(f"{prefix}t_exact"),
+        F.sum(f).alias(f"{prefix}t_double"),
         F.min(f).alias(f"{prefix}t_min"),
         F.max(f).alias(f"{prefix}t_max"),
         F.sum(p).alias(f"{prefix}p_sum"),
@@ -39,16 +43,24 @@ def _partials(valued: DataFrame, prefix: str = "") -> list[Column]:
 
 
 def channel_slot_partials(
-    raw: DataFrame, start_us: int, end_us: int, step_s: int = 900, versions: dict[str, Column | None] | None = None
+    raw: DataFrame,
+    start_us: int,
+    end_us: int,
+    step_s: int = 900,
+    versions: dict[str, Column | None] | None = None,
+    channels: DataFrame | None = None,
 ) -> DataFrame:
     """Per sensor, channel and slot in ``[start, end)``: counts, exact sums and
     extremes of the deduplicated readings' values read both as temperature
     and as presence (the catalogue decides later which one applies).
 
     ``versions`` maps a column prefix to a row filter; by default there is one
-    version, all rows, with no prefix."""
+    version, all rows, with no prefix. Only readings of ``channels`` are
+    taken, if given; the others go before the first shuffle."""
     versions = versions or {"": None}
     rows = usable_readings(raw, start_us, end_us)
+    if channels is not None:
+        rows = rows.join(channels.select(*CHANNEL_KEY), CHANNEL_KEY, "left_semi")
     rows = rows.withColumn("slot", floor_to(F.col("ts"), step_s * MICROS, start_us))
     keep = [
         F.min(F.col("value") if cond is None else F.when(cond, F.col("value"))).alias(f"{prefix}value")
@@ -64,7 +76,7 @@ def channel_slot_partials(
             c
             for prefix in versions
             for c in (
-                F.when(F.col(f"{prefix}rows") > 0, fahrenheit_exact(F.col(f"{prefix}value"))).alias(f"{prefix}f"),
+                F.when(F.col(f"{prefix}rows") > 0, finite_number(F.col(f"{prefix}value"))).alias(f"{prefix}f"),
                 F.when(F.col(f"{prefix}rows") > 0, presence_count(F.col(f"{prefix}value"))).alias(f"{prefix}p"),
             )
         ],
@@ -76,7 +88,7 @@ def typed_slot_partials(typed: DataFrame, start_us: int, end_us: int, step_s: in
     """The partials of ``channel_slot_partials`` from already typed,
     deduplicated readings (``sensor_id, channel_id, ts, value``)."""
     rows = typed.where(in_range(F.col("ts"), start_us, end_us)).withColumn("slot", floor_to(F.col("ts"), step_s * MICROS, start_us))
-    valued = rows.select(*PARTIAL_KEY, fahrenheit_exact(F.col("value")).alias("f"), presence_count(F.col("value")).alias("p"))
+    valued = rows.select(*PARTIAL_KEY, finite_number(F.col("value")).alias("f"), presence_count(F.col("value")).alias("p"))
     return valued.groupBy(*PARTIAL_KEY).agg(*_partials(valued))
 
 
@@ -90,6 +102,8 @@ def _stat_aggs(prefix: str) -> list[Column]:
     return [
         F.sum(F.when(is_t, c("t_n")).otherwise(F.lit(0))).alias(f"{prefix}TempCnt"),
         F.sum(F.when(is_t, c("t_sum"))).alias(f"{prefix}_s"),
+        F.sum(F.when(is_t, c("t_exact"))).alias(f"{prefix}_exact"),
+        F.sum(F.when(is_t, c("t_double"))).alias(f"{prefix}_double"),
         F.min(F.when(is_t, c("t_min"))).alias(f"{prefix}_min"),
         F.max(F.when(is_t, c("t_max"))).alias(f"{prefix}_max"),
         F.sum(F.when(is_p, c("p_sum"))).alias(f"{prefix}_p"),
@@ -102,22 +116,30 @@ def _stat_columns(prefix: str) -> list[Column]:
         return F.col(f"{prefix}{name}")
 
     return [
-        celsius_rounded(c("_min"), F.lit(1)).alias(f"{prefix}TempMin"),
-        celsius_rounded(c("_max"), F.lit(1)).alias(f"{prefix}TempMax"),
-        celsius_rounded(c("_s"), c("TempCnt")).alias(f"{prefix}TempAvg"),
+        celsius_of(c("_min")).alias(f"{prefix}TempMin"),
+        celsius_of(c("_max")).alias(f"{prefix}TempMax"),
+        celsius_rounded(F.when(c("_exact") == c("TempCnt"), c("_s")), c("TempCnt"), c("_double")).alias(f"{prefix}TempAvg"),
         c("TempCnt").cast("long").alias(f"{prefix}TempCnt"),
         F.coalesce(c("_p"), F.lit(0)).cast("long").alias(f"{prefix}PresenceCnt"),
         c("PresenceN").cast("long").alias(f"{prefix}PresenceN"),
     ]
 
 
+def measured_channels(catalogue: DataFrame, locations: DataFrame | None = None) -> DataFrame:
+    """The catalogue's temperature and presence channels, in the rooms of the
+    one-column frame ``locations`` if that is given."""
+    measured = catalogue.where(F.col("channel_type").isin(TEMPERATURE, PRESENCE))
+    if locations is None:
+        return measured
+    return measured.join(locations.withColumnRenamed("Location", "location_id"), "location_id", "left_semi")
+
+
 def slot_stats(partials: DataFrame, catalogue: DataFrame, prefixes: tuple[str, ...] = ("",)) -> DataFrame:
     """One row per slot and catalogue location that has a temperature or
     presence channel reading in it: rounded Celsius extremes and mean, the
     temperature count, the presence sum and the number of presences (one set
     of columns per version prefix)."""
-    measured = catalogue.where(F.col("channel_type").isin(TEMPERATURE, PRESENCE))
-    joined = enrich(partials, measured)
+    joined = enrich(partials, measured_channels(catalogue))
     grouped = joined.groupBy(F.col("slot").alias("TimeSlotStart"), F.col("location_id").alias("Location")).agg(
         *[a for p in prefixes for a in _stat_aggs(p)]
     )

@@ -16,7 +16,6 @@ from slotwise.functions.time import (
     HOUR_US,
     MICROS,
     floor_to,
-    in_range,
     report_range,
     seconds_between,
     utc_date,
@@ -81,7 +80,7 @@ def approx_distinct_sensors_per_site(spark: SparkSession, data_dir: str) -> Data
     from slotwise.config import SPAN_FROM, SPAN_TO
 
     start_us, end_us = report_range(SPAN_FROM, SPAN_TO)
-    typed = ingest.ingest_readings(tables.readings(spark, data_dir)).where(in_range(F.col("ts"), start_us, end_us))
+    typed = ingest.usable_readings(tables.readings(spark, data_dir), start_us, end_us)
     located = ingest.ingest_channels(tables.channels(spark, data_dir)).select(*CHANNEL_KEY, "location_id")
     rooms = tables.rooms(spark, data_dir).select("location_id", "site")
     rows = typed.join(located, CHANNEL_KEY).join(rooms, "location_id")
@@ -166,7 +165,7 @@ def reading_gaps(spark: SparkSession, data_dir: str, gap_s: int = 3600) -> DataF
     the next; the window over a channel therefore sees at most one row per
     hour of the range, however many readings a busy sensor sends."""
     start_us, end_us = report_range(REPORT_FROM, REPORT_TO)
-    typed = ingest.ingest_readings(tables.readings(spark, data_dir)).where(in_range(F.col("ts"), start_us, end_us))
+    typed = ingest.usable_readings(tables.readings(spark, data_dir), start_us, end_us)
     hours = typed.groupBy(*CHANNEL_KEY, utc_hour(F.col("ts")).alias("_h")).agg(
         F.min("ts").alias("_first"), F.max("ts").alias("_last")
     )
@@ -191,7 +190,7 @@ def sensor_uptime(spark: SparkSession, data_dir: str, date_from: str = REPORT_FR
     """Per catalogued channel, the share of the range's slots with a reading."""
     start_us, end_us = report_range(date_from, date_to)
     total = (end_us - start_us) // (SLOT_SECONDS * MICROS)
-    typed = ingest.ingest_readings(tables.readings(spark, data_dir)).where(in_range(F.col("ts"), start_us, end_us))
+    typed = ingest.usable_readings(tables.readings(spark, data_dir), start_us, end_us)
     active = (
         typed.select(*CHANNEL_KEY, floor_to(F.col("ts"), SLOT_SECONDS * MICROS, start_us).alias("_slot"))
         .distinct()
@@ -268,7 +267,7 @@ def asof_temperature_for_presence(spark: SparkSession, data_dir: str) -> DataFra
     width = ASOF_WINDOW_S * MICROS
     us = F.unix_micros("ts")
     bucket = (us - F.pmod(us, F.lit(width))) / F.lit(width)
-    temps = m.where(F.col("celsius").isNotNull()).select(
+    temps = m.where(F.col("celsius").isNotNull() & F.col("Location").isNotNull()).select(
         "Location",
         bucket.cast("long").alias("_b"),
         "ts",
@@ -382,7 +381,7 @@ def sensor_spread_per_slot(spark: SparkSession, data_dir: str, step_s: int = SLO
     """Slots where temperature sensors of one location disagree by more than
     one degree: the exact spread between the highest and lowest sensor mean."""
     start_us, _ = report_range(REPORT_FROM, REPORT_TO)
-    t = _temps(range_measurements(spark, data_dir))
+    t = _temps(range_measurements(spark, data_dir)).where(F.col("Location").isNotNull())
     per_sensor = t.groupBy(floor_to(F.col("ts"), step_s * MICROS, start_us).alias("TimeSlotStart"), "Location", "sensor_id").agg(
         F.sum("fahrenheit").alias("_s"), F.count("fahrenheit").cast("decimal(20,0)").alias("_n")
     )

@@ -164,7 +164,7 @@ FROM b GROUP BY ALL
 SENSOR_SPREAD_PER_SLOT_SQL = f"""
 {_RANGE_MEASURES},
 ps AS (SELECT {_R0} + (ts_us - {_R0}) // 900000000 * 900000000 AS slot_us, location_id AS Location, sensor_id,
-         sum(f6) AS s6, CAST(count(f6) AS HUGEINT) AS n FROM measures WHERE f6 IS NOT NULL GROUP BY ALL),
+         sum(f6) AS s6, CAST(count(f6) AS HUGEINT) AS n FROM measures WHERE f6 IS NOT NULL AND location_id IS NOT NULL GROUP BY ALL),
 sl AS (SELECT slot_us, Location, count(*) AS sensors,
          arg_max(struct_pack(s := s6, n := n), CAST(s6 AS DOUBLE) / CAST(n AS DOUBLE)) AS hi,
          arg_min(struct_pack(s := s6, n := n), CAST(s6 AS DOUBLE) / CAST(n AS DOUBLE)) AS lo

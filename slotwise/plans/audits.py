@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from slotwise.config import ACCEPTED_TYPES, BATTERY, LATE_SECONDS, REPORT_FROM, REPORT_TO, SPAN_FROM, SPAN_TO
+from slotwise.config import ACCEPTED_TYPES, BATTERY, LATE_SECONDS, REPORT_FROM, REPORT_TO, SPAN_FROM, SPAN_TO, TEMPERATURE
 from slotwise.functions.numbers import finite_number
 from slotwise.functions.time import MICROS, in_range, midnight_micros, report_range, seconds_between, utc_date
 from slotwise.operators import ingest
@@ -20,8 +20,12 @@ FAULT_ABOVE = 60.0
 BATTERY_LOW = 20.0
 
 
-def _typed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ingest.ingest_readings(tables.readings(spark, data_dir))
+def _typed(spark: SparkSession, data_dir: str, channels: DataFrame | None = None) -> DataFrame:
+    """Deduplicated readings, of the given channels only if there are any given."""
+    raw = tables.readings(spark, data_dir)
+    if channels is not None:
+        raw = raw.join(channels.select(*CHANNEL_KEY), CHANNEL_KEY, "left_semi")
+    return ingest.ingest_readings(raw)
 
 
 def _catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,7 +71,7 @@ def orphan_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 def silent_channels(spark: SparkSession, data_dir: str, date_from: str = REPORT_FROM, date_to: str = REPORT_TO) -> DataFrame:
     """Catalogued channels with no reading in the reporting range."""
     start_us, end_us = report_range(date_from, date_to)
-    activity = _typed(spark, data_dir).groupBy(*CHANNEL_KEY).agg(
+    activity = ingest.usable_readings(tables.readings(spark, data_dir)).groupBy(*CHANNEL_KEY).agg(
         F.max("ts").alias("last_ts"), F.count(F.when(in_range(F.col("ts"), start_us, end_us), 1)).alias("_in_range")
     )
     joined = _catalogue(spark, data_dir).join(activity, CHANNEL_KEY, "left")
@@ -148,7 +152,7 @@ def stale_sensors(spark: SparkSession, data_dir: str, last_day: str = "2024-03-3
     import datetime as dt
 
     cutoff = midnight_micros(dt.date.fromisoformat(last_day))
-    last = _typed(spark, data_dir).where(_in_span(F.col("ts"))).groupBy(*CHANNEL_KEY).agg(F.max("ts").alias("last_ts"))
+    last = ingest.usable_readings(tables.readings(spark, data_dir)).where(_in_span(F.col("ts"))).groupBy(*CHANNEL_KEY).agg(F.max("ts").alias("last_ts"))
     joined = _catalogue(spark, data_dir).join(last, CHANNEL_KEY, "left")
     stale = F.col("last_ts").isNull() | (F.col("last_ts") < F.timestamp_micros(F.lit(cutoff)))
     return joined.where(stale).select("sensor_id", "channel_id", "channel_type", "location_id", "last_ts")
@@ -157,7 +161,7 @@ def stale_sensors(spark: SparkSession, data_dir: str, last_day: str = "2024-03-3
 def battery_low(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sensors whose latest usable battery reading is below 20 percent."""
     batteries = _catalogue(spark, data_dir).where(F.col("channel_type") == BATTERY)
-    typed = _typed(spark, data_dir).where(_in_span(F.col("ts"))).withColumn("battery", finite_number(F.col("value")))
+    typed = _typed(spark, data_dir, batteries).where(_in_span(F.col("ts"))).withColumn("battery", finite_number(F.col("value")))
     latest = (
         typed.where(F.col("battery").isNotNull())
         .groupBy(*CHANNEL_KEY)
@@ -195,8 +199,8 @@ def readings_volume_by_sensor_day(spark: SparkSession, data_dir: str) -> DataFra
 
 def temperature_faults(spark: SparkSession, data_dir: str) -> DataFrame:
     """Temperature readings whose Celsius value is implausible for a room."""
-    typed = _typed(spark, data_dir)
-    m = typed_measurements(typed, _catalogue(spark, data_dir)).where(F.col("celsius").isNotNull())
+    thermometers = _catalogue(spark, data_dir).where(F.col("channel_type") == TEMPERATURE)
+    m = typed_measurements(_typed(spark, data_dir, thermometers), thermometers).where(F.col("celsius").isNotNull())
     faulty = m.where((F.col("celsius") < FAULT_BELOW) | (F.col("celsius") > FAULT_ABOVE))
     return faulty.select(*READING_KEY, "value", "celsius", "Location")
 

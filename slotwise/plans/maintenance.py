@@ -13,9 +13,9 @@ from slotwise.config import REPORT_FROM, REPORT_TO, SLOT_SECONDS, ensure_checkpo
 from slotwise.functions.time import MICROS, check_date, midnight_micros, report_range, utc_date
 from slotwise.operators.grid import finish_report, gap_fill, location_domain, slot_grid_ranges
 from slotwise.operators.ingest import ingest_channels
-from slotwise.operators.slots import channel_slot_partials, slot_stats, typed_slot_partials
+from slotwise.operators.slots import channel_slot_partials, measured_channels, slot_stats, typed_slot_partials
 from slotwise.plans.ingest import write_typed_readings
-from slotwise.schemas import REPORT_COLUMNS
+from slotwise.schemas import REPORT_COLUMNS, TYPED_BY_DAY
 from slotwise.sources import tables
 
 # Readings that landed at or after this instant are late for the stored report.
@@ -53,7 +53,7 @@ def backfill_days(typed_dir: str, channels: DataFrame, rooms: DataFrame, days: I
     wanted = sorted(set(days))
     for d in wanted:
         check_date(d, "day")
-    typed = spark.read.parquet(typed_dir).where(F.col("day").isin([dt.date.fromisoformat(d) for d in wanted]))
+    typed = spark.read.schema(TYPED_BY_DAY).parquet(typed_dir).where(F.col("day").isin([dt.date.fromisoformat(d) for d in wanted]))
     catalogue = ingest_channels(channels)
     ranges = []
     for d in wanted:
@@ -69,16 +69,14 @@ def backfill_days(typed_dir: str, channels: DataFrame, rooms: DataFrame, days: I
 
 def slot_report_daily_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the readings once into a day-partitioned table, then backfill the
-    report table day by day in an arbitrary order, rerun one day, and return
-    the table."""
+    report table with one run for each day, not in the order of the days,
+    rerun one day, and return the table."""
     out = fresh_dir(spark, "daily-backfill")
     write_typed_readings(tables.readings(spark, data_dir), out + "/typed", out + "/quarantine")
     channels, rooms = tables.channels(spark, data_dir), tables.rooms(spark, data_dir)
     days = _day_range(REPORT_FROM, REPORT_TO)
-    later, earlier = days[len(days) // 2 :], days[: len(days) // 2]
-    backfill_days(out + "/typed", channels, rooms, later, out + "/report")
-    backfill_days(out + "/typed", channels, rooms, earlier, out + "/report")
-    backfill_days(out + "/typed", channels, rooms, [days[0]], out + "/report")
+    for day in [*days[::-2], *days[::2], days[0]]:
+        backfill_days(out + "/typed", channels, rooms, [day], out + "/report")
     return read_report_table(spark, out + "/report")
 
 
@@ -88,9 +86,11 @@ def _version_diff(readings: DataFrame, channels: DataFrame, rooms: DataFrame, cu
     of values. Both versions come out of one pass over the readings."""
     start_us, end_us = report_range(REPORT_FROM, REPORT_TO)
     before = F.col("received_at") < F.timestamp_micros(F.lit(cutoff_us))
-    partials = channel_slot_partials(readings, start_us, end_us, SLOT_SECONDS, versions={"a_": before, "b_": None})
-    stats = slot_stats(partials, ingest_channels(channels), prefixes=("a_", "b_"))
-    on_grid = stats.join(location_domain(channels.sparkSession, rooms), "Location", "left_semi")
+    wanted = measured_channels(ingest_channels(channels), location_domain(channels.sparkSession, rooms))
+    partials = channel_slot_partials(
+        readings, start_us, end_us, SLOT_SECONDS, versions={"a_": before, "b_": None}, channels=wanted
+    )
+    on_grid = slot_stats(partials, wanted, prefixes=("a_", "b_"))
     cols = ["TempMin", "TempMax", "TempAvg", "TempCnt", "PresenceCnt"]
     same = None
     for c in cols:
@@ -123,14 +123,14 @@ def late_slot_corrections(spark: SparkSession, data_dir: str, cutoff: str = CORR
             *[F.col(f"b_{c}").alias(c) for c in ["TempMin", "TempMax", "TempAvg", "TempCnt", "PresenceCnt"]],
         )
     )
+    ensure_checkpoint_dir(spark)
+    changes = changes.checkpoint(eager=True)
     apply_corrections(spark, store, changes)
     return changes
 
 
 def apply_corrections(spark: SparkSession, table_dir: str, changes: DataFrame) -> None:
     """Merge changed slot rows into the day-partitioned report table."""
-    ensure_checkpoint_dir(spark)
-    changes = changes.checkpoint(eager=True)
     days = changes.select(utc_date(F.col("TimeSlotStart")).alias("day")).distinct()
     stored = spark.read.parquet(table_dir).join(days, "day", "left_semi").select(*REPORT_COLUMNS)
     kept = stored.join(changes.select("TimeSlotStart", "Location"), ["TimeSlotStart", "Location"], "left_anti")

@@ -35,7 +35,6 @@ HOLDOUT_DAYS = 7
 # Clusters of daily temperature profiles, and the hours of the day a channel
 # must have data in to get a profile.
 PROFILE_CLUSTERS = 4
-PROFILE_MIN_HOURS = 12
 # A reading votes for a room only when the room's slot mean is this close, °C.
 MATCH_TOLERANCE_C = 1.0
 SEED = 7
@@ -185,18 +184,16 @@ def occupancy_prediction(
 # Daily profile clusters.
 
 
-def daily_profiles(temps: DataFrame, min_hours: int = PROFILE_MIN_HOURS) -> DataFrame:
+def daily_profiles(temps: DataFrame) -> DataFrame:
     """Per channel (``sensor_id``, ``channel_id``, ``ts``, ``celsius``): the
     mean temperature of each UTC hour of the day over all days, standardised
     to the channel's own mean and spread across hours, as a 24-value vector
-    (hours without data at 0). Channels with data in fewer than ``min_hours``
-    hours get no profile. The per-hour means combine partial sums map-side,
+    (hours without data at 0). The per-hour means combine partial sums map-side,
     so a sensor that sends most rows does not load one task."""
     per_hour = temps.groupBy("sensor_id", "channel_id", utc_hour_of_day(F.col("ts")).alias("hod")).agg(F.avg("celsius").alias("m"))
     stats = per_hour.groupBy("sensor_id", "channel_id").agg(
         F.avg("m").alias("mu"),
         F.stddev_pop("m").alias("sd"),
-        F.count(F.lit(1)).alias("hours"),
         F.max_by("hod", "m").alias("peak_hour"),
         (F.max("m") - F.min("m")).alias("amplitude"),
         F.map_from_entries(F.collect_list(F.struct("hod", "m"))).alias("by_hour"),
@@ -206,7 +203,7 @@ def daily_profiles(temps: DataFrame, min_hours: int = PROFILE_MIN_HOURS) -> Data
         return F.coalesce((F.col("by_hour")[h] - F.col("mu")) / F.when(F.col("sd") > 0, F.col("sd")), F.lit(0.0))
 
     shape = F.transform(F.sequence(F.lit(0), F.lit(23)), z)
-    return stats.where(F.col("hours") >= min_hours).select(
+    return stats.select(
         "sensor_id", "channel_id", "peak_hour", round2(F.col("amplitude")).alias("amplitude"), array_to_vector(shape).alias("profile")
     )
 
@@ -269,11 +266,13 @@ def nearest_room_votes(readings: DataFrame, room_slots: DataFrame, tolerance: fl
     )
     ours = readings.select("slot", band(F.col("c")).alias("band"), F.col("c").alias("v"), F.lit(None).cast("string").alias("Location"), "sensor_id")
     room = F.when(F.col("Location").isNotNull(), F.struct(F.col("v").alias("t"), F.col("Location").alias("room")))
+    # Both frames grow row by row, so neither is worked out anew for each row.
     w = Window.partitionBy("slot", "band").orderBy("v", F.col("Location").asc_nulls_last())
+    down = Window.partitionBy("slot", "band").orderBy(F.col("v").desc(), F.col("Location").desc_nulls_first())
     near = (
         rooms.unionByName(ours)
         .withColumn("below", F.last(room, ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-        .withColumn("above", F.first(room, ignorenulls=True).over(w.rowsBetween(Window.currentRow, Window.unboundedFollowing)))
+        .withColumn("above", F.last(room, ignorenulls=True).over(down.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
         .where(F.col("sensor_id").isNotNull())
     )
     d_below = F.col("v") - F.col("below.t")

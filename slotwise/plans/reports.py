@@ -12,7 +12,7 @@ from slotwise.functions.time import local_hour, report_range, utc_day_start, utc
 from slotwise.operators.grid import gap_fill, location_domain, slot_grid
 from slotwise.operators.ingest import ingest_channels
 from slotwise.operators.rollup import rollup
-from slotwise.operators.slots import channel_slot_partials, slot_stats
+from slotwise.operators.slots import channel_slot_partials, measured_channels, slot_stats
 from slotwise.sources import tables
 
 
@@ -35,7 +35,8 @@ def slot_report(
     start_us, end_us = report_range(date_from, date_to, tz)
     spark = readings.sparkSession
     domain = location_domain(spark, locations)
-    stats = slot_stats(channel_slot_partials(readings, start_us, end_us, step_s), ingest_channels(channels))
+    wanted = measured_channels(ingest_channels(channels), domain)
+    stats = slot_stats(channel_slot_partials(readings, start_us, end_us, step_s, channels=wanted), wanted)
     return gap_fill(slot_grid(domain, start_us, end_us, step_s), stats.drop("PresenceN"))
 
 
@@ -45,7 +46,8 @@ def sparse_slot_stats(
     """Slot statistics for every catalogued location, keeping only slots that
     received a temperature or presence reading."""
     start_us, end_us = report_range(date_from, date_to)
-    stats = slot_stats(channel_slot_partials(readings, start_us, end_us, step_s), ingest_channels(channels))
+    wanted = measured_channels(ingest_channels(channels))
+    stats = slot_stats(channel_slot_partials(readings, start_us, end_us, step_s, channels=wanted), wanted)
     kept = stats.where(F.col("Location").isNotNull() & ((F.col("TempCnt") > 0) | (F.col("PresenceN") > 0)))
     return kept.select(
         "TimeSlotStart", "Location", "TempMin", "TempMax", "TempAvg", "TempCnt", (F.col("PresenceCnt") > 0).alias("Presence"), "PresenceCnt"

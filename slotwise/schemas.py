@@ -45,6 +45,9 @@ TYPED_READINGS = T.StructType(
     ]
 )
 
+# The same as a table that is partitioned by UTC day.
+TYPED_BY_DAY = T.StructType([*TYPED_READINGS.fields, T.StructField("day", T.DateType())])
+
 REPORT_COLUMNS = ["TimeSlotStart", "Location", "TempMin", "TempMax", "TempAvg", "TempCnt", "Presence", "PresenceCnt"]
 
 REPORT = T.StructType(

@@ -8,27 +8,34 @@ job.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from slotwise.functions.time import parse_utc_label
 
 FIELDS = ["TimeSlotStart", "Location", "TempMin", "TempMax", "TempAvg", "TempCnt", "Presence", "PresenceCnt"]
-_CORRUPT = "_corrupt"
-_TEXT_SCHEMA = T.StructType([T.StructField(n, T.StringType()) for n in FIELDS] + [T.StructField(_CORRUPT, T.StringType())])
+_TEXT_SCHEMA = T.StructType([T.StructField(n, T.StringType()) for n in FIELDS])
 
 FEED_ROW_COLUMNS = ["file_name", "line_no", *FIELDS]
 
 
+def one_object(line: Column, schema: T.StructType) -> Column:
+    """The line as one complete JSON object, or null. Read as the only element
+    of a list, so text after the object or a second object does not pass."""
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    found = F.from_json(F.concat(F.lit("["), line, F.lit("]")), T.ArrayType(schema), strict)
+    return F.when(F.size(found) == 1, F.get(found, F.lit(0)))
+
+
 def _parsed(feed: DataFrame) -> DataFrame:
-    j = F.from_json(F.col("line"), _TEXT_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT})
+    j = one_object(F.col("line"), _TEXT_SCHEMA)
     blank = F.coalesce(F.trim(F.col("line"), F.lit(" \t\n\r\f\u000b")) == "", F.lit(True))
     parsed = feed.select("file_name", "line_no", "line", j.alias("j"), blank.alias("_blank"))
     ts = parse_utc_label(F.col("j.TimeSlotStart"))
     reason = (
         F.when(F.col("_blank"), F.lit("empty"))
-        .when(F.col("j").isNull() | F.col(f"j.{_CORRUPT}").isNotNull(), F.lit("not_json"))
+        .when(F.col("j").isNull(), F.lit("not_json"))
         .when(ts.isNull() | F.col("j.Location").isNull(), F.lit("missing_field"))
     )
     return parsed.withColumn("reason", reason).withColumn("_ts", ts)

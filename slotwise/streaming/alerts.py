@@ -5,7 +5,9 @@ A room is occupied while the latest presence reading of any of its presence
 sensors is positive. The state per room is the latest reading of each of its
 sensors and the current flag, kept by ``applyInPandasWithState``; a reading
 older than its sensor's latest one changes nothing, so out-of-order arrivals
-cannot flip the flag back. Rooms start empty.
+cannot flip the flag back. A reading counts as taken when it arrived if its own
+time is later, so a clock that runs ahead cannot silence a sensor. Rooms start
+empty.
 """
 
 from __future__ import annotations
@@ -72,7 +74,7 @@ def presence_readings(readings: DataFrame, channels: DataFrame) -> DataFrame:
     rows = ingest.usable_readings(readings).withColumn("presence", presence_count(F.col("value")))
     catalogue = ingest.ingest_channels(channels).where(F.col("channel_type") == PRESENCE)
     located = rows.join(catalogue, ["sensor_id", "channel_id"]).where(F.col("presence").isNotNull())
-    return located.select(F.col("location_id").alias("Location"), "sensor_id", "ts", F.unix_micros("ts").alias("_us"), "presence")
+    return located.select(F.col("location_id").alias("Location"), "sensor_id", "ts", F.unix_micros(F.least("ts", "received_at")).alias("_us"), "presence")
 
 
 def presence_alerts_stream(

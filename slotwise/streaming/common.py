@@ -1,4 +1,4 @@
-"""Stream sources and the day-partitioned tables the streams keep current."""
+"""Stream sources, and the tables that streams add to batch by batch."""
 
 from __future__ import annotations
 
@@ -6,10 +6,9 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slotwise.config import ensure_checkpoint_dir
 from slotwise.functions.time import utc_date
-from slotwise.operators.ingest import READING_KEY, dedup_readings
-from slotwise.schemas import READINGS, TYPED_READINGS
+from slotwise.operators.ingest import dedup_readings
+from slotwise.schemas import READINGS, TYPED_BY_DAY, TYPED_READINGS
 
 
 def reading_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -29,38 +28,34 @@ def run_to_end(writer, checkpoint_dir: str) -> None:
 
 
 def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table at ``path``, or null if nothing has been written there yet."""
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
-def overwrite_partitions(df: DataFrame, path: str, column: str) -> None:
-    """Replace the ``column`` partitions that ``df`` has rows for."""
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(path)
+def append_batch(df: DataFrame, path: str, batch_id: int, *partitions: str) -> None:
+    """Write a micro-batch's rows as a partition of their own.
 
+    A batch that is run again after a stop replaces only what its own earlier
+    attempt wrote, so rows of other batches are never touched."""
+    target = f"{path.rstrip('/')}/batch_id={batch_id}"
+    df.write.mode("overwrite").partitionBy(*partitions).parquet(target)
 
-def merge_typed_readings(spark: SparkSession, batch_typed: DataFrame, table_dir: str) -> DataFrame:
-    """Upsert deduplicated readings into the day-partitioned reading table.
 
-    A key seen again keeps the least value text and the earliest arrival, so
-    merging the same batch twice changes nothing. Only the days the batch
-    touches are read (a semi-join on the partition column prunes the rest)
-    and rewritten; the merged rows are checkpointed first, so the write never
-    reads the files it replaces. Returns the batch's days."""
-    ensure_checkpoint_dir(spark)
-    batch = batch_typed.withColumn("day", utc_date(F.col("ts")))
-    days = batch.select("day").distinct()
-    current = read_if_exists(spark, table_dir)
-    if current is not None:
-        touched = current.join(days, "day", "left_semi").select(*TYPED_READINGS.fieldNames())
-        batch = dedup_readings(touched.unionByName(batch.drop("day"))).withColumn("day", utc_date(F.col("ts")))
-    merged = batch.select(*READING_KEY, "value", "received_at", "day").checkpoint(eager=True)
-    overwrite_partitions(merged, table_dir, "day")
-    return days
+def append_typed_readings(batch_typed: DataFrame, table_dir: str, batch_id: int) -> DataFrame:
+    """Add a batch's deduplicated readings to the reading table, and return the
+    UTC days that it has readings of."""
+    by_day = batch_typed.withColumn("day", utc_date(F.col("ts")))
+    append_batch(by_day, table_dir, batch_id, "day")
+    written = by_day.sparkSession.read.schema(TYPED_BY_DAY).parquet(f"{table_dir}/batch_id={batch_id}")
+    return written.select("day").distinct()
 
 
-def append_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    """Write a micro-batch's rows as its own partition, replacing any earlier
-    attempt of the same batch."""
-    overwrite_partitions(df.withColumn("batch_id", F.lit(batch_id)), path, "batch_id")
+def merged_readings(table: DataFrame) -> DataFrame:
+    """One row for each reading key of the table, whichever batches had it:
+    the least value text and the earliest arrival."""
+    return dedup_readings(table).select(*TYPED_READINGS.fieldNames())

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from slotwise.operators import ingest
-from slotwise.streaming.common import append_batch, merge_typed_readings, read_if_exists, reading_stream, run_to_end
+from slotwise.streaming.common import append_batch, append_typed_readings, merged_readings, read_if_exists, reading_stream, run_to_end
 
 
 def ingest_stream(
@@ -16,14 +16,15 @@ def ingest_stream(
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         append_batch(ingest.quarantine_readings(batch), quarantine_dir, batch_id)
-        merge_typed_readings(spark, ingest.ingest_readings(batch), table_dir)
+        append_typed_readings(ingest.ingest_readings(batch), table_dir, batch_id)
 
     writer = reading_stream(spark, landing_dir, max_files_per_trigger).writeStream.foreachBatch(each_batch)
     run_to_end(writer, checkpoint_dir)
 
 
 def read_reading_table(spark: SparkSession, table_dir: str) -> DataFrame:
-    return spark.read.parquet(table_dir).select("sensor_id", "channel_id", "ts", "value", "received_at")
+    """The readings of all batches, one row for each sensor, channel and instant."""
+    return merged_readings(spark.read.parquet(table_dir))
 
 
 def read_quarantine(spark: SparkSession, quarantine_dir: str) -> DataFrame | None:

@@ -1,11 +1,12 @@
 """A slot report table kept current while readings stream in.
 
-Each micro-batch is merged into the reading table first; then every UTC day
-the batch touched is recomputed from that table and its partition of the
-report replaced. Late rows are never dropped, and because a day is always
+Each micro-batch is added to the reading table first; then every UTC day the
+batch touched is recomputed from that table and added to the report. A day's
+latest version is the one that counts, so a reader always sees a whole day and a
+stop at any point loses nothing. Late rows are never dropped, and because a day is always
 recomputed whole from deduplicated readings, batch sizes and replays do not
 change the result. A day that ends up with no slot rows still gets a marker
-row, so its partition is replaced rather than left stale.
+row, so that no older version of it shows.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from slotwise.operators import ingest
 from slotwise.operators.grid import location_domain
 from slotwise.operators.slots import slot_stats, typed_slot_partials
 from slotwise.schemas import REPORT_COLUMNS
-from slotwise.streaming.common import merge_typed_readings, overwrite_partitions, reading_stream, run_to_end
+from slotwise.streaming.common import append_batch, append_typed_readings, merged_readings, reading_stream, run_to_end
 
 
 def _report_rows(typed: DataFrame, catalogue: DataFrame, rooms: DataFrame, start_us: int, end_us: int) -> DataFrame:
@@ -46,15 +47,19 @@ def slot_report_stream(
     catalogue = ingest.ingest_channels(channels)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        days = merge_typed_readings(spark, ingest.ingest_readings(batch), state_dir)
-        state = spark.read.parquet(state_dir).join(days, "day", "left_semi")
+        days = append_typed_readings(ingest.ingest_readings(batch), state_dir, batch_id)
+        state = merged_readings(spark.read.parquet(state_dir).join(days, "day", "left_semi"))
         rows = _report_rows(state, catalogue, rooms, start_us, end_us).withColumn("day", utc_date(F.col("TimeSlotStart")))
         markers = days.select(*[F.lit(None).cast(rows.schema[c].dataType).alias(c) for c in REPORT_COLUMNS], "day")
-        overwrite_partitions(rows.unionByName(markers), report_dir, "day")
+        append_batch(rows.unionByName(markers), report_dir, batch_id, "day")
 
     writer = reading_stream(spark, landing_dir, max_files_per_trigger).writeStream.foreachBatch(each_batch)
     run_to_end(writer, checkpoint_dir)
 
 
 def read_stream_report(spark: SparkSession, report_dir: str) -> DataFrame:
-    return spark.read.parquet(report_dir).where(F.col("TimeSlotStart").isNotNull()).select(*REPORT_COLUMNS)
+    """The latest version of each day."""
+    stored = spark.read.parquet(report_dir)
+    latest = stored.groupBy("day").agg(F.max("batch_id").alias("batch_id"))
+    current = stored.join(latest, ["day", "batch_id"], "left_semi")
+    return current.where(F.col("TimeSlotStart").isNotNull()).select(*REPORT_COLUMNS)
