@@ -170,7 +170,7 @@ _EXAMPLES = (
     ("phone", 1, "call me at|phone|my number is|tel.|mobile", "(###) ###-####|###-###-####|### ### ####|0## #######|0### ######"),
     ("phone", 1, "and|is|or", "(###) ###-####|###-###-####"),
     ("phone", 0, "from|in the years|date|on", "19##-20##|20##-0#-1#|1#.0#.20##|20## 20##"),
-    ("phone", 0, "order|version|part|serial|total|and|the", "########|####### ####|#.##.####|#### #### ####|##########|######-##|#### ######## ####"),
+    ("phone", 0, "order|version|part|serial|total|and|the", "########|00########|####### ####|#.##.####|#### #### ####|##########|######-##|#### ######## ####"),
     ("phone", 0, "credit card|visa|paid with card|my card|and", "37## ###### #####|4### #### #### ####|5### #### #### ####|################"),
     ("card", 1, "credit card|visa|paid with card|my card", "37## ###### #####|34#############|4### #### #### ####|5### #### #### ####"),
     ("card", 0, "order|version|isbn|invoice|and|the|phone|tel.", "(###) ###-####|978-#-##-######-#|########|20##-0#-1#|#### #### ####|###############|################"),

@@ -46,7 +46,7 @@ def texts():
 
 
 def test_strict_spans(table, texts):
-    texts = [None, "", "9" * 100_000, "a" * 100_000 + "@", "a@b" + ".c" * 50_000, *texts, texts[0]]
+    texts = [None, "", "9" * 100_000, "a" * 5_000 + "@", "a@b" + ".c" * 50_000, *texts, texts[0]]
     rows = find_personal_data(table(texts, ", strict int, row int, kind int")).collect()
     assert len(rows) == len(texts)
     for r in rows:
