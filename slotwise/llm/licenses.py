@@ -86,7 +86,11 @@ def _bands(hashes: Column) -> Column:
 
 def notice_table(spark: SparkSession, notices: dict[str, tuple[str, ...]] = NOTICES) -> DataFrame:
     """``(license, notice, length, bands)``: the notices' shingles and bands."""
-    names = [F.struct(F.lit(name).alias("license"), F.lit(text).alias("text")) for name, own in notices.items() for text in own]
+    names = [
+        F.struct(F.lit(name).alias("license"), F.lit(text).alias("text"))
+        for name, own in notices.items()
+        for text in own
+    ]
     rows = spark.range(1).select(F.inline(F.array(*names)))
     rows = rows.select("license", F.array_distinct(shingles(F.col("text"))).alias("notice"))
     return rows.select("license", "notice", F.size("notice").alias("length"), _bands(F.col("notice")).alias("bands"))
@@ -117,11 +121,16 @@ def find_licenses(
     reach = max(lengths, default=1) * 2
     text = F.col("hashes")
     at = F.filter(F.sequence(F.lit(0), F.size(text)), lambda i: F.get(text, i).isin(anchors))
-    near = docs.select("doc_id", shingles(F.col("text")).alias("hashes")).select(
-        "doc_id", F.explode(F.transform(at, lambda i: F.struct(
-            i.alias("at"), F.greatest(i - reach, F.lit(0)).alias("low"), F.slice(text, F.greatest(i - reach, F.lit(0)) + 1, 2 * reach).alias("near")
-        ))).alias("place")
-    ).select("doc_id", "place.*")
+
+    def surroundings(i: Column) -> Column:
+        low = F.greatest(i - reach, F.lit(0))
+        return F.struct(i.alias("at"), low.alias("low"), F.slice(text, low + 1, 2 * reach).alias("near"))
+
+    near = (
+        docs.select("doc_id", shingles(F.col("text")).alias("hashes"))
+        .select("doc_id", F.explode(F.transform(at, surroundings)).alias("place"))
+        .select("doc_id", "place.*")
+    )
     step = F.greatest(F.lit(1), F.floor(F.col("length") / 4)).cast("int")
     first = F.greatest(F.lit(0), F.ceil((F.col("at") - F.col("length") + 1) / F.col("step"))).cast("int")
     windows = (
@@ -130,9 +139,8 @@ def find_licenses(
         .withColumn("start", F.explode(F.sequence(first * F.col("step"), F.col("at"), F.col("step"))))
         .dropDuplicates(["doc_id", "length", "start"])
         .withColumn("window", F.slice("near", F.col("start") - F.col("low") + 1, F.col("length")))
-        .withColumn("around", F.slice(
-            "near", F.greatest(F.col("start") - F.col("step") - F.col("low"), F.lit(0)) + 1, F.col("length") + 2 * F.col("step")
-        ))
+        .withColumn("before", F.greatest(F.col("start") - F.col("step") - F.col("low"), F.lit(0)))
+        .withColumn("around", F.slice("near", F.col("before") + 1, F.col("length") + 2 * F.col("step")))
         .select("doc_id", "length", "start", "around", F.explode(_bands(F.col("window"))).alias("band"))
     )
     bands = known.select("license", "notice", "length", F.explode("bands").alias("band"))

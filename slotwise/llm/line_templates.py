@@ -93,5 +93,6 @@ def without_recurring_lines(docs: DataFrame) -> DataFrame:
     edited = docs.join(dropped, docs["doc_id"] == dropped["_dropped_from"], "left").withColumn("text", text)
     if "n_chars" in docs.columns:
         chars = F.length("text").cast(docs.schema["n_chars"].dataType)
-        edited = edited.withColumn("n_chars", F.when(F.col("_dropped_lines").isNotNull(), chars).otherwise(F.col("n_chars")))
+        counted = F.when(F.col("_dropped_lines").isNotNull(), chars).otherwise(F.col("n_chars"))
+        edited = edited.withColumn("n_chars", counted)
     return edited.select(*docs.columns)

@@ -243,7 +243,9 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
         span["start"].alias("start"),
         span["end"].alias("end"),
         span["match"].alias("match"),
-        F.substring(text, F.greatest(span["start"] - CONTEXT, F.lit(0)) + 1, F.least(span["start"], F.lit(CONTEXT))).alias("before"),
+        F.substring(
+            text, F.greatest(span["start"] - CONTEXT, F.lit(0)) + 1, F.least(span["start"], F.lit(CONTEXT))
+        ).alias("before"),
     )
     found = settle(
         docs.select("doc_id", strict_spans(text).alias("strict"), F.transform(proposals(text), cut).alias("proposed"))
@@ -264,7 +266,8 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     judged = judged.where(likely).groupBy("row").agg(
         F.collect_list(F.struct("score", "start", "end", "kind")).alias("likely")
     )
-    better = lambda a, b: overlap(a, b) & (F.struct(a["score"], a["start"], a["end"], a["kind"]) > F.struct(b["score"], b["start"], b["end"], b["kind"]))
+    rank = lambda span: F.struct(span["score"], span["start"], span["end"], span["kind"])
+    better = lambda a, b: overlap(a, b) & (rank(a) > rank(b))
     best = F.filter("likely", lambda span: ~F.exists("likely", lambda other: better(other, span)))
     added = judged.select(F.col("row").alias("judged_row"), F.array_sort(F.transform(best, bare)).alias("added"))
     return found.join(added, F.col("row") == F.col("judged_row"), "left").select(

@@ -206,7 +206,8 @@ def score_quality(docs: DataFrame, labels: DataFrame, training_rows: int = TRAIN
         ),
         "pooled-vectors",
     )
-    known = pooled.join(labels.select("doc_id", "quality").where("quality is not null").dropDuplicates(["doc_id"]), "doc_id")
+    given = labels.select("doc_id", "quality").where("quality is not null").dropDuplicates(["doc_id"])
+    known = pooled.join(given, "doc_id")
     share = training_rows / max(known.count(), 1)
     # picked by a hash, so that the executors send little more than the sample
     picked = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < int(min(share, 1) * (1 << 30))
