@@ -23,6 +23,12 @@ FAHRENHEIT_TYPE = "decimal(24,6)"
 # Hundredths of a degree are whole numbers of 64 bits up to here, and far beyond.
 EXACT_LIMIT = 1e13
 
+# Temperatures further from zero are sensor faults. Below, sums of hundredths
+# fit into 64 bits; beyond, means are worked out in double precision.
+WHOLE_LIMIT = 1e7
+
+_LONG_MAX = (1 << 63) - 1
+
 
 def number_text(value: Column) -> Column:
     """The value without surrounding white space, or null unless it is a number."""
@@ -100,11 +106,20 @@ def celsius_of(fahrenheit: Column) -> Column:
 
 
 def hundredths(x: Column) -> Column:
-    """A double that is a whole number of hundredths, as that integer."""
-    return F.round(x * F.lit(100.0)).cast("long")
+    """A double that is a whole number of hundredths, as that integer; null
+    from ``WHOLE_LIMIT`` on."""
+    return F.when(F.abs(x) < F.lit(WHOLE_LIMIT), F.round(x * F.lit(100.0)).try_cast("long"))
+
+
+def capped_sum(x: Column) -> Column:
+    """Aggregate: the sum of a 64-bit integer column. A sum that does not fit
+    stays at the largest or smallest such integer."""
+    limit = F.when(F.avg(x) < 0, F.lit(-_LONG_MAX)).otherwise(F.lit(_LONG_MAX))
+    return F.when(F.count(x) > 0, F.coalesce(F.try_sum(x), limit))
 
 
 def round2(x: Column) -> Column:
     """Round a double half away from zero to 2 places via its decimal text, so
-    the result does not depend on binary noise below the seventh place."""
-    return F.round(x.cast("decimal(38,9)"), 2).cast("double")
+    the result does not depend on binary noise below the seventh place. A
+    double too large for that has no such places and stays as it is."""
+    return F.coalesce(F.round(x.try_cast("decimal(38,9)"), 2).cast("double"), x)

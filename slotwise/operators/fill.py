@@ -35,23 +35,23 @@ def interpolate_hundredths(df: DataFrame, series: str, at_s: Column, value: Colu
     series has present rows both before and after it, the value at ``at_s``
     (whole seconds) on the line through the nearest earlier and later present
     points; otherwise null. ``value`` is a whole number of hundredths, and the
-    result is rounded half away from zero to hundredths exactly."""
-    base = df.withColumn("_s", at_s.cast("long")).withColumn("_h", F.when(present, hundredths(value)))
+    result is rounded half away from zero to hundredths exactly; next to a
+    value too large for that it is worked out in double precision."""
+    point = F.struct(at_s.cast("long").alias("s"), hundredths(value).alias("h"), value.alias("v"))
+    base = df.withColumn("_s", at_s.cast("long")).withColumn("_point", F.when(present, point))
     # Both ends come from running frames (one forward in time, one
     # backward), which Spark updates row by row; a frame reaching to the end
     # of the partition would be recomputed for every row.
     before = Window.partitionBy(series).orderBy("_s").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     after = Window.partitionBy(series).orderBy(F.col("_s").desc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    point_s = F.when(F.col("_h").isNotNull(), F.col("_s"))
-    ends = (
-        base.withColumn("_s0", F.last(point_s, ignorenulls=True).over(before))
-        .withColumn("_h0", F.last("_h", ignorenulls=True).over(before))
-        .withColumn("_s1", F.last(point_s, ignorenulls=True).over(after))
-        .withColumn("_h1", F.last("_h", ignorenulls=True).over(after))
+    ends = base.withColumn("_a", F.last("_point", ignorenulls=True).over(before)).withColumn(
+        "_b", F.last("_point", ignorenulls=True).over(after)
     )
-    span = (F.col("_s1") - F.col("_s0")).cast("decimal(20,0)")
-    rise = (F.col("_h1") - F.col("_h0")).cast("decimal(20,0)")
-    num = F.col("_h0").cast("decimal(20,0)") * span + rise * (F.col("_s") - F.col("_s0")).cast("decimal(20,0)")
-    inside = F.col("_h").isNull() & F.col("_s0").isNotNull() & F.col("_s1").isNotNull()
-    out = F.when(inside, (round_ratio(num, span) / F.lit(100.0)).cast("double"))
-    return ends.withColumn("interpolated", out).drop("_s", "_h", "_s0", "_h0", "_s1", "_h1")
+    a, b = F.col("_a"), F.col("_b")
+    span, gone = b["s"] - a["s"], F.col("_s") - a["s"]
+    whole = lambda x: x.cast("decimal(20,0)")
+    num = whole(a["h"]) * whole(span) + whole(b["h"] - a["h"]) * whole(gone)
+    exact = (round_ratio(num, whole(span)) / F.lit(100.0)).cast("double")
+    rough = F.round(a["v"] + (b["v"] - a["v"]) * (gone / span), 2)
+    inside = F.col("_point").isNull() & a.isNotNull() & b.isNotNull()
+    return ends.withColumn("interpolated", F.when(inside, F.coalesce(exact, rough))).drop("_s", "_point", "_a", "_b")

@@ -17,6 +17,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+from slotwise.functions.numbers import EXACT_LIMIT
+
 
 def _fold_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     key = None
@@ -41,7 +43,9 @@ def _fold_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                     out_a.append(a)
                 key, a, m = k, b, n
             else:
-                a = math.floor((a * m + b * n) / (m + n) * 100 + 0.5) / 100
+                a = (a * m + b * n) / (m + n)
+                if abs(a) < EXACT_LIMIT:
+                    a = math.floor(a * 100 + 0.5) / 100
                 m = m + n
         if len(out_a) >= 10000:
             yield pd.DataFrame({"_bucket_us": out_keys_t, "Location": out_keys_l, "TempAvg": out_a})

@@ -23,7 +23,8 @@ def typed_measurements(readings: DataFrame, catalogue: DataFrame) -> DataFrame:
     ``celsius`` is (F - 32) / 1.8 for temperature channels, ``presence`` the
     count truncated toward zero for presence channels; readings whose value
     is not a finite number are left out, as are other channel types and
-    channels missing from the catalogue.
+    channels missing from the catalogue. ``fahrenheit`` is the exact decimal,
+    null if it does not fit one; ``fahrenheit_double`` always has the reading.
     """
     enriched = enrich(readings, catalogue.where(F.col("channel_type").isin(TEMPERATURE, PRESENCE)))
     is_temp = F.col("channel_type") == TEMPERATURE
@@ -41,6 +42,7 @@ def typed_measurements(readings: DataFrame, catalogue: DataFrame) -> DataFrame:
             F.when(is_temp, celsius(number)).alias("celsius"),
             F.when(~is_temp, p).alias("presence"),
             F.when(is_temp, f).alias("fahrenheit"),
+            F.when(is_temp, number).alias("fahrenheit_double"),
         )
         .where(F.col("celsius").isNotNull() | F.col("presence").isNotNull())
     )

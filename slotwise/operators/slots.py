@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slotwise.config import PRESENCE, TEMPERATURE
-from slotwise.functions.numbers import FAHRENHEIT_TYPE, celsius_of, celsius_rounded, finite_number, presence_count
+from slotwise.functions.numbers import FAHRENHEIT_TYPE, capped_sum, celsius_of, celsius_rounded, finite_number, presence_count
 from slotwise.functions.time import MICROS, floor_to, in_range
 from slotwise.operators.ingest import CHANNEL_KEY, usable_readings
 from slotwise.operators.measures import enrich
@@ -37,7 +37,7 @@ def _partials(valued: DataFrame, prefix: str = "") -> list[Column]:
         F.sum(f).alias(f"{prefix}t_double"),
         F.min(f).alias(f"{prefix}t_min"),
         F.max(f).alias(f"{prefix}t_max"),
-        F.sum(p).alias(f"{prefix}p_sum"),
+        capped_sum(p).alias(f"{prefix}p_sum"),
         F.count(p).alias(f"{prefix}p_n"),
     ]
 
@@ -106,7 +106,7 @@ def _stat_aggs(prefix: str) -> list[Column]:
         F.sum(F.when(is_t, c("t_double"))).alias(f"{prefix}_double"),
         F.min(F.when(is_t, c("t_min"))).alias(f"{prefix}_min"),
         F.max(F.when(is_t, c("t_max"))).alias(f"{prefix}_max"),
-        F.sum(F.when(is_p, c("p_sum"))).alias(f"{prefix}_p"),
+        capped_sum(F.when(is_p, c("p_sum"))).alias(f"{prefix}_p"),
         F.sum(F.when(is_p, c("p_n")).otherwise(F.lit(0))).alias(f"{prefix}PresenceN"),
     ]
 

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from slotwise.config import PRESENCE, REPORT_FROM, REPORT_TO, SLOT_SECONDS, TEMPERATURE
-from slotwise.functions.numbers import celsius_rounded, hundredths, round_ratio
+from slotwise.functions.numbers import WHOLE_LIMIT, capped_sum, celsius_of, celsius_rounded, hundredths, round_ratio
 from slotwise.functions.time import (
     HOUR_US,
     MICROS,
@@ -39,6 +39,8 @@ SPREAD_LIMIT = 1.0
 ASOF_WINDOW_S = 30 * 60
 HEAVY_SHARE = 0.01
 SAMPLE_FRACTION = 0.01
+# Scales the largest doubles so that their squares stay finite.
+TINY = 2.0**-520
 
 
 def range_measurements(spark: SparkSession, data_dir: str, date_from: str = REPORT_FROM, date_to: str = REPORT_TO) -> DataFrame:
@@ -108,6 +110,26 @@ def sampled_readings(spark: SparkSession, data_dir: str, fraction: float = SAMPL
     return tables.readings(spark, data_dir).sample(withReplacement=False, fraction=fraction, seed=seed)
 
 
+def _fahrenheit_sums() -> list[Column]:
+    """Aggregates of typed readings from which ``_mean_celsius`` takes the mean."""
+    return [
+        F.sum("fahrenheit").alias("_s"),
+        F.count("fahrenheit").alias("_exact"),
+        F.sum("fahrenheit_double").alias("_double"),
+        F.count("fahrenheit_double").alias("_n"),
+    ]
+
+
+def _summed_again() -> list[Column]:
+    return [F.sum(name).alias(name) for name in ("_s", "_exact", "_double", "_n")]
+
+
+def _mean_celsius() -> Column:
+    """The mean of all readings, exact where every one of them is."""
+    n = F.coalesce(F.col("_n"), F.lit(0))
+    return celsius_rounded(F.when(F.col("_exact") == n, F.col("_s")), n, F.col("_double"))
+
+
 def _with_hundredths(report: DataFrame) -> DataFrame:
     return report.where(F.col("TempCnt") > 0).withColumn("_k", hundredths(F.col("TempAvg")).cast("decimal(38,0)"))
 
@@ -119,20 +141,29 @@ def room_temperature_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     With k the slot mean in hundredths, n slots, S = sum k and
     Q = n * sum k^2 - S^2, a slot is flagged when Q > 0 and
     (n k - S)^2 > 9 Q, and its z-score is (n k - S) / sqrt(Q): exact integer
-    tests, one rounding at the end."""
+    tests, one rounding at the end. Hours with a mean too large for that are
+    tested in double precision."""
     slots = _with_hundredths(slot_report_all_rooms(spark, data_dir)).withColumn("_hod", utc_hour_of_day(F.col("TimeSlotStart")))
+    slots = slots.withColumn("_x", F.col("TempAvg") * TINY)
     stats = slots.groupBy("Location", "_hod").agg(
-        F.count(F.lit(1)).cast("decimal(38,0)").alias("_n"), F.sum("_k").alias("_s"), F.sum(F.col("_k") * F.col("_k")).alias("_s2")
+        F.count(F.lit(1)).cast("decimal(38,0)").alias("_n"),
+        F.sum("_k").alias("_s"),
+        F.sum(F.col("_k") * F.col("_k")).alias("_s2"),
+        (F.count("_k") == F.count(F.lit(1))).alias("_whole"),
+        F.avg("_x").alias("_mean"),
+        F.stddev_pop("_x").alias("_sd"),
     )
     j = slots.join(stats, ["Location", "_hod"])
     q = F.col("_n") * F.col("_s2") - F.col("_s") * F.col("_s")
     dev = F.col("_n") * F.col("_k") - F.col("_s")
-    flagged = j.where((q > 0) & (dev * dev > q * ANOMALY_SIGMAS * ANOMALY_SIGMAS))
-    return flagged.select("Location", "TimeSlotStart", "TempAvg", (dev.cast("double") / F.sqrt(q.cast("double"))).alias("zscore"))
+    rough = (F.col("_x") - F.col("_mean")) / F.when(F.col("_sd") > 0, F.col("_sd"))
+    far = F.when(F.col("_whole"), (q > 0) & (dev * dev > q * ANOMALY_SIGMAS * ANOMALY_SIGMAS)).otherwise(F.abs(rough) > ANOMALY_SIGMAS)
+    zscore = F.when(F.col("_whole"), dev.cast("double") / F.sqrt(q.cast("double"))).otherwise(rough)
+    return j.where(far).select("Location", "TimeSlotStart", "TempAvg", zscore.alias("zscore"))
 
 
 def _hourly_occupancy(report: DataFrame) -> DataFrame:
-    hours = report.groupBy("Location", utc_hour(F.col("TimeSlotStart")).alias("hour")).agg(F.sum("PresenceCnt").alias("_p"))
+    hours = report.groupBy("Location", utc_hour(F.col("TimeSlotStart")).alias("hour")).agg(capped_sum(F.col("PresenceCnt")).alias("_p"))
     return hours.withColumn("occupied", F.col("_p") > 0)
 
 
@@ -222,10 +253,8 @@ def top_warm_rooms_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 def room_hour_profile_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each room's exact mean temperature by UTC hour of day, one column per hour."""
     t = _temps(room_measurements(spark, data_dir))
-    per_hour = t.groupBy("Location", utc_hour_of_day(F.col("ts")).alias("_hod")).agg(
-        celsius_rounded(F.sum("fahrenheit"), F.count("fahrenheit")).alias("_mean")
-    )
-    wide = per_hour.groupBy("Location").pivot("_hod", list(range(24))).agg(F.first("_mean"))
+    per_hour = t.groupBy("Location", utc_hour_of_day(F.col("ts")).alias("_hod")).agg(*_fahrenheit_sums())
+    wide = per_hour.withColumn("_mean", _mean_celsius()).groupBy("Location").pivot("_hod", list(range(24))).agg(F.first("_mean"))
     return wide.select("Location", *[F.col(str(h)).alias(f"h{h:02d}") for h in range(24)])
 
 
@@ -236,8 +265,12 @@ def rolling_hour_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
     has_t = F.col("TempCnt") > 0
     x = F.sum(F.when(has_t, hundredths(F.col("TempAvg")) * F.col("TempCnt"))).over(w)
     n = F.sum(F.when(has_t, F.col("TempCnt")).otherwise(F.lit(0))).over(w)
-    r = report.select("Location", "TimeSlotStart", x.alias("_x"), n.alias("window_cnt"))
-    avg = F.when(F.col("window_cnt") > 0, round_ratio(F.col("_x"), F.col("window_cnt")) / F.lit(100.0))
+    rough = F.sum(F.when(has_t, F.col("TempAvg") * F.col("TempCnt"))).over(w)
+    far = F.max(F.when(has_t, F.abs("TempAvg"))).over(w)
+    r = report.select("Location", "TimeSlotStart", x.alias("_x"), n.alias("window_cnt"), rough.alias("_double"), far.alias("_far"))
+    exact = round_ratio(F.col("_x"), F.col("window_cnt")) / F.lit(100.0)
+    mean = F.when(F.col("_far") < WHOLE_LIMIT, exact).otherwise(F.round(F.col("_double") / F.col("window_cnt"), 2))
+    avg = F.when(F.col("window_cnt") > 0, mean)
     return r.select("Location", "TimeSlotStart", avg.cast("double").alias("rolling_avg"), F.col("window_cnt").cast("long"))
 
 
@@ -251,7 +284,7 @@ def presence_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
         F.min("TimeSlotStart").alias("session_start"),
         (F.max("TimeSlotStart") + F.expr("INTERVAL 15 MINUTES")).alias("session_end"),
         F.count(F.lit(1)).alias("slots"),
-        F.sum("PresenceCnt").alias("presence_total"),
+        capped_sum(F.col("PresenceCnt")).alias("presence_total"),
     ).drop("_run")
 
 
@@ -273,7 +306,7 @@ def asof_temperature_for_presence(spark: SparkSession, data_dir: str) -> DataFra
         "ts",
         F.lit(0).alias("_kind"),
         F.col("sensor_id").alias("_tsensor"),
-        F.struct(F.col("ts").alias("temp_ts"), F.col("sensor_id").alias("temp_sensor_id"), celsius_rounded(F.col("fahrenheit"), F.lit(1)).alias("temp_c")).alias("_t"),
+        F.struct(F.col("ts").alias("temp_ts"), F.col("sensor_id").alias("temp_sensor_id"), celsius_rounded(F.col("fahrenheit"), F.lit(1), F.col("fahrenheit_double")).alias("temp_c")).alias("_t"),
         F.lit(None).cast("string").alias("sensor_id"),
     )
     carried = temps.withColumn("_b", F.col("_b") + 1)
@@ -311,13 +344,13 @@ def site_floor_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     Temperatures are first folded per room, then a single grouping-sets
     aggregation produces the three levels in one shuffle."""
     t = _temps(room_measurements(spark, data_dir))
-    per_room = t.groupBy("site", "floor", "Location").agg(F.sum("fahrenheit").alias("_s"), F.count("fahrenheit").alias("_n"))
+    per_room = t.groupBy("site", "floor", "Location").agg(*_fahrenheit_sums())
     g = per_room.rollup("site", "floor").agg(
-        F.sum("_s").alias("_s"), F.sum("_n").alias("temp_cnt"), F.count(F.lit(1)).alias("rooms"), F.grouping_id().alias("_gid")
+        *_summed_again(), F.count(F.lit(1)).alias("rooms"), F.grouping_id().alias("_gid")
     )
     level = F.when(F.col("_gid") == 0, "floor").when(F.col("_gid") == 1, "site").otherwise("all")
     return g.select(
-        level.alias("level"), "site", "floor", celsius_rounded(F.col("_s"), F.col("temp_cnt")).alias("temp_avg"), "temp_cnt", "rooms"
+        level.alias("level"), "site", "floor", _mean_celsius().alias("temp_avg"), F.col("_n").alias("temp_cnt"), "rooms"
     )
 
 
@@ -327,18 +360,16 @@ def site_daily_report(spark: SparkSession, data_dir: str, date_from: str = REPOR
     start_us, end_us = report_range(date_from, date_to)
     m = room_measurements(spark, data_dir).withColumn("day", utc_date(F.col("ts")))
     per_room = m.groupBy("site", "day", "Location").agg(
-        F.sum("fahrenheit").alias("_s"),
-        F.count("fahrenheit").alias("_n"),
-        F.min("fahrenheit").alias("_min"),
-        F.max("fahrenheit").alias("_max"),
-        F.sum("presence").alias("_p"),
+        *_fahrenheit_sums(),
+        F.min("fahrenheit_double").alias("_min"),
+        F.max("fahrenheit_double").alias("_max"),
+        capped_sum(F.col("presence")).alias("_p"),
     )
     per_site = per_room.groupBy("site", "day").agg(
-        F.sum("_s").alias("_s"),
-        F.sum("_n").alias("TempCnt"),
+        *_summed_again(),
         F.min("_min").alias("_min"),
         F.max("_max").alias("_max"),
-        F.coalesce(F.sum("_p"), F.lit(0)).alias("PresenceCnt"),
+        F.coalesce(capped_sum(F.col("_p")), F.lit(0)).alias("PresenceCnt"),
         F.count(F.when(F.col("_p") > 0, 1)).alias("occupied_rooms"),
     )
     days = (end_us - start_us) // (86400 * MICROS)
@@ -354,10 +385,10 @@ def site_daily_report(spark: SparkSession, data_dir: str, date_from: str = REPOR
     return j.select(
         "site",
         "day",
-        celsius_rounded(F.col("_min"), F.lit(1)).alias("TempMin"),
-        celsius_rounded(F.col("_max"), F.lit(1)).alias("TempMax"),
-        celsius_rounded(F.col("_s"), F.coalesce(F.col("TempCnt"), F.lit(0))).alias("TempAvg"),
-        F.coalesce(F.col("TempCnt"), F.lit(0)).cast("long").alias("TempCnt"),
+        celsius_of(F.col("_min")).alias("TempMin"),
+        celsius_of(F.col("_max")).alias("TempMax"),
+        _mean_celsius().alias("TempAvg"),
+        F.coalesce(F.col("_n"), F.lit(0)).cast("long").alias("TempCnt"),
         F.coalesce(F.col("PresenceCnt"), F.lit(0)).cast("long").alias("PresenceCnt"),
         F.coalesce(F.col("occupied_rooms"), F.lit(0)).cast("long").alias("occupied_rooms"),
     )
@@ -366,7 +397,7 @@ def site_daily_report(spark: SparkSession, data_dir: str, date_from: str = REPOR
 def comfort_violations(spark: SparkSession, data_dir: str, low: float = COMFORT_LOW, high: float = COMFORT_HIGH) -> DataFrame:
     """Per room and day, occupied slots whose mean lies outside the comfort band."""
     report = slot_report_all_rooms(spark, data_dir)
-    k = hundredths(F.col("TempAvg"))
+    k = F.round(F.col("TempAvg") * 100.0)
     lo, hi = int(round(low * 100)), int(round(high * 100))
     bad = report.where(F.col("Presence") & F.col("TempAvg").isNotNull() & ((k < lo) | (k > hi)))
     dist = F.when(k < lo, F.lit(lo) - k).otherwise(k - F.lit(hi))
@@ -383,25 +414,30 @@ def sensor_spread_per_slot(spark: SparkSession, data_dir: str, step_s: int = SLO
     start_us, _ = report_range(REPORT_FROM, REPORT_TO)
     t = _temps(range_measurements(spark, data_dir)).where(F.col("Location").isNotNull())
     per_sensor = t.groupBy(floor_to(F.col("ts"), step_s * MICROS, start_us).alias("TimeSlotStart"), "Location", "sensor_id").agg(
-        F.sum("fahrenheit").alias("_s"), F.count("fahrenheit").cast("decimal(20,0)").alias("_n")
+        *_fahrenheit_sums()
     )
-    mean = F.col("_s").cast("double") / F.col("_n").cast("double")
-    pair = F.struct("_s", "_n")
+    mean = F.col("_double") / F.col("_n")
+    exact = F.when(F.col("_exact") == F.col("_n"), F.col("_s"))
+    pair = F.struct(exact.alias("_s"), F.col("_n").cast("decimal(20,0)").alias("_n"), mean.alias("_mean"))
     per_slot = per_sensor.groupBy("TimeSlotStart", "Location").agg(
         F.count(F.lit(1)).alias("sensors"), F.max_by(pair, mean).alias("_hi"), F.min_by(pair, mean).alias("_lo")
     )
     cross = F.col("_hi._s") * F.col("_lo._n") - F.col("_lo._s") * F.col("_hi._n")
     den = F.col("_hi._n") * F.col("_lo._n") * F.lit(9)
-    spread = (round_ratio(cross * F.lit(500), den) / F.lit(100.0)).cast("double")
-    return per_slot.where((F.col("sensors") >= 2) & (cross * F.lit(5) > den * F.lit(SPREAD_LIMIT))).select(
+    rough = (F.col("_hi._mean") - F.col("_lo._mean")) / 1.8
+    spread = F.coalesce((round_ratio(cross * F.lit(500), den) / F.lit(100.0)).cast("double"), F.round(rough, 2))
+    apart = F.coalesce(cross * F.lit(5) > den * F.lit(SPREAD_LIMIT), rough > SPREAD_LIMIT)
+    return per_slot.where((F.col("sensors") >= 2) & apart).select(
         "TimeSlotStart", "Location", F.col("sensors").cast("long"), spread.alias("spread")
     )
 
 
 def temp_presence_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per room, the Pearson correlation of slot mean temperature and slot
-    presence count over slots with temperatures, from exact integer sums."""
-    slots = _with_hundredths(slot_report_all_rooms(spark, data_dir)).withColumn("_p", F.col("PresenceCnt").cast("decimal(38,0)"))
+    presence count over slots with temperatures, from exact integer sums, or in
+    double precision for rooms with values too large for these."""
+    few = F.when(F.abs("PresenceCnt") < 10**9, F.col("PresenceCnt"))
+    slots = _with_hundredths(slot_report_all_rooms(spark, data_dir)).withColumn("_p", few.cast("decimal(38,0)"))
     g = slots.groupBy("Location").agg(
         F.count(F.lit(1)).alias("slots"),
         F.sum("_k").alias("_sk"),
@@ -409,13 +445,18 @@ def temp_presence_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sum(F.col("_k") * F.col("_k")).alias("_skk"),
         F.sum(F.col("_p") * F.col("_p")).alias("_spp"),
         F.sum(F.col("_k") * F.col("_p")).alias("_skp"),
+        F.count(F.col("_k") + F.col("_p")).alias("_whole"),
+        F.covar_pop(F.col("TempAvg") * TINY, F.col("PresenceCnt").cast("double")).alias("_cov"),
+        (F.stddev_pop(F.col("TempAvg") * TINY) * F.stddev_pop("PresenceCnt")).alias("_sds"),
     )
     n = F.col("slots").cast("decimal(38,0)")
     cov = n * F.col("_skp") - F.col("_sk") * F.col("_sp")
     vk = n * F.col("_skk") - F.col("_sk") * F.col("_sk")
     vp = n * F.col("_spp") - F.col("_sp") * F.col("_sp")
     r = cov.cast("double") / (F.sqrt(vk.cast("double")) * F.sqrt(vp.cast("double")))
-    return g.select("Location", "slots", F.when((F.col("slots") >= 2) & (vk > 0) & (vp > 0), r).alias("correlation"))
+    rough = F.col("_cov") / F.when(F.col("_sds") > 0, F.col("_sds"))
+    exact = F.when((F.col("slots") >= 2) & (vk > 0) & (vp > 0), r)
+    return g.select("Location", "slots", F.when(F.col("_whole") == F.col("slots"), exact).otherwise(rough).alias("correlation"))
 
 
 def exact_room_median_daily(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -424,8 +465,9 @@ def exact_room_median_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     Readings are counted per distinct value first, so the ranking window over
     a room-day holds one row per distinct temperature, not one per reading."""
     t = _temps(room_measurements(spark, data_dir)).withColumn("day", utc_date(F.col("ts")))
-    values = t.groupBy("Location", "day", "fahrenheit").agg(F.count(F.lit(1)).alias("_c"))
-    w = Window.partitionBy("Location", "day").orderBy("fahrenheit")
+    values = t.groupBy("Location", "day", "fahrenheit_double", "fahrenheit").agg(F.count(F.lit(1)).alias("_c"))
+    w = Window.partitionBy("Location", "day").orderBy("fahrenheit_double", "fahrenheit")
+    value = F.struct("fahrenheit_double", "fahrenheit")
     ranked = values.withColumn("_cum", F.sum("_c").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))).withColumn(
         "_n", F.sum("_c").over(Window.partitionBy("Location", "day"))
     )
@@ -437,9 +479,9 @@ def exact_room_median_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
     g = ranked.groupBy("Location", "day").agg(
         F.first("_n").alias("temp_cnt"),
-        F.min(F.when(covers(lo), F.col("fahrenheit"))).alias("_lo"),
-        F.min(F.when(covers(hi), F.col("fahrenheit"))).alias("_hi"),
+        F.min(F.when(covers(lo), value)).alias("_lo"),
+        F.min(F.when(covers(hi), value)).alias("_hi"),
     )
-    # The median in Celsius is 5 ((lo + hi) / 2 - 32) / 9; in hundredths, 500 (lo + hi - 64) / 18.
-    med = round_ratio((F.col("_lo") + F.col("_hi") - F.lit(64)) * F.lit(500), F.lit(18)) / F.lit(100.0)
+    both = lambda name: F.col(f"_lo.{name}") + F.col(f"_hi.{name}")
+    med = celsius_rounded(both("fahrenheit"), F.lit(2), both("fahrenheit_double"))
     return g.select("Location", "day", F.col("temp_cnt").cast("long"), med.cast("double").alias("median"))

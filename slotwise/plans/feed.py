@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from slotwise.functions.numbers import capped_sum
 from slotwise.functions.time import HOUR_US, floor_to
 from slotwise.operators.fold import stepwise_mean_by_group
 from slotwise.operators.grid import finish_report
@@ -38,7 +39,7 @@ def hourly_from_feed_rows(rows: DataFrame) -> DataFrame:
         F.min(F.when(has_t, F.col("TempMin"))).alias("TempMin"),
         F.max(F.when(has_t, F.col("TempMax"))).alias("TempMax"),
         F.sum("TempCnt").alias("TempCnt"),
-        F.sum("PresenceCnt").alias("PresenceCnt"),
+        capped_sum(F.col("PresenceCnt")).alias("PresenceCnt"),
     )
     means = stepwise_mean_by_group(rows.where(has_t), ["TimeSlotStart", "file_name", "line_no"])
     joined = sums.join(means, ["_bucket_us", "Location"], "left").withColumn("TimeSlotStart", F.timestamp_micros("_bucket_us"))

@@ -62,4 +62,4 @@ def quarantine_channels(spark: SparkSession, data_dir: str) -> DataFrame:
 def typed_measurements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean readings with their room, in Celsius or as presence counts."""
     rows = measure(ingest.ingest_readings(tables.readings(spark, data_dir)), ingest.ingest_channels(tables.channels(spark, data_dir)))
-    return rows.drop("fahrenheit", "value")
+    return rows.drop("fahrenheit", "fahrenheit_double", "value")

@@ -142,15 +142,16 @@ def occupancy_features(slots: DataFrame) -> DataFrame:
     )
 
 
-OCCUPANCY_INPUTS = ["t", "age", "d_slot", "d_hour", "d_day_mean", "hod_sin", "hod_cos", "weekday"]
+OCCUPANCY_INPUTS = ["known", "t", "age", "d_slot", "d_hour", "d_day_mean", "hod_sin", "hod_cos", "weekday"]
 
 
 def fit_and_score_occupancy(slots: DataFrame, split_us: int) -> DataFrame:
     """Fit the occupancy model on slot report rows before ``split_us`` and
     score the rows from it on: whether the slot was occupied, the model's
-    probability and its prediction."""
-    feats = occupancy_features(slots).where(F.col("t").isNotNull())
-    feats = _training_table(feats.fillna(0.0, subset=["d_slot", "d_hour", "d_day_mean"]))
+    probability and its prediction. Slots without any temperature so far are
+    judged by their time alone."""
+    feats = occupancy_features(slots).withColumn("known", F.col("t").isNotNull().cast("double"))
+    feats = _training_table(feats.fillna(0.0, subset=["t", "age", "d_slot", "d_hour", "d_day_mean"]))
     held = F.unix_micros("TimeSlotStart") >= F.lit(split_us)
     model = Pipeline(
         stages=[
@@ -252,10 +253,11 @@ def nearest_room_votes(readings: DataFrame, room_slots: DataFrame, tolerance: fl
     its band and the two next to it, so the nearest room within tolerance of
     a reading always shares the reading's band. One window sort per slot and
     band then finds the nearest room below and above each reading, so no
-    reading is ever paired with every room."""
+    reading is ever paired with every room. Values too large for a band
+    number share the outermost band."""
 
     def band(v: Column) -> Column:
-        return F.floor(v / F.lit(tolerance)).cast("long")
+        return F.floor(F.greatest(F.lit(-1e18), F.least(v / F.lit(tolerance), F.lit(1e18)))).cast("long")
 
     rooms = room_slots.select(
         "slot",

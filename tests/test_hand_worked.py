@@ -8,7 +8,7 @@ import tempfile
 import pytest
 
 from slotwise.functions.time import parse_instant
-from slotwise.plans import analytics, audits, ingest, maintenance
+from slotwise.plans import analytics, audits, filling, ingest, maintenance, reports
 from slotwise.plans.reports import slot_report
 from slotwise.schemas import CHANNELS, READINGS
 from slotwise.sources.report_json import read_report_json
@@ -101,6 +101,27 @@ def test_a_malformed_report_line_fails_the_job(spark, line):
         read_report_json(spark, path).collect()
 
 
+def test_extreme_readings_do_not_stop_later_steps(spark):
+    rows = [
+        ("S1", "100", "2024-03-04 00:01:00", "1e19"),
+        ("S1", "100", "2024-03-04 00:16:00", "68"),
+        ("S1", "100", "2024-03-04 00:46:00", "68"),
+        ("S1", "300", "2024-03-04 00:47:00", "9e18"),
+        ("S2", "300", "2024-03-04 00:48:00", "9e18"),
+    ]
+    path = folder(spark, rows)
+    first = lambda query, order: query(spark, path).orderBy(order).first()
+    hour = first(reports.hourly_report_query, "TimeSlotStart")
+    assert (hour.TempAvg, hour.TempCnt, hour.PresenceCnt) == (pytest.approx(1e19 / 5.4), 3, 2**63 - 1)
+    assert first(reports.hourly_report_once_rounding, "TimeSlotStart").TempAvg == pytest.approx(1e19 / 5.4)
+    assert first(reports.daily_report_query, "TimeSlotStart").TempAvg == pytest.approx(1e19 / 5.4)
+    assert first(analytics.exact_room_median_daily, "day").median == 20.0
+    assert first(analytics.rolling_hour_temperature, "TimeSlotStart").rolling_avg == pytest.approx(1e19 / 1.8)
+    assert first(analytics.site_daily_report, "day").TempMax == pytest.approx(1e19 / 1.8)
+    filled = filling.interpolated_slot_temperature(spark, path).where("minute(TimeSlotStart) = 30").orderBy("TimeSlotStart").first()
+    assert filled.temp == 20.0
+
+
 def test_unlocated_sensors_are_not_in_one_room(spark):
     rows = [
         ("U1", "100", "2024-03-04 10:00:00", "68"),
@@ -133,13 +154,14 @@ def test_watermark_closes_slots(spark):
     work = tempfile.mkdtemp(prefix="watermark-")
     batches = [
         [("S1", "100", "2024-03-04 10:00:00", "68"), ("S1", "100", "2024-03-04 10:05:00", "86"), ("S1", "300", "2024-03-04 10:06:00", "3")],
-        [("S1", "100", "2024-03-04 14:00:00", "68")],
+        [("S1", "100", "2024-03-04 14:00:00", "68"), ("S1", "100", "2037-01-01 00:00:00", "70", "2024-03-04 14:00:30")],
         [("S1", "100", "2024-03-04 10:07:00", "50", "2024-03-04 14:01:00")],
     ]
     channels = spark.createDataFrame(CATALOGUE, CHANNELS)
     for batch in batches:
         readings(spark, batch).write.mode("append").parquet(work + "/landing")
-        watermark.watermark_slot_stats_stream(spark, work + "/landing", channels, work + "/stats", work + "/checkpoint")
+        watermark.watermark_slot_stats_stream(spark, work + "/landing", channels, work + "/stats", work + "/left-out", work + "/checkpoint")
+    assert [r.value for r in spark.read.parquet(work + "/left-out").collect()] == ["70"]
     rows = spark.read.parquet(work + "/stats").collect()
     assert [(r.TempMin, r.TempMax, r.TempAvg, r.TempCnt, r.PresenceCnt) for r in rows] == [(20.0, 30.0, 25.0, 2, 3)]
 
