@@ -118,8 +118,13 @@ def capped_sum(x: Column) -> Column:
     return F.when(F.count(x) > 0, F.coalesce(F.try_sum(x), limit))
 
 
+def rounded(x: Column, places: int) -> Column:
+    """Round a double half away from zero via its decimal text, so the result
+    does not depend on binary noise seven places further on. A double too
+    large for that has no such places and stays as it is."""
+    return F.coalesce(F.round(x.try_cast(f"decimal(38,{places + 7})"), places).cast("double"), x)
+
+
 def round2(x: Column) -> Column:
-    """Round a double half away from zero to 2 places via its decimal text, so
-    the result does not depend on binary noise below the seventh place. A
-    double too large for that has no such places and stays as it is."""
-    return F.coalesce(F.round(x.try_cast("decimal(38,9)"), 2).cast("double"), x)
+    """A double rounded half away from zero to 2 places."""
+    return rounded(x, 2)

@@ -52,17 +52,21 @@ def ingest_readings(raw: DataFrame) -> DataFrame:
     return typed.select(*READING_KEY, "value", *(["received_at"] if "received_at" in typed.columns else []))
 
 
-def quarantine_readings(raw: DataFrame) -> DataFrame:
-    """Raw rows that ingest cannot use, unchanged, with a reason:
-    ``no_sensor``, ``no_channel`` or ``bad_time``."""
-    parsed = with_instant(raw)
-    reason = (
+def unusable_reason() -> Column:
+    """Why ingest cannot use a row with its instant: ``no_sensor``,
+    ``no_channel`` or ``bad_time``; null if it can."""
+    return (
         F.when(F.col("sensor_id").isNull(), F.lit("no_sensor"))
         .when(F.col("channel_id").isNull(), F.lit("no_channel"))
         .when(F.col("ts").isNull(), F.lit("bad_time"))
     )
+
+
+def quarantine_readings(raw: DataFrame) -> DataFrame:
+    """Raw rows that ingest cannot use, unchanged, with the reason."""
     return (
-        parsed.withColumn("reason", reason)
+        with_instant(raw)
+        .withColumn("reason", unusable_reason())
         .where(F.col("reason").isNotNull())
         .select("sensor_id", "channel_id", "time_stamp", "value", "source_file", "received_at", "reason")
     )

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from slotwise.config import PRESENCE, REPORT_FROM, REPORT_TO, SLOT_SECONDS, TEMPERATURE
-from slotwise.functions.numbers import WHOLE_LIMIT, capped_sum, celsius_of, celsius_rounded, hundredths, round_ratio
+from slotwise.functions.numbers import WHOLE_LIMIT, capped_sum, celsius_of, celsius_rounded, hundredths, round_ratio, rounded
 from slotwise.functions.time import (
     HOUR_US,
     MICROS,
@@ -25,7 +25,8 @@ from slotwise.functions.time import (
 )
 from slotwise.operators import ingest
 from slotwise.operators.ingest import CHANNEL_KEY
-from slotwise.operators.measures import typed_measurements
+from slotwise.operators.measures import enrich, typed_measurements
+from slotwise.operators.slots import channel_slot_partials
 from slotwise.plans.reports import daily_report_query, slot_report_all_rooms
 from slotwise.sources import tables
 
@@ -485,3 +486,32 @@ def exact_room_median_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     both = lambda name: F.col(f"_lo.{name}") + F.col(f"_hi.{name}")
     med = celsius_rounded(both("fahrenheit"), F.lit(2), both("fahrenheit_double"))
     return g.select("Location", "day", F.col("temp_cnt").cast("long"), med.cast("double").alias("median"))
+
+
+def sensor_calibration_offsets(spark: SparkSession, data_dir: str, date_from: str = REPORT_FROM, date_to: str = REPORT_TO) -> DataFrame:
+    """How far each temperature sensor reads above or below the others in its
+    room: the median over all slots of its mean less the mean of the others'.
+
+    Readings shrink to one row for each channel and slot first. Differences are
+    taken in Fahrenheit, where the readings are exact, and then scaled."""
+    start_us, end_us = report_range(date_from, date_to)
+    located = (F.col("channel_type") == TEMPERATURE) & F.col("location_id").isNotNull()
+    thermometers = ingest.ingest_channels(tables.channels(spark, data_dir)).where(located)
+    partials = channel_slot_partials(tables.readings(spark, data_dir), start_us, end_us, channels=thermometers).where("t_n > 0")
+    exact = F.when(F.sum("t_exact") == F.sum("t_n"), F.sum("t_sum").cast("double"))
+    means = (
+        enrich(partials, thermometers)
+        .groupBy("slot", F.col("location_id").alias("Location"), "sensor_id")
+        .agg((F.coalesce(exact, F.sum("t_double")) / F.sum("t_n")).alias("mean"))
+    )
+    room = Window.partitionBy("slot", "Location")
+    others = F.col("sensors") - 1
+    deviations = (
+        means.withColumn("sensors", F.count("mean").over(room))
+        .withColumn("total", F.sum("mean").over(room))
+        .where("sensors > 1")
+        .withColumn("deviation", (F.col("mean") - (F.col("total") - F.col("mean")) / others) / F.lit(1.8))
+    )
+    return deviations.groupBy("sensor_id", "Location").agg(
+        F.count("deviation").alias("slots"), rounded(F.median("deviation"), 6).alias("offset")
+    )

@@ -197,3 +197,20 @@ SELECT Location, day, temp_cnt,
   CAST(sign(lo + hi - 64000000) * ((2 * abs(500 * (lo + hi - 64000000)) + 18000000) // (2 * 18000000)) AS DOUBLE) / 100.0 AS median
 FROM m
 """
+
+SENSOR_CALIBRATION_OFFSETS_SQL = f"""
+{_RANGE_MEASURES},
+means AS (
+  SELECT ts_us // 900000000 AS slot, location_id AS Location, sensor_id,
+    (CAST(sum(f6) AS DOUBLE) / 1000000 / count(f6) - 32) / 1.8 AS t
+  FROM measures WHERE f6 IS NOT NULL AND location_id IS NOT NULL GROUP BY ALL
+),
+deviations AS (
+  SELECT a.sensor_id, a.Location, any_value(a.t) - avg(b.t) AS d
+  FROM means a JOIN means b ON a.slot = b.slot AND a.Location = b.Location AND a.sensor_id <> b.sensor_id
+  GROUP BY a.slot, a.Location, a.sensor_id
+)
+SELECT sensor_id, Location, count(*) AS slots,
+  CAST(round(CAST(median(d) AS DECIMAL(38,12)), 6) AS DOUBLE) AS "offset"
+FROM deviations GROUP BY sensor_id, Location
+"""

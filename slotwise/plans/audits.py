@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from slotwise.config import ACCEPTED_TYPES, BATTERY, LATE_SECONDS, REPORT_FROM, REPORT_TO, SPAN_FROM, SPAN_TO, TEMPERATURE
-from slotwise.functions.numbers import finite_number
-from slotwise.functions.time import MICROS, in_range, midnight_micros, report_range, seconds_between, utc_date
+from slotwise.config import ACCEPTED_TYPES, BATTERY, DEFAULT_LOCATIONS, LATE_SECONDS, REPORT_FROM, REPORT_TO, SPAN_FROM, SPAN_TO, TEMPERATURE
+from slotwise.functions.numbers import finite_number, presence_count
+from slotwise.functions.time import DAY_US, MICROS, in_range, midnight_micros, report_range, seconds_between, utc_date
 from slotwise.operators import ingest
 from slotwise.operators.ingest import CHANNEL_KEY, READING_KEY
 from slotwise.operators.measures import typed_measurements
@@ -19,6 +19,9 @@ FAULT_ABOVE = 60.0
 
 BATTERY_LOW = 20.0
 
+# A battery that loses less than this many percent a day counts as not discharging.
+LEAST_DISCHARGE = 0.01
+
 
 def _typed(spark: SparkSession, data_dir: str, channels: DataFrame | None = None) -> DataFrame:
     """Deduplicated readings, of the given channels only if there are any given."""
@@ -174,6 +177,39 @@ def battery_low(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def battery_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each battery will be low, by the straight line through its readings.
+
+    ``days_left`` counts from the end of the data span and is null for a
+    battery that does not discharge. Time is measured from there too, so the
+    line's intercept is the charge at that moment."""
+    batteries = _catalogue(spark, data_dir).where(F.col("channel_type") == BATTERY)
+    _, end_us = report_range(SPAN_FROM, SPAN_TO)
+    charge = _typed(spark, data_dir, batteries).where(_in_span(F.col("ts"))).select(
+        *CHANNEL_KEY,
+        ((F.unix_micros("ts") - F.lit(end_us)) / F.lit(DAY_US)).alias("day"),
+        finite_number(F.col("value")).alias("battery"),
+    )
+    lines = (
+        charge.where(F.col("battery").between(0, 100))
+        .groupBy(*CHANNEL_KEY)
+        .agg(
+            F.count("battery").alias("readings"),
+            F.regr_slope("battery", "day").alias("change_per_day"),
+            F.regr_intercept("battery", "day").alias("_at_end"),
+        )
+        .where(F.col("readings") >= 2)
+    )
+    days_left = (F.lit(BATTERY_LOW) - F.col("_at_end")) / F.col("change_per_day")
+    return batteries.join(lines, CHANNEL_KEY).select(
+        *CHANNEL_KEY,
+        "location_id",
+        "readings",
+        "change_per_day",
+        F.when(F.col("change_per_day") <= -LEAST_DISCHARGE, days_left).alias("days_left"),
+    )
+
+
 def ingest_audit_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per landing file: rows, quarantined rows, distinct usable reading keys
     and the arrival window."""
@@ -212,3 +248,34 @@ def sensor_channel_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sort_array(F.collect_set("channel_type")).alias("channel_types"),
         F.sort_array(F.collect_set("location_id")).alias("locations"),
     )
+
+
+def reading_fates(spark: SparkSession, data_dir: str, date_from: str = REPORT_FROM, date_to: str = REPORT_TO) -> DataFrame:
+    """What became of every reading row on its way into the slot report, counted
+    by sensor, channel and fate.
+
+    Rows fold into one for each reading key, and quarantined ones into one for
+    each channel and reason, before anything is shuffled. A key's value decides
+    its fate; its other rows are repeats."""
+    start_us, end_us = report_range(date_from, date_to)
+    parsed = ingest.with_instant(tables.readings(spark, data_dir)).withColumn("unusable", ingest.unusable_reason())
+    keys = parsed.groupBy(*CHANNEL_KEY, "unusable", F.when(F.col("unusable").isNull(), F.col("ts")).alias("ts")).agg(
+        F.count(F.lit(1)).alias("n"), F.min("value").alias("value")
+    )
+    kind = F.col("channel_type")
+    counts = F.when(kind == TEMPERATURE, finite_number(F.col("value")).isNotNull()).otherwise(presence_count(F.col("value")).isNotNull())
+    fate = (
+        F.when(~in_range(F.col("ts"), start_us, end_us), F.lit("out_of_range"))
+        .when(kind.isNull(), F.lit("not_catalogued"))
+        .when(kind == BATTERY, F.lit("battery"))
+        .when(~F.coalesce(F.col("location_id").isin(*DEFAULT_LOCATIONS), F.lit(False)), F.lit("other_location"))
+        .when(~counts, F.lit("bad_value"))
+        .otherwise(F.lit("counted"))
+    )
+    usable = F.col("unusable").isNull()
+    fates = F.array(
+        F.struct(F.coalesce("unusable", fate).alias("fate"), F.when(usable, F.lit(1)).otherwise(F.col("n")).alias("rows")),
+        F.struct(F.lit("repeat").alias("fate"), F.when(usable, F.col("n") - 1).otherwise(F.lit(0)).alias("rows")),
+    )
+    each = keys.join(_catalogue(spark, data_dir), CHANNEL_KEY, "left").select(*CHANNEL_KEY, F.inline(fates))
+    return each.where(F.col("rows") > 0).groupBy(*CHANNEL_KEY, "fate").agg(F.sum("rows").alias("rows"))

@@ -136,3 +136,43 @@ SELECT sensor_id, count(*) AS channels, list_sort(list(DISTINCT channel_type)) A
   list_sort(list(DISTINCT location_id) FILTER (WHERE location_id IS NOT NULL)) AS locations
 FROM clean_channels GROUP BY sensor_id
 """
+
+BATTERY_FORECAST_SQL = f"""
+{_BASE},
+charge AS (
+  SELECT t.sensor_id, t.channel_id, c.location_id, (t.ts_us - {_S1}) / 86400000000 AS day,
+    CAST({NUMBER_TEXT} AS DOUBLE) AS battery
+  FROM typed t JOIN clean_channels c USING (sensor_id, channel_id)
+  WHERE c.channel_type = 'battery' AND t.ts_us >= {_S0} AND t.ts_us < {_S1}
+),
+sums AS (
+  SELECT sensor_id, channel_id, location_id, count(*) AS readings, avg(day) AS x, avg(battery) AS y,
+    covar_pop(battery, day) / var_pop(day) AS slope
+  FROM charge WHERE battery BETWEEN 0 AND 100 GROUP BY ALL HAVING count(*) > 1
+)
+SELECT sensor_id, channel_id, location_id, readings, slope AS change_per_day,
+  CASE WHEN slope <= -0.01 THEN x + (20 - y) / slope END AS days_left
+FROM sums
+"""
+
+READING_FATES_SQL = f"""
+{_BASE},
+fates AS (
+  SELECT sensor_id, channel_id, CASE WHEN sensor_id IS NULL THEN 'no_sensor' WHEN channel_id IS NULL THEN 'no_channel'
+    ELSE 'bad_time' END AS fate
+  FROM parsed WHERE sensor_id IS NULL OR channel_id IS NULL OR ts_us IS NULL
+  UNION ALL
+  SELECT sensor_id, channel_id, 'repeat' FROM (
+    SELECT *, row_number() OVER (PARTITION BY sensor_id, channel_id, ts_us) AS copy
+    FROM parsed WHERE sensor_id IS NOT NULL AND channel_id IS NOT NULL AND ts_us IS NOT NULL) WHERE copy > 1
+  UNION ALL
+  SELECT t.sensor_id, t.channel_id, CASE
+    WHEN ts_us < {_R0} OR ts_us >= {_R1} THEN 'out_of_range'
+    WHEN c.channel_type IS NULL THEN 'not_catalogued'
+    WHEN c.channel_type = 'battery' THEN 'battery'
+    WHEN c.location_id IS NULL OR c.location_id NOT IN ('Room 0', 'Room 1', 'Room 2') THEN 'other_location'
+    WHEN {NUMBER_TEXT} IS NULL THEN 'bad_value' ELSE 'counted' END
+  FROM typed t LEFT JOIN clean_channels c ON t.sensor_id = c.sensor_id AND t.channel_id = c.channel_id
+)
+SELECT sensor_id, channel_id, fate, count(*) AS rows FROM fates GROUP BY ALL
+"""

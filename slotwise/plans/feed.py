@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from slotwise.config import SLOT_SECONDS
 from slotwise.functions.numbers import capped_sum
-from slotwise.functions.time import HOUR_US, floor_to
+from slotwise.functions.time import DAY_US, HOUR_US, MICROS, floor_to, utc_date
 from slotwise.operators.fold import stepwise_mean_by_group
 from slotwise.operators.grid import finish_report
+from slotwise.plans.reports import slot_report
 from slotwise.sources import slot_feed, tables
 
 VALUE_COLUMNS = ["TempMin", "TempMax", "TempAvg", "TempCnt", "Presence", "PresenceCnt"]
@@ -65,3 +67,33 @@ def feed_duplicate_slots(spark: SparkSession, data_dir: str) -> DataFrame:
     return per_slot.where(F.size("files") > 1).select(
         "TimeSlotStart", "Location", "files", "copies", (F.col("_variants") == 1).alias("identical")
     )
+
+
+def reconcile_feed(rows: DataFrame, report: DataFrame) -> DataFrame:
+    """Typed feed rows against a dense slot report, one row per file and room.
+
+    The report has every slot of each of its days, so the slots that a file
+    leaves out are those of its matched days less those it has."""
+    temperatures = ["TempMin", "TempMax", "TempAvg"]
+    finite = {c: F.when(F.abs(c) < float("inf"), F.col(c)) for c in temperatures}
+    central = report.select("TimeSlotStart", "Location", F.struct(*VALUE_COLUMNS).alias("central"))
+    joined = rows.withColumns(finite).join(central, ["TimeSlotStart", "Location"], "left")
+    matched = F.col("central").isNotNull()
+    same = F.struct(*VALUE_COLUMNS).eqNullSafe(F.col("central"))
+    slots = F.count_distinct(F.when(matched, F.col("TimeSlotStart")))
+    days = F.count_distinct(F.when(matched, utc_date(F.col("TimeSlotStart"))))
+    return joined.groupBy("file_name", "Location").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count(F.when(~matched, 1)).alias("unmatched"),
+        F.count(F.when(matched & ~same, 1)).alias("differing"),
+        (days * F.lit(DAY_US // (SLOT_SECONDS * MICROS)) - slots).alias("missing"),
+        F.max(F.abs(F.col("TempAvg") - F.col("central.TempAvg"))).alias("max_avg_diff"),
+    )
+
+
+def feed_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exported slot reports checked against the central one, per file and room.
+    The central report is worked out only for rooms that the feed has."""
+    rows = scan_slot_feed(spark, data_dir)
+    rooms = tables.rooms(spark, data_dir).join(rows.select(F.col("Location").alias("location_id")), "location_id", "left_semi")
+    return reconcile_feed(rows, slot_report(tables.readings(spark, data_dir), tables.channels(spark, data_dir), locations=rooms))

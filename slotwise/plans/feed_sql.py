@@ -1,5 +1,7 @@
 """DuckDB statements of the feed jobs."""
 
+from slotwise.plans.reports_sql import SLOT_REPORT_ALL_ROOMS_SQL
+
 _FIELDS = """
 lines AS (SELECT DISTINCT file_name, line_no, line FROM slot_feed),
 parsed AS (
@@ -70,3 +72,29 @@ SELECT TimeSlotStart, Location, list_sort(list(DISTINCT file_name)) AS files, co
 FROM scan GROUP BY 1, 2 HAVING count(DISTINCT file_name) > 1
 """
 )
+
+_VALUES = ("TempMin", "TempMax", "TempAvg", "TempCnt", "Presence", "PresenceCnt")
+
+FEED_RECONCILIATION_SQL = f"""
+{SCAN_ROWS_CTE},
+feed AS (
+  SELECT * REPLACE ({", ".join(f"CASE WHEN isfinite({c}) THEN {c} END AS {c}" for c in _VALUES[:3])}) FROM scan
+),
+report AS ({SLOT_REPORT_ALL_ROOMS_SQL}),
+compared AS (
+  SELECT f.file_name, f.Location, f.TimeSlotStart, r.Location IS NOT NULL AS matched,
+    {" OR ".join(f"f.{c} IS DISTINCT FROM r.{c}" for c in _VALUES)} AS differs, abs(f.TempAvg - r.TempAvg) AS diff
+  FROM feed f LEFT JOIN report r ON f.TimeSlotStart = r.TimeSlotStart AND f.Location = r.Location
+),
+days AS (SELECT DISTINCT file_name, Location, CAST(TimeSlotStart AS DATE) AS day FROM compared WHERE matched),
+missing AS (
+  SELECT d.file_name, d.Location, count(*) AS missing
+  FROM days d JOIN report r ON d.Location = r.Location AND d.day = CAST(r.TimeSlotStart AS DATE)
+  WHERE NOT EXISTS (FROM feed f WHERE f.file_name = d.file_name AND f.Location = d.Location AND f.TimeSlotStart = r.TimeSlotStart)
+  GROUP BY ALL
+)
+SELECT c.file_name, c.Location, count(*) AS rows, count(*) FILTER (WHERE NOT matched) AS unmatched,
+  count(*) FILTER (WHERE matched AND differs) AS differing, coalesce(any_value(m.missing), 0) AS missing,
+  max(diff) AS max_avg_diff
+FROM compared c LEFT JOIN missing m ON c.file_name = m.file_name AND c.Location = m.Location GROUP BY c.file_name, c.Location
+"""

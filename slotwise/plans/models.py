@@ -22,10 +22,13 @@ from pyspark.sql import functions as F
 
 from slotwise.config import PRESENCE, REPORT_FROM, REPORT_TO, SLOT_SECONDS, TEMPERATURE, ensure_checkpoint_dir
 from slotwise.functions.numbers import celsius, finite_number, round2
-from slotwise.functions.time import DAY_US, MICROS, check_date, report_range, utc_hour_of_day, utc_iso_weekday
+from slotwise.functions.time import DAY_US, MICROS, check_date, floor_to, report_range, utc_hour_of_day, utc_iso_weekday
 from slotwise.operators import ingest
 from slotwise.operators.fill import carry_forward
+from slotwise.operators.grid import location_domain
+from slotwise.operators.ingest import CHANNEL_KEY
 from slotwise.operators.measures import typed_measurements
+from slotwise.operators.slots import channel_slot_partials, measured_channels, slot_stats
 from slotwise.plans.reports import hourly_report, slot_report
 from slotwise.sources import tables
 
@@ -37,6 +40,8 @@ HOLDOUT_DAYS = 7
 PROFILE_CLUSTERS = 4
 # A reading votes for a room only when the room's slot mean is this close, °C.
 MATCH_TOLERANCE_C = 1.0
+# To score room inference, sensors are held out in this many groups in turn.
+ROOM_FOLDS = 10
 SEED = 7
 
 
@@ -235,19 +240,21 @@ def sensor_profile_clusters(spark: SparkSession, data_dir: str, k: int = PROFILE
 # Rooms of uncatalogued sensors.
 
 
-def channel_types_by_id(catalogue: DataFrame) -> DataFrame:
+def channel_types_by_id(catalogue: DataFrame, *within: str) -> DataFrame:
     """The usual type of each channel number in the cleaned catalogue (most
     lines; ties to the first type name), to read channels of sensors that the
-    catalogue does not list."""
-    counts = catalogue.groupBy("channel_id", "channel_type").count()
-    w = Window.partitionBy("channel_id").orderBy(F.desc("count"), "channel_type")
-    return counts.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).select("channel_id", "channel_type")
+    catalogue does not list. ``within`` names columns of catalogues to keep apart."""
+    counts = catalogue.groupBy(*within, "channel_id", "channel_type").count()
+    w = Window.partitionBy(*within, "channel_id").orderBy(F.desc("count"), "channel_type")
+    usual = counts.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1)
+    return usual.select(*within, "channel_id", "channel_type")
 
 
 def nearest_room_votes(readings: DataFrame, room_slots: DataFrame, tolerance: float = MATCH_TOLERANCE_C) -> DataFrame:
     """For each reading (``sensor_id``, ``slot``, ``c``), the room whose slot
     mean (``Location``, ``slot``, ``t``) is nearest at the same slot, if one
     is within ``tolerance`` (ties to the first room name), with the distance.
+    A slot is any value that both have; only rows with the same one are compared.
 
     Values are cut into bands ``tolerance`` wide; each room row is copied to
     its band and the two next to it, so the nearest room within tolerance of
@@ -303,16 +310,24 @@ def infer_sensor_rooms(
     listed = catalogue.select("sensor_id").distinct()
     temp_ids = channel_types_by_id(catalogue).where(F.col("channel_type") == TEMPERATURE).select("channel_id")
     rows = ingest.dedup_readings(ingest.usable_readings(readings, start_us, end_us))
-    step = SLOT_SECONDS * MICROS
     unlisted = (
         rows.join(listed, "sensor_id", "left_anti")
         .join(temp_ids, "channel_id")
-        .select("sensor_id", (F.floor(F.unix_micros("ts") / F.lit(step)) * F.lit(step)).alias("slot"), celsius(finite_number(F.col("value"))).alias("c"))
+        .select("sensor_id", _slot_us(F.col("ts")).alias("slot"), celsius(finite_number(F.col("value"))).alias("c"))
         .where(F.col("c").isNotNull())
     )
     report = slot_report(readings, channels, date_from, date_to, rooms).where(F.col("TempCnt") > 0)
     room_slots = report.select("Location", F.unix_micros("TimeSlotStart").alias("slot"), F.col("TempAvg").alias("t"))
-    votes = nearest_room_votes(unlisted, room_slots, tolerance)
+    return most_voted_rooms(nearest_room_votes(unlisted, room_slots, tolerance))
+
+
+def _slot_us(ts: Column) -> Column:
+    return F.unix_micros(floor_to(ts, SLOT_SECONDS * MICROS))
+
+
+def most_voted_rooms(votes: DataFrame) -> DataFrame:
+    """One row for each sensor with votes: the room with most of them, ties to
+    the first name, and the runner-up."""
     # One row per sensor and voted room, plus one (null room) for readings no
     # room was near enough to; ranked so the null row comes last.
     per_room = votes.groupBy("sensor_id", "Location").agg(F.count(F.lit(1)).alias("votes"), F.avg("distance").alias("mean_distance"))
@@ -347,3 +362,66 @@ def infer_sensor_rooms(
 def sensor_room_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Likely rooms of the uncatalogued sensors over the reporting range."""
     return infer_sensor_rooms(tables.readings(spark, data_dir), tables.channels(spark, data_dir), tables.rooms(spark, data_dir))
+
+
+def infer_held_out_rooms(
+    readings: DataFrame, channels: DataFrame, rooms: DataFrame, date_from: str = REPORT_FROM, date_to: str = REPORT_TO,
+    tolerance: float = MATCH_TOLERANCE_C, folds: int = ROOM_FOLDS,
+) -> DataFrame:
+    """What ``infer_sensor_rooms`` would find for every sensor if the catalogue
+    did not list it.
+
+    Sensors fall into folds by their name. A fold's sensors are judged by slot
+    means, and read by channel types, that come from the other folds alone.
+    All folds go through one plan: a catalogue line is copied to each fold that
+    it may inform, after readings have shrunk to one row for each slot."""
+    start_us, end_us = report_range(date_from, date_to)
+    own = F.pmod(F.xxhash64("sensor_id"), F.lit(folds)).cast("int")
+    every = F.sequence(F.lit(0), F.lit(folds - 1))
+    catalogue = ingest.ingest_channels(channels)
+    informing = catalogue.withColumn("fold", F.explode(F.filter(every, lambda fold: fold != own)))
+    measured = measured_channels(catalogue, location_domain(readings.sparkSession, rooms)).where(F.col("channel_type") == TEMPERATURE)
+    per_fold = informing.join(measured.select(*CHANNEL_KEY), CHANNEL_KEY, "left_semi").withColumn("location_id", F.struct("fold", "location_id"))
+    stats = slot_stats(channel_slot_partials(readings, start_us, end_us, channels=measured), per_fold).where(F.col("TempCnt") > 0)
+    room_slots = stats.select(
+        F.struct("Location.fold", F.unix_micros("TimeSlotStart").alias("us")).alias("slot"),
+        F.col("Location.location_id").alias("Location"),
+        F.col("TempAvg").alias("t"),
+    )
+    thermometers = channel_types_by_id(informing, "fold").where(F.col("channel_type") == TEMPERATURE)
+    held_out = (
+        ingest.dedup_readings(ingest.usable_readings(readings, start_us, end_us))
+        .withColumn("fold", own)
+        .join(thermometers, ["fold", "channel_id"])
+        .select(
+            "sensor_id",
+            F.struct("fold", _slot_us(F.col("ts")).alias("us")).alias("slot"),
+            celsius(finite_number(F.col("value"))).alias("c"),
+        )
+        .where(F.col("c").isNotNull())
+    )
+    return most_voted_rooms(nearest_room_votes(held_out, room_slots, tolerance))
+
+
+def sensor_room_inference_scored(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The inferred room of each sensor whose room is known, next to that room,
+    and the share of sensors that the inference gets right.
+
+    A sensor's room is known if the catalogue gives it a single one, which is
+    in the room list, and the sensor has readings."""
+    readings, channels, rooms = tables.readings(spark, data_dir), tables.channels(spark, data_dir), tables.rooms(spark, data_dir)
+    located = ingest.ingest_channels(channels).groupBy("sensor_id").agg(
+        F.min("location_id").alias("location_id"), F.max("location_id").alias("_last")
+    )
+    known = (
+        located.where(F.col("location_id") == F.col("_last"))
+        .join(rooms, "location_id", "left_semi")
+        .join(ingest.usable_readings(readings).select("sensor_id"), "sensor_id", "left_semi")
+    )
+    inferred = infer_held_out_rooms(readings, channels, rooms).select("sensor_id", F.col("Location").alias("inferred_location"))
+    right = F.coalesce(F.col("location_id") == F.col("inferred_location"), F.lit(False))
+    scored = _training_table(
+        known.join(inferred, "sensor_id", "left").select("sensor_id", "location_id", "inferred_location", right.alias("correct"))
+    )
+    (accuracy,) = scored.agg(F.avg(F.col("correct").cast("int"))).first()
+    return scored.withColumn("accuracy", F.lit(accuracy).cast("double"))

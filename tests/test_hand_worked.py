@@ -8,7 +8,8 @@ import tempfile
 import pytest
 
 from slotwise.functions.time import parse_instant
-from slotwise.plans import analytics, audits, filling, ingest, maintenance, reports
+from slotwise.plans import analytics, audits, filling, ingest, maintenance, models, reports
+from slotwise.plans.feed import reconcile_feed
 from slotwise.plans.reports import slot_report
 from slotwise.schemas import CHANNELS, READINGS
 from slotwise.sources.report_json import read_report_json
@@ -35,11 +36,11 @@ def readings(spark, rows):
     return df.withColumn("received_at", F.expr("cast(received_at || 'Z' as timestamp)")).select(*READINGS.fieldNames())
 
 
-def folder(spark, rows):
+def folder(spark, rows, catalogue=CATALOGUE, rooms=("Room 0",)):
     path = tempfile.mkdtemp(prefix="tables-")
     readings(spark, rows).write.parquet(path + "/readings.parquet")
-    spark.createDataFrame(CATALOGUE, CHANNELS).write.parquet(path + "/channels.parquet")
-    rooms = spark.createDataFrame([("Room 0", "B", 1)], "location_id string, site string, floor int")
+    spark.createDataFrame(catalogue, CHANNELS).write.parquet(path + "/channels.parquet")
+    rooms = spark.createDataFrame([(r, "B", 1) for r in rooms], "location_id string, site string, floor int")
     rooms.write.parquet(path + "/rooms.parquet")
     return path
 
@@ -185,3 +186,92 @@ def test_no_readings_at_all(spark):
     path = folder(spark, [])
     assert ingest.ingest_readings(spark, path).count() == 0
     assert maintenance.slot_report_daily_backfill(spark, path).where("TempCnt > 0").count() == 0
+
+
+def test_battery_line_reaches_twenty_percent(spark):
+    catalogue = [(s, "200", "battery", None) for s in ("falling", "low", "steady", "single")]
+    rows = [
+        ("falling", "200", "2024-03-11 00:00:00", "82"),
+        ("falling", "200", "2024-03-21 00:00:00", " 62 "),
+        ("falling", "200", "2024-03-22 00:00:00", "101"),  # no charge
+        ("low", "200", "2024-03-02 00:00:00", "30"),
+        ("low", "200", "2024-03-12 00:00:00", "10"),
+        ("steady", "200", "2024-03-02 00:00:00", "50"),
+        ("steady", "200", "2024-03-12 00:00:00", "50"),
+        ("single", "200", "2024-03-02 00:00:00", "50"),
+    ]
+    found = {r.sensor_id: tuple(r[3:]) for r in audits.battery_forecast(spark, folder(spark, rows, catalogue)).collect()}
+    # 62 % on 21 March less 2 % a day is 40 % on 1 April, ten days before 20 %
+    assert found["falling"] == (2, pytest.approx(-2), pytest.approx(10))
+    assert found["low"] == (2, pytest.approx(-2), pytest.approx(-25))
+    assert found["steady"] == (2, 0, None)
+    assert set(found) == {"falling", "low", "steady"}
+
+
+def test_every_reading_has_one_fate(spark):
+    rows = [
+        ("S1", "100", "2024-03-04 00:01:00", "68"),
+        ("S1", "100", "2024-03-04T00:01:00", "69"),
+        ("S1", "100", "2024-03-04 00:02:00", "n/a"),
+        ("S1", "100", "2024-03-01 00:02:00", "n/a"),
+        ("S1", "100", None, "68"),
+        ("S1", "100", "", "68"),
+        ("S9", "100", "2024-03-04 00:01:00", "68"),
+        ("U1", "100", "2024-03-04 00:01:00", "68"),
+        ("X", "100", "2024-03-04 00:01:00", "68"),
+        (None, "100", "2024-03-04 00:01:00", "68"),
+        (None, None, "2024-03-04 00:01:00", "68"),
+    ]
+    landed = [(*row, "2024-03-04 01:00:00") for row in rows]
+    found = {tuple(r) for r in audits.reading_fates(spark, folder(spark, landed)).collect()}
+    assert found == {
+        ("S1", "100", "counted", 1),
+        ("S1", "100", "repeat", 1),
+        ("S1", "100", "bad_value", 1),
+        ("S1", "100", "out_of_range", 1),
+        ("S1", "100", "bad_time", 2),
+        ("S9", "100", "other_location", 1),
+        ("U1", "100", "other_location", 1),
+        ("X", "100", "not_catalogued", 1),
+        (None, "100", "no_sensor", 1),
+        (None, None, "no_sensor", 1),
+    }
+
+
+def test_feed_against_report(spark):
+    values = "TempMin double, TempMax double, TempAvg double, TempCnt long, Presence boolean, PresenceCnt long"
+    report = slot_report(readings(spark, [("S1", "100", "2024-03-04 00:01:00", "68")]), spark.createDataFrame(CATALOGUE, CHANNELS))
+    nothing = (None, None, None, 0, False, 0)
+    feed = [
+        ("a", 1, "2024-03-04 00:00:00", "Room 0", 20.0, 20.0, 20.5, 1, False, 0),
+        ("a", 2, "2024-03-04 00:15:00", "Room 0", float("nan"), *nothing[1:]),
+        ("a", 3, "2024-03-04 00:15:00", "Room 0", *nothing),
+        ("a", 4, "2024-02-04 00:15:00", "Room 0", *nothing),
+        ("a", 5, "2024-03-04 00:15:00", "Room 8", *nothing),
+    ]
+    rows = spark.createDataFrame(feed, f"file_name string, line_no long, time string, Location string, {values}")
+    rows = rows.withColumn("TimeSlotStart", F.expr("cast(time || 'Z' as timestamp)"))
+    found = {tuple(r) for r in reconcile_feed(rows, report).collect()}
+    assert found == {("a", "Room 0", 4, 1, 1, 94, 0.5), ("a", "Room 8", 1, 1, 0, 0, None)}
+
+
+def test_calibration_offsets_compare_with_the_others(spark):
+    catalogue = [(s, "100", "temperature", "Room 5") for s in "ABC"] + [("D", "100", "temperature", None), ("E", "100", "temperature", None)]
+    rows = [(s, "100", f"2024-03-04 0{hour}:01:00", str(50 + 10 * hour + warm)) for hour in range(3) for s, warm in zip("ABCDE", (1.8, 0, 0, 9, 0))]
+    rows.append(("A", "100", "2024-03-05 00:01:00", "90"))  # alone in its slot
+    found = {tuple(r) for r in analytics.sensor_calibration_offsets(spark, folder(spark, rows, catalogue)).collect()}
+    assert found == {("A", "Room 5", 3, 1.0), ("B", "Room 5", 3, -0.5), ("C", "Room 5", 3, -0.5)}
+
+
+def test_own_catalogue_lines_do_not_inform_a_sensors_room(spark):
+    """Two rooms at 10 and 30 degrees; moving a sensor in the catalogue leaves
+    the room that its readings point to."""
+    places = {f"T{i}": i % 2 for i in range(12)}
+    rows = [(s, "100", f"2024-03-04 0{hour}:01:00", str(50 + 36 * warm)) for hour in range(4) for s, warm in places.items()]
+    catalogue = [(s, "100", "temperature", f"Room {warm}") for s, warm in places.items()]
+    rooms = ("Room 0", "Room 1")
+    before = {r.sensor_id: r for r in models.sensor_room_inference_scored(spark, folder(spark, rows, catalogue, rooms)).collect()}
+    assert len(before) == 12 and all(r.correct and r.accuracy == 1 for r in before.values())
+    catalogue[0] = ("T0", "100", "temperature", "Room 1")
+    after = {r.sensor_id: r for r in models.sensor_room_inference_scored(spark, folder(spark, rows, catalogue, rooms)).collect()}
+    assert after["T0"].inferred_location == "Room 0" and not after["T0"].correct

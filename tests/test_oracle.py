@@ -24,7 +24,7 @@ from slotwise.plans import (
     reports_sql,
 )
 from tests.conftest import data_root
-from tests.oracle import assert_same, duck
+from tests.oracle import assert_same, duck, duck_rows, spark_rows
 
 CASES = {
     "slot_report": (reports.slot_report_query, reports_sql.SLOT_REPORT_SQL),
@@ -47,12 +47,14 @@ CASES = {
     "feed_quarantine": (feed.feed_quarantine, feed_sql.FEED_QUARANTINE_SQL),
     "hourly_report_from_feed": (feed.hourly_report_from_feed, feed_sql.HOURLY_REPORT_FROM_FEED_SQL),
     "feed_duplicate_slots": (feed.feed_duplicate_slots, feed_sql.FEED_DUPLICATE_SLOTS_SQL),
+    "feed_reconciliation": (feed.feed_reconciliation, feed_sql.FEED_RECONCILIATION_SQL),
     "slot_report_daily_backfill": (maintenance.slot_report_daily_backfill, maintenance_sql.SLOT_REPORT_DAILY_BACKFILL_SQL),
     "late_slot_corrections": (maintenance.late_slot_corrections, maintenance_sql.LATE_SLOT_CORRECTIONS_SQL),
 }
 for _name in [
     "duplicate_reading_conflicts",
     "orphan_readings",
+    "reading_fates",
     "silent_channels",
     "rooms_without_sensors",
     "catalogue_conflicts",
@@ -85,6 +87,7 @@ for _name in [
     "site_daily_report",
     "comfort_violations",
     "sensor_spread_per_slot",
+    "sensor_calibration_offsets",
     "temp_presence_correlation",
     "exact_room_median_daily",
 ]:
@@ -107,3 +110,14 @@ def test_matches_duckdb(spark, name, tables):
     folder = os.path.join(data_root(), tables)
     query, sql = CASES[name]
     assert_same(query(spark, folder), _con(folder), sql)
+
+
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+def test_battery_lines_match_duckdb(spark, tables):
+    """Sums of doubles depend on their order, so the lines agree up to noise."""
+    folder = os.path.join(data_root(), tables)
+    _, found = spark_rows(audits.battery_forecast(spark, folder))
+    _, expected = duck_rows(_con(folder), audits_sql.BATTERY_FORECAST_SQL)
+    assert [r[:4] for r in found] == [r[:4] for r in expected]
+    for a, b in zip(found, expected):
+        assert a[4:] == pytest.approx(b[4:], rel=1e-9)
