@@ -3,6 +3,7 @@ the tests; some are deliberately corrupted."""
 
 import glob
 import os
+import random
 import tempfile
 
 import pytest
@@ -146,11 +147,37 @@ def test_a_clock_that_runs_ahead_does_not_silence_a_room(spark):
     channels = spark.createDataFrame(CATALOGUE, CHANNELS)
     for batch in batches:
         readings(spark, batch).write.mode("append").parquet(work + "/landing")
-        alerts.presence_alerts_stream(spark, work + "/landing", channels, work + "/alerts", work + "/checkpoint")
-    found = sorted((r.ts.strftime("%H:%M"), r.state) for r in spark.read.parquet(work + "/alerts").collect())
+        alerts.presence_alerts_stream(spark, work + "/landing", channels, work + "/state", work + "/alerts", work + "/checkpoint")
+    found = sorted((r.ts.strftime("%H:%M"), r.state) for r in alerts.read_alerts(spark, work + "/alerts").collect())
     assert found == [("10:00", "occupied"), ("11:00", "empty")]
 
 
+def test_alerts_agree_with_a_plain_replay(spark):
+    """Made-up readings of four sensors, some of them late, in batches of one file."""
+    source = random.Random(3)
+    work = tempfile.mkdtemp(prefix="alerts-")
+    catalogue = [(f"P{i}", "300", "presence", f"Room {i % 2}") for i in range(4)]
+    minutes = sorted(source.sample(range(600), 240), key=lambda m: m + source.randrange(60))
+    batches = [[(f"P{source.randrange(4)}", m, source.choice([0, 0, 1, 5])) for m in minutes[40 * i : 40 * i + 40]] for i in range(6)]
+    expected, latest = [], {}
+    for batch in batches:
+        landed = [(s, "300", f"2024-03-04 {m // 60:02d}:{m % 60:02d}:00", str(n), "2024-03-05 00:00:00") for s, m, n in batch]
+        readings(spark, landed).coalesce(1).write.mode("append").parquet(work + "/landing")
+        alerts.presence_alerts_stream(
+            spark, work + "/landing", spark.createDataFrame(catalogue, CHANNELS), work + "/state", work + "/alerts", work + "/checkpoint"
+        )
+        for sensor, minute, count in sorted(batch, key=lambda row: row[1]):
+            room = int(sensor[1]) % 2
+            occupied = lambda: any(n > 0 for s, (_, n) in latest.items() if int(s[1]) % 2 == room)
+            before = occupied()
+            if minute > latest.get(sensor, (-1, 0))[0]:
+                latest[sensor] = (minute, count)
+            if occupied() != before:
+                expected.append((f"Room {room}", minute, sensor, "empty" if before else "occupied", count))
+    found = [(r.Location, r.ts.hour * 60 + r.ts.minute, *r[2:]) for r in alerts.read_alerts(spark, work + "/alerts").collect()]
+    assert sorted(found) == sorted(expected) and len(expected) > 20
+
+
 def test_watermark_closes_slots(spark):
     work = tempfile.mkdtemp(prefix="watermark-")
     batches = [
