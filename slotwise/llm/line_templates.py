@@ -1,59 +1,118 @@
 """Drop lines that recur across documents, found as templates.
 
-A tree of fixed depth parses each line: by its number of words, then by its
-leading words. In a leaf, fields that vary are generalised: words with digits
-always, and besides them any one quarter of the rest of a longer line. Lines
-that agree in all that is left share a template, as "Posted by ann on 3 May"
-and "Posted by joe on 17 May" do. The text of the first document that has a
-template keeps its lines; later documents lose them.
-
-Each line becomes a few hashed templates, so lines are matched by grouping
-on these and never compared with one another.
+A template is a line in which some fields vary: words with digits always, and
+besides them any fifth of the words. Lines of one length that agree in the rest
+share a template, as "Posted by ann on 3 May" and "Posted by joe on 17 May" do.
+The first document that has a line keeps it; later
+documents lose theirs.
+
+Two lines that differ in at most k words agree in one of any k + 1 parts. So
+lines are looked up by their parts, and only lines that share a part are
+compared word by word.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from slotwise.llm.tables import settle
 
-# Leading words that lead from the root to a leaf.
-LEADING_WORDS = 3
-
 # Shorter lines recur by chance.
 LEAST_WORDS = 4
 
-# From this length on, a quarter of the line may vary.
-VARIABLE_FROM = 12
+# One word in so many may vary, besides words with digits.
+VARIABLE_ONE_IN = 5
+
+# Lines with so many copies are compared only once.
+COMMON = 100
 
 _DIGITS = r"(?<!\S)[^\s0-9]*+[0-9]\S*+"
+_FIELD = "<*>"
 
 
 def _words(line: Column) -> Column:
-    line = F.when(line.rlike("[0-9]"), F.regexp_replace(line, _DIGITS, "<*>")).otherwise(line)
     return F.filter(F.split(line, r"\s+"), lambda word: word != "")
 
 
-def _templates(words: Column) -> Column:
-    """Hashes of the templates of a line, the line as it is first."""
-    rest = F.size(words) - LEADING_WORDS
-    leaf = F.xxhash64(F.size(words), F.slice(words, 1, LEADING_WORDS))
-    cuts = [F.floor(rest * i / 4).cast("int") + LEADING_WORDS for i in range(5)]
-    parts = [F.xxhash64(F.slice(words, a + 1, b - a)) for a, b in zip(cuts, cuts[1:])]
-    whole = F.xxhash64(leaf, *parts)
-    varied = [F.xxhash64(leaf, F.lit(i), *parts[:i], *parts[i + 1 :]) for i in range(4)]
-    return F.when(F.size(words) >= VARIABLE_FROM, F.array(whole, *varied)).otherwise(F.array(whole))
+def _parts(words: Column) -> Column:
+    """Hashes of which two lines share one if few enough of their words differ."""
+    size = F.size(words)
+    varied = F.floor(size / VARIABLE_ONE_IN).cast("int")
+
+    def part(i: Column) -> Column:
+        start = F.floor(i * size / (varied + 1)).cast("int")
+        end = F.floor((i + 1) * size / (varied + 1)).cast("int")
+        return F.xxhash64(size, i, F.slice(words, start + 1, end - start))
+
+    def all_but_one(i: Column) -> Column:
+        return F.xxhash64(size, i, F.slice(words, 1, i), F.slice(words, i + 2, size))
+
+    return (
+        F.when(varied == 0, F.array().cast("array<bigint>"))
+        .when(varied == 1, F.transform(F.sequence(F.lit(0), size - 1), all_but_one))
+        .otherwise(F.transform(F.sequence(F.lit(0), varied), part))
+    )
+
+
+def _alike(words: Column, others: Column) -> Column:
+    """Whether two lines of one length share a template."""
+    same = F.filter(F.zip_with(words, others, lambda a, b: F.when(a == b, a)), lambda word: word.isNotNull())
+    return (F.size(words) - F.size(same)) * VARIABLE_ONE_IN <= F.size(words)
+
+
+def _parsed(line: Column, line_no: Column) -> Column:
+    opened = F.when(line.rlike("[0-9]"), F.regexp_replace(line, _DIGITS, _FIELD)).otherwise(line)
+
+    def template(words: Column) -> Column:
+        general = F.struct(
+            line_no.alias("line_no"),
+            F.xxhash64(words).alias("template"),
+            F.transform(words, lambda word: F.hash(word)).alias("words"),
+        )
+        return F.when(F.size(words) >= LEAST_WORDS, general)
+
+    return F.get(F.transform(F.array(_words(opened)), template), F.lit(0))
 
 
 def line_templates(docs: DataFrame) -> DataFrame:
-    """``(doc_id, line_no, templates)`` for each line of ``LEAST_WORDS`` words
-    or more, lines counted from 0."""
-    lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    words = lines.select("doc_id", "line_no", _words(F.col("line")).alias("words"))
-    return words.where(F.size("words") >= LEAST_WORDS).select(
-        "doc_id", "line_no", _templates(F.col("words")).alias("templates")
+    """``(doc_id, line_no, template, words)`` for each line of ``LEAST_WORDS``
+    words or more, lines counted from 0.
+
+    ``template`` is a hash of the line with its numbers left open, ``words``
+    are hashes of its words.
+    """
+    lines = F.transform(F.split("text", "\n"), _parsed)
+    return docs.select("doc_id", F.inline(F.filter(lines, lambda line: line.isNotNull())))
+
+
+def _varied_templates(lines: DataFrame) -> DataFrame:
+    """``(template)`` of lines that an earlier document has with other words in
+    some places."""
+    counts = lines.groupBy("template").agg(F.min("doc_id").alias("first_doc"), F.count("*").alias("n"))
+    # one line in COMMON at most, so they fit into memory; one copy of each is enough
+    common = counts.where(F.col("n") >= COMMON).select("template", "first_doc")
+    once = lines.join(F.broadcast(common), "template", "left").where("first_doc is null or doc_id = first_doc")
+    same_part = Window.partitionBy("part")
+    shared = (
+        once.select("template", F.explode(_parts(F.col("words"))).alias("part"))
+        .withColumn("low", F.min("template").over(same_part))
+        .withColumn("high", F.max("template").over(same_part))
+        .where("low < high")
+        .select("part", "template")
+        .distinct()
+    )
+    shared = settle(shared, "shared-parts")
+    wanted = once.select("template", "doc_id", "words").join(shared.select("template").distinct(), "template", "left_semi")
+    words = wanted.groupBy("template").agg(F.min("doc_id").alias("first_doc"), F.first("words").alias("words"))
+    known = settle(shared.join(words, "template"), "lines-with-shared-parts")
+    earlier = known.select(*(F.col(name).alias(f"_{name}") for name in ("part", "first_doc", "words")))
+    recurs = (
+        (F.col("part") == F.col("_part"))
+        & (F.col("_first_doc") < F.col("first_doc"))
+        & _alike(F.col("words"), F.col("_words"))
     )
+    return known.join(earlier, recurs, "left_semi").select("template").distinct()
 
 
 def recurring_lines(docs: DataFrame) -> DataFrame:
@@ -63,14 +122,15 @@ def recurring_lines(docs: DataFrame) -> DataFrame:
     one document is not listed, nor are lines of null texts or null ids.
     """
     lines = settle(line_templates(docs.where("doc_id is not null")), "line-templates")
-    each = lines.select("doc_id", "line_no", F.explode("templates").alias("template"))
+    varied = lines.join(_varied_templates(lines), "template", "left_semi").select("doc_id", "line_no")
     first = (
-        each.groupBy("template")
+        lines.groupBy("template")
         .agg(F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc"))
         .where("first_doc < last_doc")
         .select("template", "first_doc")
     )
-    return each.join(first, "template").where("doc_id > first_doc").select("doc_id", "line_no").distinct()
+    again = lines.join(first, "template").where("doc_id > first_doc").select("doc_id", "line_no")
+    return again.union(varied).distinct()
 
 
 def without_recurring_lines(docs: DataFrame) -> DataFrame:

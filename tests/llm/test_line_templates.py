@@ -40,10 +40,27 @@ def test_templates_with_variable_fields(table, prose):
     assert all(r.n_chars == (None if r.text is None else len(r.text)) for r in rows.collect())
 
 
-def test_lines_that_differ_in_more_than_one_quarter_stay(table, prose):
+def test_scattered_words_and_leading_words_vary(table, prose):
     line = prose(40, 1).split()
-    changed = list(line)
-    changed[10] = changed[35] = "other"
+
+    def changed(*places):
+        return " ".join("other" if i in places else word for i, word in enumerate(line))
+
+    texts = [
+        " ".join(line),
+        changed(10, 35),
+        changed(0, 5, 10, 15, 20, 25, 30, 35),
+        " ".join(line[:-1]),
+        "Posted by ann on 3 May",
+        "Posted by joe on 17 May",
+        "Posted for joe in 17 May",
+    ]
+    assert cleaned(table(texts)) == {**dict(enumerate(texts)), 1: "", 2: "", 5: ""}
+
+
+def test_lines_that_differ_in_more_than_one_fifth_stay(table, prose):
+    line = prose(40, 1).split()
+    changed = ["other" if i % 4 == 0 else word for i, word in enumerate(line)]
     texts = [" ".join(line), " ".join(changed), " ".join(line[:-1])]
     assert cleaned(table(texts)) == dict(enumerate(texts))
 
