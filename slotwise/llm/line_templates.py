@@ -3,7 +3,8 @@
 A template is a line in which some fields vary: words with digits always, and
 besides them any fifth of the words. Lines of one length that agree in the rest
 share a template, as "Posted by ann on 3 May" and "Posted by joe on 17 May" do.
-The first document that has a line keeps it; later
+Lines that are mostly numbers say nothing without them, so they recur only if
+their exact text does. The first document that has a line keeps it; later
 documents lose theirs.
 
 Two lines that differ in at most k words agree in one of any k + 1 parts. So
@@ -24,6 +25,9 @@ LEAST_WORDS = 4
 # One word in so many may vary, besides words with digits.
 VARIABLE_ONE_IN = 5
 
+# Words without digits that lines must share, and half of their words at least.
+LEAST_CONSTANT = 3
+
 # Lines with so many copies are compared only once.
 COMMON = 100
 
@@ -35,6 +39,10 @@ def _words(line: Column) -> Column:
     return F.filter(F.split(line, r"\s+"), lambda word: word != "")
 
 
+def _enough(constant: Column, words: Column) -> Column:
+    return (constant >= LEAST_CONSTANT) & (constant * 2 >= F.size(words))
+
+
 def _parts(words: Column) -> Column:
     """Hashes of which two lines share one if few enough of their words differ."""
     size = F.size(words)
@@ -58,7 +66,8 @@ def _parts(words: Column) -> Column:
 def _alike(words: Column, others: Column) -> Column:
     """Whether two lines of one length share a template."""
     same = F.filter(F.zip_with(words, others, lambda a, b: F.when(a == b, a)), lambda word: word.isNotNull())
-    return (F.size(words) - F.size(same)) * VARIABLE_ONE_IN <= F.size(words)
+    constant = F.size(F.filter(same, lambda word: word != F.hash(F.lit(_FIELD))))
+    return ((F.size(words) - F.size(same)) * VARIABLE_ONE_IN <= F.size(words)) & _enough(constant, words)
 
 
 def _parsed(line: Column, line_no: Column) -> Column:
@@ -70,7 +79,13 @@ def _parsed(line: Column, line_no: Column) -> Column:
             F.xxhash64(words).alias("template"),
             F.transform(words, lambda word: F.hash(word)).alias("words"),
         )
-        return F.when(F.size(words) >= LEAST_WORDS, general)
+        exact = F.struct(
+            line_no.alias("line_no"),
+            F.xxhash64(_words(line)).alias("template"),
+            F.array().cast("array<int>").alias("words"),
+        )
+        constant = F.size(F.filter(words, lambda word: word != _FIELD))
+        return F.when(F.size(words) >= LEAST_WORDS, F.when(_enough(constant, words), general).otherwise(exact))
 
     return F.get(F.transform(F.array(_words(opened)), template), F.lit(0))
 
@@ -80,7 +95,8 @@ def line_templates(docs: DataFrame) -> DataFrame:
     words or more, lines counted from 0.
 
     ``template`` is a hash of the line with its numbers left open, ``words``
-    are hashes of its words.
+    are hashes of its words. For lines that are mostly numbers, ``template`` is
+    a hash of the exact words, and ``words`` is empty.
     """
     lines = F.transform(F.split("text", "\n"), _parsed)
     return docs.select("doc_id", F.inline(F.filter(lines, lambda line: line.isNotNull())))

@@ -65,6 +65,11 @@ def test_lines_that_differ_in_more_than_one_fifth_stay(table, prose):
     assert cleaned(table(texts)) == dict(enumerate(texts))
 
 
+def test_rows_of_numbers_recur_only_as_exact_text(table):
+    texts = ["1 2 3 4\nTotal 10 20 30 40", "5 6 7 8\nTotal 11 21 31 41", "9 9 9 9\n1 2 3 4"]
+    assert cleaned(table(texts)) == {0: texts[0], 1: texts[1], 2: "9 9 9 9"}
+
+
 def test_long_texts_repeated_rows_null_ids_and_no_rows(table, prose):
     lines = [prose(8, i) for i in range(20_000)]
     docs = table([(1, "\n".join(lines)), (2, "\n".join([*lines, "the end of it all"])), (None, lines[0]), (1, "\n".join(lines))])
