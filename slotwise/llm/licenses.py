@@ -8,6 +8,8 @@ the place really has then confirms.
 
 A window can share a minimal hash with a notice only if it holds that very
 shingle, so windows are formed only around such shingles.
+
+Notices shorter than a shingle are looked up whole, word for word.
 """
 
 from __future__ import annotations
@@ -45,6 +47,7 @@ NOTICES = {
     ),
     "CC-BY-SA-4.0": ("Licensed under CC BY-SA 4.0.",),
     "CC-BY-NC-4.0": ("Licensed under CC BY-NC 4.0.",),
+    "All-Rights-Reserved": ("All rights reserved.",),
 }
 
 SHINGLE_WORDS = 5
@@ -57,15 +60,15 @@ BANDS = 16
 BAND_ROWS = 2
 
 
-def shingles(text: Column) -> Column:
-    """Hashes of a text's word shingles in order; none for fewer words."""
+def shingles(text: Column, width: int = SHINGLE_WORDS) -> Column:
+    """Hashes of a text's shingles of ``width`` words in order; none for fewer words."""
     words = F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda word: word != "")
 
     def hashed(words: Column) -> Column:
-        starts = F.sequence(F.lit(1), F.size(words) - SHINGLE_WORDS + 1)
+        starts = F.sequence(F.lit(1), F.size(words) - width + 1)
         return F.when(
-            F.size(words) >= SHINGLE_WORDS,
-            F.transform(starts, lambda i: F.xxhash64(F.slice(words, i, SHINGLE_WORDS))),
+            F.size(words) >= width,
+            F.transform(starts, lambda i: F.xxhash64(F.slice(words, i, width))),
         ).otherwise(F.array().cast("array<bigint>"))
 
     return F.get(F.transform(F.array(words), hashed), F.lit(0))
@@ -84,18 +87,47 @@ def _bands(hashes: Column) -> Column:
     return F.array(*(F.xxhash64(F.lit(b), *minima[b * BAND_ROWS : (b + 1) * BAND_ROWS]) for b in range(BANDS)))
 
 
-def notice_table(spark: SparkSession, notices: dict[str, tuple[str, ...]] = NOTICES) -> DataFrame:
-    """``(license, notice, length, bands)``: the notices' shingles and bands."""
+def _notice_texts(spark: SparkSession, notices: dict[str, tuple[str, ...]]) -> DataFrame:
     names = [
         F.struct(F.lit(name).alias("license"), F.lit(text).alias("text"))
         for name, own in notices.items()
         for text in own
     ]
-    rows = spark.range(1).select(F.inline(F.array(*names)))
-    rows = rows.select("license", F.array_distinct(shingles(F.col("text"))).alias("notice"))
+    return spark.range(1).select(F.inline(F.array(*names)))
+
+
+def notice_table(spark: SparkSession, notices: dict[str, tuple[str, ...]] = NOTICES) -> DataFrame:
+    """``(license, notice, length, bands)``: the notices' shingles and bands."""
+    rows = _notice_texts(spark, notices).select("license", F.array_distinct(shingles(F.col("text"))).alias("notice"))
     return rows.select("license", "notice", F.size("notice").alias("length"), _bands(F.col("notice")).alias("bands"))
 
 
+def _short_notices(docs: DataFrame, notices: dict[str, tuple[str, ...]]) -> DataFrame:
+    """``(doc_id, license, containment, start)`` of notices shorter than a shingle."""
+    by_width = F.array(*(shingles(F.col("text"), width) for width in range(1, SHINGLE_WORDS + 1)))
+    rows = _notice_texts(docs.sparkSession, notices).select("license", by_width.alias("by_width")).collect()
+    short: dict[int, list[tuple[str, int]]] = {}
+    for row in rows:
+        for width, hashes in enumerate(row.by_width[:-1], 1):
+            if len(hashes) == 1:
+                short.setdefault(width, []).append((row.license, hashes[0]))
+
+    def places(width: int) -> Column:
+        def found(hashes: Column) -> Column:
+            return F.array(
+                *(
+                    F.struct(F.lit(name).alias("license"), (F.array_position(hashes, notice) - 1).cast("int").alias("start"))
+                    for name, notice in short[width]
+                )
+            )
+
+        return F.get(F.transform(F.array(shingles(F.col("text"), width)), found), F.lit(0))
+
+    none = F.array().cast("array<struct<license:string,start:int>>")
+    every = docs.select("doc_id", F.inline(F.concat(none, *map(places, short))))
+    return every.where("start >= 0").select("doc_id", "license", F.lit(1.0).alias("containment"), "start")
+
+
 def find_licenses(
     docs: DataFrame, notices: dict[str, tuple[str, ...]] = NOTICES, containment: float = CONTAINMENT
 ) -> DataFrame:
@@ -105,7 +137,7 @@ def find_licenses(
     ``containment`` of its shingles in one place; ``first_word`` is about where
     the first such place begins. Documents without a notice, null and empty
     texts give no row. Repeated rows of a document count once. Notices of
-    fewer than ``SHINGLE_WORDS`` words cannot be found.
+    fewer than ``SHINGLE_WORDS`` words must stand there word for word.
     """
     spark = docs.sparkSession
     known = settle(notice_table(spark, notices).where("length > 0"), "licence-notices")
@@ -149,6 +181,8 @@ def find_licenses(
         windows.join(F.broadcast(bands), ["length", "band"])
         .withColumn("containment", share)
         .where(F.col("containment") >= containment)
+        .select("doc_id", "license", "containment", "start")
+        .union(_short_notices(docs, notices))
         .groupBy("doc_id", "license")
         .agg(F.max("containment").alias("containment"), F.min("start").alias("first_word"))
     )

@@ -34,3 +34,14 @@ def test_repeated_rows_null_ids_and_no_rows(table):
     rows = find_licenses(table([(1, text), (1, text), (None, text)])).collect()
     assert sorted((r.doc_id or 0, r.license) for r in rows) == [(0, "CC-BY-SA-4.0"), (1, "CC-BY-SA-4.0")]
     assert find_licenses(table([])).count() == 0
+
+
+def test_notices_shorter_than_a_shingle(table, prose):
+    texts = [f"{prose(50, 1)}. All rights reserved.", "ALL RIGHTS\nRESERVED", "All rights are reserved.", "reserved", None]
+    rows = find_licenses(table(texts)).collect()
+    assert sorted((r.doc_id, r.license, r.containment, r.first_word) for r in rows) == [
+        (0, "All-Rights-Reserved", 1.0, 50),
+        (1, "All-Rights-Reserved", 1.0, 0),
+    ]
+    rows = find_licenses(table(["Under the MIT License"]), {"MIT": ("MIT License",)}).collect()
+    assert [(r.license, r.first_word) for r in rows] == [("MIT", 2)]
