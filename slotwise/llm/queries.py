@@ -12,11 +12,15 @@ from pyspark.sql import functions as F
 from slotwise.llm.bpe_codec import encode_and_decode
 from slotwise.llm.bpe_vocabulary import tokenizer_path
 from slotwise.llm.decontaminate import find_leaks
+from slotwise.llm.fill_in_middle import fill_in_middle, restored, seekable_store
+from slotwise.llm.filter_audit import audit_filters
 from slotwise.llm.licenses import find_licenses
 from slotwise.llm.line_templates import without_recurring_lines
 from slotwise.llm.near_vectors import near_vector_groups
 from slotwise.llm.personal_data import KINDS, find_personal_data
 from slotwise.llm.quality import score_quality
+from slotwise.llm.secret_scan import KINDS as SECRET_KINDS
+from slotwise.llm.secret_scan import find_secrets
 from slotwise.llm.shards import shard_documents
 from slotwise.llm.simhash import near_duplicate_groups
 from slotwise.llm.tables import documents
@@ -130,3 +134,51 @@ def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Links and groups of embeddings with a cosine of 0.9 or more."""
     groups = near_vector_groups(read_table(spark, data_dir, "embeddings"))
     return groups.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five text filters remove in each of their orders, by language."""
+    return audit_filters(documents(spark, data_dir), read_table(spark, data_dir, "labels"))
+
+
+def middle_filling_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of one fill-in-the-middle example for each document, and of the
+    text that it gives back."""
+    examples = fill_in_middle(seekable_store(documents(spark, data_dir)))
+    return examples.select(
+        "doc_id",
+        "n",
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        "output_sha256",
+        F.sha2(restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
+    )
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where documents hold secrets: counts and a digest of the strict formats,
+    all spans, and how many of them look live.
+
+    A source is an owner, and its texts in one language are a repository.
+    """
+    owned = documents(spark, data_dir).select(
+        "doc_id", "text", F.col("source").alias("owner"), F.concat_ws("/", "source", "lang").alias("repository")
+    )
+    names = F.array(*map(F.lit, SECRET_KINDS))
+    strict = SECRET_KINDS[:3]
+
+    def listed(spans: Column) -> Column:
+        one = lambda span: F.concat_ws(":", F.get(names, span["kind"]), span["start"], span["end"])
+        return F.array_join(F.transform(spans, one), ",")
+
+    def count(condition) -> Column:
+        return F.size(F.filter("spans", condition)).cast("bigint")
+
+    return find_secrets(owned).select(
+        "doc_id",
+        *(count(lambda span, kind=kind: span["kind"] == kind).alias(f"n_{name}") for kind, name in enumerate(strict)),
+        F.sha2(listed(F.filter("spans", lambda span: span["kind"] < len(strict))), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+        count(lambda span: span["live"]).alias("n_live"),
+    )
