@@ -1,4 +1,4 @@
-"""Drop lines that recur across documents, found as templates.
+"""Drop lines that recur across documents, found as templates in a tree.
 
 A template is a line in which some fields vary: words with digits always, and
 besides them any fifth of the words. Lines of one length that agree in the rest
@@ -7,20 +7,23 @@ Lines that are mostly numbers say nothing without them, so they recur only if
 their exact text does. The first document that has a line keeps it; later
 documents lose theirs.
 
-Two lines that differ in at most k words agree in one of any k + 1 parts. So
-lines are looked up by their parts, and only lines that share a part are
-compared word by word.
+Lines that differ in numbers only are folded into one at once. The others go
+down a tree of fixed depth: first by their number of words, then by their
+leading words, of which each level adds some. In each node the earliest line
+stays and stands for its template; lines of later documents that are alike go,
+and the rest part further down. So a line meets one other at each level,
+however many lines begin alike. A second tree reads the lines that are left
+from their end, for templates whose first words vary.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from functools import reduce
 
-from slotwise.llm.tables import settle
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-# Shorter lines recur by chance.
-LEAST_WORDS = 4
+from slotwise.llm.tables import join_frequent, settle
 
 # One word in so many may vary, besides words with digits.
 VARIABLE_ONE_IN = 5
@@ -28,8 +31,8 @@ VARIABLE_ONE_IN = 5
 # Words without digits that lines must share, and half of their words at least.
 LEAST_CONSTANT = 3
 
-# Lines with so many copies are compared only once.
-COMMON = 100
+# Words that lines of one node share, level by level, but half of a line at most.
+LEVELS = (3, 6, 12)
 
 _DIGITS = r"(?<!\S)[^\s0-9]*+[0-9]\S*+"
 _FIELD = "<*>"
@@ -43,24 +46,11 @@ def _enough(constant: Column, words: Column) -> Column:
     return (constant >= LEAST_CONSTANT) & (constant * 2 >= F.size(words))
 
 
-def _parts(words: Column) -> Column:
-    """Hashes of which two lines share one if few enough of their words differ."""
+def _node(words: Column, level: int, from_end: bool) -> Column:
+    """The node of a line at one level of a tree."""
     size = F.size(words)
-    varied = F.floor(size / VARIABLE_ONE_IN).cast("int")
-
-    def part(i: Column) -> Column:
-        start = F.floor(i * size / (varied + 1)).cast("int")
-        end = F.floor((i + 1) * size / (varied + 1)).cast("int")
-        return F.xxhash64(size, i, F.slice(words, start + 1, end - start))
-
-    def all_but_one(i: Column) -> Column:
-        return F.xxhash64(size, i, F.slice(words, 1, i), F.slice(words, i + 2, size))
-
-    return (
-        F.when(varied == 0, F.array().cast("array<bigint>"))
-        .when(varied == 1, F.transform(F.sequence(F.lit(0), size - 1), all_but_one))
-        .otherwise(F.transform(F.sequence(F.lit(0), varied), part))
-    )
+    depth = F.least(F.lit(LEVELS[level]), F.floor(size / 2).cast("int"))
+    return F.xxhash64(size, F.slice(words, size - depth + 1 if from_end else F.lit(1), depth))
 
 
 def _alike(words: Column, others: Column) -> Column:
@@ -85,80 +75,110 @@ def _parsed(line: Column, line_no: Column) -> Column:
             F.array().cast("array<int>").alias("words"),
         )
         constant = F.size(F.filter(words, lambda word: word != _FIELD))
-        return F.when(F.size(words) >= LEAST_WORDS, F.when(_enough(constant, words), general).otherwise(exact))
+        return F.when(_enough(constant, words), general).otherwise(exact)
 
-    return F.get(F.transform(F.array(_words(opened)), template), F.lit(0))
+    return F.when(line.rlike(r"[\p{L}\p{N}]"), F.get(F.transform(F.array(_words(opened)), template), F.lit(0)))
 
 
 def line_templates(docs: DataFrame) -> DataFrame:
-    """``(doc_id, line_no, template, words)`` for each line of ``LEAST_WORDS``
-    words or more, lines counted from 0.
+    """``(doc_id, text_hash, line_no, template, words)`` for each line that has
+    a letter or digit, lines counted from 0.
 
     ``template`` is a hash of the line with its numbers left open, ``words``
-    are hashes of its words. For lines that are mostly numbers, ``template`` is
-    a hash of the exact words, and ``words`` is empty.
+    are hashes of its words. For lines that are mostly numbers or very short,
+    ``template`` is a hash of the exact words, and ``words`` is empty.
     """
     lines = F.transform(F.split("text", "\n"), _parsed)
-    return docs.select("doc_id", F.inline(F.filter(lines, lambda line: line.isNotNull())))
-
-
-def _varied_templates(lines: DataFrame) -> DataFrame:
-    """``(template)`` of lines that an earlier document has with other words in
-    some places."""
-    counts = lines.groupBy("template").agg(F.min("doc_id").alias("first_doc"), F.count("*").alias("n"))
-    # one line in COMMON at most, so they fit into memory; one copy of each is enough
-    common = counts.where(F.col("n") >= COMMON).select("template", "first_doc")
-    once = lines.join(F.broadcast(common), "template", "left").where("first_doc is null or doc_id = first_doc")
-    same_part = Window.partitionBy("part")
-    shared = (
-        once.select("template", F.explode(_parts(F.col("words"))).alias("part"))
-        .withColumn("low", F.min("template").over(same_part))
-        .withColumn("high", F.max("template").over(same_part))
-        .where("low < high")
-        .select("part", "template")
-        .distinct()
+    parsed = F.inline(F.filter(lines, lambda line: line.isNotNull()))
+    return docs.select("doc_id", F.xxhash64("text").alias("text_hash"), parsed)
+
+
+def _lines_with_company(lines: DataFrame) -> DataFrame:
+    """``(template, first_doc, words)`` of lines that share a first node, in
+    either tree, with another template."""
+    words = F.col("words")
+    nodes = F.array(*(F.struct(F.lit(end).alias("end"), _node(words, 0, end).alias("node")) for end in (False, True)))
+    placed = lines.where(F.size("words") >= VARIABLE_ONE_IN).select("template", F.inline(nodes))
+    shared = placed.groupBy("end", "node").agg(
+        F.min("template").alias("low"), F.max("template").alias("high"), F.count("*").alias("n")
     )
-    shared = settle(shared, "shared-parts")
-    wanted = once.select("template", "doc_id", "words").join(shared.select("template").distinct(), "template", "left_semi")
-    words = wanted.groupBy("template").agg(F.min("doc_id").alias("first_doc"), F.first("words").alias("words"))
-    known = settle(shared.join(words, "template"), "lines-with-shared-parts")
-    earlier = known.select(*(F.col(name).alias(f"_{name}") for name in ("part", "first_doc", "words")))
-    recurs = (
-        (F.col("part") == F.col("_part"))
-        & (F.col("_first_doc") < F.col("first_doc"))
-        & _alike(F.col("words"), F.col("_words"))
+    shared = settle(shared.where("low < high").select(F.xxhash64("end", "node").alias("node"), "n"), "shared-nodes")
+    wanted = join_frequent(placed.select("template", F.xxhash64("end", "node").alias("node")), shared, "node")
+    return (
+        lines.join(wanted.select("template").distinct(), "template", "left_semi")
+        .groupBy("template")
+        .agg(F.min("doc_id").alias("first_doc"), F.first("words").alias("words"))
     )
-    return known.join(earlier, recurs, "left_semi").select("template").distinct()
+
+
+def _down_the_tree(lines: DataFrame, from_end: bool) -> DataFrame:
+    """``(template, kept)``: lines that go, each with the one that stays for it.
+
+    ``lines`` may tell in ``holds`` which of them stay for others already.
+    """
+    gone = []
+    for level in range(len(LEVELS)):
+        placed = lines.withColumn("node", _node(F.col("words"), level, from_end))
+        nodes = placed.groupBy("node").agg(
+            F.count("*").alias("n"), F.min(F.struct("first_doc", "template", "words")).alias("earliest")
+        )
+        # a line that is alone here is alone further down
+        nodes = settle(nodes.where("n > 1"), "line-nodes")
+        goes = (
+            (F.col("first_doc") > F.col("earliest.first_doc"))
+            & ~F.col("holds")
+            & _alike(F.col("words"), F.col("earliest.words"))
+        )
+        met = join_frequent(placed, nodes, "node").where("template != earliest.template")
+        met = settle(
+            met.select("template", "first_doc", "words", "holds", F.when(goes, F.col("earliest.template")).alias("kept")),
+            "compared-lines",
+        )
+        gone.append(met.where("kept is not null").select("template", "kept"))
+        lines = met.where("kept is null").drop("kept")
+    return reduce(DataFrame.unionByName, gone)
+
+
+def varied_templates(lines: DataFrame) -> DataFrame:
+    """``(template)`` of lines for which an alike line of an earlier document stays."""
+    pool = settle(_lines_with_company(lines), "lines-with-company")
+    forward = _down_the_tree(pool.withColumn("holds", F.lit(False)), from_end=False)
+    holders = forward.select(F.col("kept").alias("template")).distinct().withColumn("holds", F.lit(True))
+    left = pool.join(forward, "template", "left_anti").join(holders, "template", "left")
+    backward = _down_the_tree(left.withColumn("holds", F.coalesce("holds", F.lit(False))), from_end=True)
+    return forward.unionByName(backward).select("template")
 
 
 def recurring_lines(docs: DataFrame) -> DataFrame:
-    """``(doc_id, line_no)`` of lines whose template an earlier document has.
+    """``(doc_id, text_hash, line_no)`` of lines that an earlier document has.
 
     Documents are in the order of ``doc_id``. A line that recurs only inside
     one document is not listed, nor are lines of null texts or null ids.
     """
     lines = settle(line_templates(docs.where("doc_id is not null")), "line-templates")
-    varied = lines.join(_varied_templates(lines), "template", "left_semi").select("doc_id", "line_no")
-    first = (
-        lines.groupBy("template")
-        .agg(F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc"))
-        .where("first_doc < last_doc")
-        .select("template", "first_doc")
+    varied = varied_templates(lines).withColumn("varied", F.lit(True))
+    counts = lines.groupBy("template").agg(
+        F.count("*").alias("n"), F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc")
     )
-    again = lines.join(first, "template").where("doc_id > first_doc").select("doc_id", "line_no")
-    return again.union(varied).distinct()
+    again = counts.join(varied, "template", "left").where("varied or first_doc < last_doc").drop("last_doc")
+    places = lines.select("doc_id", "text_hash", "line_no", "template")
+    found = join_frequent(places, settle(again, "recurring-templates"), "template")
+    return found.where("varied or doc_id > first_doc").select("doc_id", "text_hash", "line_no")
 
 
 def without_recurring_lines(docs: DataFrame) -> DataFrame:
     """``docs`` with the recurring lines taken out of ``text``.
 
+    A line goes only if an earlier document keeps one of the same template.
+    Lines without letters and digits, such as blank ones, are layout and stay.
     Every row stays, with an empty text if all its lines recur. ``n_chars``,
     if there is such a column, counts the new text where lines were dropped.
-    Other columns, null texts and rows with a null id stay as they are.
+    Other columns, null texts and rows with a null id stay as they are. Rows
+    that share an id are one document: they take no lines from each other.
     """
     dropped = (
         recurring_lines(docs)
-        .groupBy(F.col("doc_id").alias("_dropped_from"))
+        .groupBy(F.col("doc_id").alias("_dropped_from"), F.col("text_hash").alias("_dropped_text"))
         .agg(F.collect_set("line_no").alias("_dropped_lines"))
     )
     lines = F.split("text", "\n")
@@ -166,7 +186,8 @@ def without_recurring_lines(docs: DataFrame) -> DataFrame:
     text = F.when(
         F.col("_dropped_lines").isNotNull(), F.array_join(F.transform(kept, lambda i: F.get(lines, i)), "\n")
     ).otherwise(F.col("text"))
-    edited = docs.join(dropped, docs["doc_id"] == dropped["_dropped_from"], "left").withColumn("text", text)
+    same = (docs["doc_id"] == dropped["_dropped_from"]) & (F.xxhash64(docs["text"]) == dropped["_dropped_text"])
+    edited = docs.join(dropped, same, "left").withColumn("text", text)
     if "n_chars" in docs.columns:
         chars = F.length("text").cast(docs.schema["n_chars"].dataType)
         counted = F.when(F.col("_dropped_lines").isNotNull(), chars).otherwise(F.col("n_chars"))

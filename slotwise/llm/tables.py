@@ -9,7 +9,7 @@ from slotwise.config import fresh_dir
 from slotwise.sources.tables import read_table
 
 # A key is frequent if it holds one row in so many.
-FREQUENT = 10_000
+FREQUENT = 1000
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
