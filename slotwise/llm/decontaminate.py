@@ -4,12 +4,14 @@ An item may differ from a passage in a number of edits that is a share of its
 length. Cut into one piece more than that number, at least one piece must
 occur unchanged, so an automaton over all pieces finds every candidate place
 in one pass over a text. Myers' bit-parallel edit distance then decides.
+
+Items too short to prove a leak inside a sentence are looked for as whole lines.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from functools import partial
+from functools import cached_property, partial
 
 import ahocorasick
 import pyarrow as pa
@@ -20,11 +22,12 @@ from pyspark.sql import functions as F
 # Edits allowed for each character of an item.
 EDIT_SHARE = 0.05
 
-# Items with fewer words are too common as phrases to prove a leak.
-LEAST_WORDS = 5
+# Items with fewer characters are too common as phrases, so they must be lines.
+LEAST_CHARS = 24
 
-# Characters of benchmark text that one pass over the documents looks for.
-BLOCK_CHARS = 20_000_000
+# Characters of benchmark text that one pass over the documents looks for; the
+# automaton takes about fifty times as many bytes.
+BLOCK_CHARS = 4_000_000
 
 
 def plain(text: str | None) -> str:
@@ -69,22 +72,48 @@ def best_match(item: str, passage: str) -> tuple[int, int]:
 
 
 class PassageFinder:
-    """Looks for all items of one block in a text."""
+    """Looks for all items of one block in a text.
+
+    It is sent to the workers without its automaton, which each of them builds
+    once.
+    """
 
     def __init__(self, items: list[tuple[int, str]], share: float):
-        self.items = [(item_id, text, edits_allowed(text, share)) for item_id, text in items]
+        self.items = [(item_id, text, edits_allowed(text, share)) for item_id, text in items if len(text) >= LEAST_CHARS]
+        self.lines: dict[str, list[int]] = {}
+        for item_id, text in items:
+            if 0 < len(text) < LEAST_CHARS:
+                self.lines.setdefault(text, []).append(item_id)
+
+    @cached_property
+    def automaton(self) -> ahocorasick.Automaton:
         places: dict[str, list[tuple[int, int]]] = {}
         for number, (_, text, edits) in enumerate(self.items):
             for offset, piece in pieces(text, edits):
                 places.setdefault(piece, []).append((number, offset + len(piece)))
-        self.automaton = ahocorasick.Automaton()
+        automaton = ahocorasick.Automaton()
         for piece, where in places.items():
-            self.automaton.add_word(piece, where)
-        self.automaton.make_automaton()
+            automaton.add_word(piece, where)
+        automaton.make_automaton()
+        return automaton
 
     def find(self, text: str) -> dict[int, tuple[int, int, int]]:
-        """For each item found: its least distance, start and end in ``text``,
-        which must be plain."""
+        """For each item found: its least distance, start and end in the plain text."""
+        found = self._find_lines(text) if self.lines else {}
+        if self.items:
+            found |= self._find_passages(plain(text))
+        return found
+
+    def _find_lines(self, text: str) -> dict[int, tuple[int, int, int]]:
+        found: dict[int, tuple[int, int, int]] = {}
+        at = 0
+        for line in map(plain, text.splitlines()):
+            for item_id in self.lines.get(line, ()):
+                found.setdefault(item_id, (0, at, at + len(line)))
+            at += len(line) + 1 if line else 0
+        return found
+
+    def _find_passages(self, text: str) -> dict[int, tuple[int, int, int]]:
         found: dict[int, tuple[int, int, int]] = {}
         tried: dict[int, int] = {}
         for last, where in self.automaton.iter(text):
@@ -99,17 +128,18 @@ class PassageFinder:
                 low = max(0, start - edits)
                 distance, end = best_match(item, text[low : max(0, start + len(item) + 3 * edits)])
                 if distance <= edits and distance < found.get(item_id, (edits + 1,))[0]:
-                    found[item_id] = (distance, max(0, low + end - len(item)), low + end)
+                    # read backwards from its end, the passage ends at its start
+                    _, length = best_match(item[::-1], text[low : low + end][::-1])
+                    found[item_id] = (distance, low + end - length, low + end)
         return found
 
 
-def _leak_batches(batches: Iterable[pa.RecordBatch], items: Broadcast, share: float) -> Iterator[pa.RecordBatch]:
-    finder = PassageFinder(items.value, share)
+def _leak_batches(batches: Iterable[pa.RecordBatch], finder: Broadcast) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows = [
             {"doc_id": doc_id.as_py(), "item_id": item_id, "edits": edits, "start": start, "end": end}
             for doc_id, text in zip(batch.column(0), batch.column(1))
-            for item_id, (edits, start, end) in finder.find(plain(text.as_py())).items()
+            for item_id, (edits, start, end) in finder.value.find(text.as_py() or "").items()
         ]
         yield pa.RecordBatch.from_pylist(rows, schema=_LEAKS)
 
@@ -125,8 +155,8 @@ def find_leaks(
     One row for each item found in a row of ``docs``, at the place with the
     fewest edits; the place counts characters of the text in lower case with
     single spaces. Clean documents give no row, nor do null and empty texts.
-    Items that are null or have fewer than ``LEAST_WORDS`` words are not
-    looked for. The benchmark is taken in blocks of about ``block_chars``
+    Items of fewer than ``LEAST_CHARS`` characters are found only as whole
+    lines, letter for letter; null and blank items are not looked for. The benchmark is taken in blocks of about ``block_chars``
     characters, so what is sent to the executors at once stays bounded.
     """
     spark = docs.sparkSession
@@ -137,10 +167,10 @@ def find_leaks(
     leaks = spark.range(0).select(*(F.col("id").alias(name) for name in _LEAKS.names))
     for block in range(blocks):
         rows = wanted.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
-        items = sorted({(row.item_id, plain(row.text)) for row in rows if len(row.text.split()) >= LEAST_WORDS})
-        if items:
-            sent = spark.sparkContext.broadcast(items)
-            leaks = leaks.unionByName(texts.mapInArrow(partial(_leak_batches, items=sent, share=share), leaks.schema))
+        finder = PassageFinder(sorted({(row.item_id, plain(row.text)) for row in rows}), share)
+        if finder.items or finder.lines:
+            sent = spark.sparkContext.broadcast(finder)
+            leaks = leaks.unionByName(texts.mapInArrow(partial(_leak_batches, finder=sent), leaks.schema))
     return leaks
 
 
