@@ -4,7 +4,8 @@ Works by alternating two steps until nothing changes. The *large star* hangs
 every node's larger neighbours on its smallest neighbour; the *small star*
 does the same with the smaller neighbours. Both keep the components intact
 and end in one star around each component's smallest node. The number of
-rounds grows with the logarithm of the longest path.
+rounds grows with the logarithm of the longest path. The links of a hub, which
+may be most of all, are never brought together in one task.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slotwise.llm.tables import settle
+from slotwise.llm.tables import join_frequent, settle
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -43,18 +44,19 @@ def _large_star(stars: DataFrame) -> DataFrame:
     both = stars.select("node", F.col("low").alias("near")).unionByName(
         stars.select(F.col("low").alias("node"), F.col("node").alias("near"))
     )
-    hubs = both.groupBy("node").agg(F.least(F.min("near"), F.col("node")).alias("hub"))
+    hubs = both.groupBy("node").agg(F.count("*").alias("n"), F.least(F.min("near"), F.col("node")).alias("hub"))
     return (
-        both.join(hubs, "node")
+        join_frequent(both, settle(hubs, "component-hubs"), "node")
         .where(F.col("near") > F.col("node"))
         .select(F.col("near").alias("node"), F.col("hub").alias("low"))
     )
 
 
 def _small_star(stars: DataFrame) -> DataFrame:
-    hubs = stars.groupBy("node").agg(F.min("low").alias("hub"))
+    stars = settle(stars, "component-stars")
+    hubs = stars.groupBy("node").agg(F.count("*").alias("n"), F.min("low").alias("hub"))
     return (
-        stars.join(hubs, "node")
+        join_frequent(stars, settle(hubs, "component-hubs"), "node")
         .select(F.explode(F.array(F.struct("node", "hub"), F.struct(F.col("low").alias("node"), "hub"))).alias("link"))
         .select("link.node", F.col("link.hub").alias("low"))
         .where(F.col("node") != F.col("low"))

@@ -33,6 +33,12 @@ HASH_SEED = 42
 _BYTES = 8
 _CHUNK = 1 << 16
 
+# Pairs that are compared at a time, and given up as soon as all are too far apart.
+_BLOCK_PAIRS = 1 << 13
+
+# Distinct fingerprints that one task deals into buckets.
+_TASK_MARKS = 20_000
+
 
 def fingerprint(text: str | None, width: int = SHINGLE_WORDS) -> int:
     """SimHash of a text's word shingles, as a signed 64-bit integer.
@@ -112,8 +118,12 @@ def close_roots(marks: np.ndarray, sizes: np.ndarray, reach: int) -> np.ndarray:
     for lag in range(1, int(sizes.max(initial=0))):
         active = int(ends[np.searchsorted(-sizes, -lag, side="left") - 1])  # rows of buckets with more than lag members
         pairs = active - lag
-        apart = _beyond(np.packbits(bits[:, :pairs] ^ bits[:, lag:active], axis=1), reach, pairs)
-        close = np.unpackbits(apart, count=pairs) == 0
+        differences = np.packbits(bits[:, :pairs] ^ bits[:, lag:active], axis=1)
+        blocks = range(0, pairs, _BLOCK_PAIRS)
+        apart = [
+            _beyond(differences[:, at // 8 : (at + _BLOCK_PAIRS) // 8], reach, min(_BLOCK_PAIRS, pairs - at)) for at in blocks
+        ]
+        close = np.unpackbits(np.concatenate(apart), count=pairs) == 0
         left = np.flatnonzero(close & (bucket[:pairs] == bucket[lag:active]))
         left = left[root[left] != root[left + lag]]
         if len(left):
@@ -165,9 +175,12 @@ def close_fingerprint_links(marks: DataFrame, reach: int = REACH) -> DataFrame:
     other, directly or through further links; they are a few for each
     fingerprint, not one for each close pair.
     """
+    # the fingerprints are few bytes, but give many rows
+    tasks = -(-marks.count() // _TASK_MARKS)
     keys = F.array(*(F.col("fingerprint").bitwiseAND(F.lit(mask)) for mask in _bucket_masks(reach)))
     buckets = (
         marks.where(F.col("first_id").isNotNull())
+        .repartition(max(1, tasks), "fingerprint")
         .select("fingerprint", "first_id", F.posexplode(keys).alias("choice", "key"))
         .groupBy("choice", "key")
         .agg(F.collect_list(F.struct("fingerprint", "first_id")).alias("members"))
