@@ -4,7 +4,8 @@ Notices are known by their word shingles. Windows as long as a notice slide
 over a text, overlapping by three quarters, so one of them covers nearly all
 of a notice wherever it stands. A window and a notice that share a band of
 minimal hashes are a candidate, which the share of the notice's shingles that
-the place really has then confirms.
+the place really has then confirms. Where several notices fit one place, as
+those of two versions of a licence do, the best fit decides.
 
 A window can share a minimal hash with a notice only if it holds that very
 shingle, so windows are formed only around such shingles.
@@ -14,11 +15,16 @@ Notices shorter than a shingle are looked up whole, word for word.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from slotwise.llm.tables import settle
 
+_GNU = (
+    "you can redistribute it and/or modify it under the terms of the GNU {name} General Public License as published by "
+    "the Free Software Foundation, either version {version} of the License"
+)
+
 # Notices by which texts and programs state their licence.
 NOTICES = {
     "Apache-2.0": (
@@ -31,25 +37,56 @@ NOTICES = {
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
         "associated documentation files (the Software), to deal in the Software without restriction",
     ),
+    "ISC": (
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
+        "hereby granted, provided that the above copyright notice and this permission notice appear in all copies",
+    ),
+    "GPL-2.0": (
+        "This work is licensed under the GNU General Public License, version 2.",
+        "This program is free software; " + _GNU.format(name="", version="2"),
+    ),
     "GPL-3.0": (
         "This work is licensed under the GNU General Public License, version 3.",
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
-        "General Public License as published by the Free Software Foundation, either version 3 of the License",
+        "This program is free software: " + _GNU.format(name="", version="3"),
     ),
+    "LGPL-2.1": ("This library is free software; " + _GNU.format(name="Lesser", version="2.1"),),
+    "LGPL-3.0": ("This program is free software: " + _GNU.format(name="Lesser", version="3"),),
+    "AGPL-3.0": ("This program is free software: " + _GNU.format(name="Affero", version="3"),),
     "BSD": (
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
         "that the following conditions are met",
     ),
+    "MPL-1.1": (
+        "The contents of this file are subject to the Mozilla Public License Version 1.1 (the License); you may not "
+        "use this file except in compliance with the License",
+    ),
     "MPL-2.0": ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",),
-    "CC-BY-4.0": (
-        "Licensed under CC BY 4.0.",
-        "This work is licensed under a Creative Commons Attribution 4.0 International License",
+    "EPL-2.0": (
+        "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0",
+    ),
+    "BSL-1.0": ("Distributed under the Boost Software License, Version 1.0.",),
+    "Zlib": (
+        "This software is provided as-is, without any express or implied warranty. In no event will the authors be "
+        "held liable for any damages arising from the use of this software",
+    ),
+    "Unlicense": ("This is free and unencumbered software released into the public domain.",),
+    "CC0-1.0": (
+        "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work",
     ),
-    "CC-BY-SA-4.0": ("Licensed under CC BY-SA 4.0.",),
-    "CC-BY-NC-4.0": ("Licensed under CC BY-NC 4.0.",),
     "All-Rights-Reserved": ("All rights reserved.",),
 }
 
+# Creative Commons licences have a notice for each set of conditions and version.
+_CONDITIONS = {"BY": "Attribution", "SA": "ShareAlike", "NC": "NonCommercial", "ND": "NoDerivatives"}
+_VERSIONS = {"2.0": "Generic", "2.5": "Generic", "3.0": "Unported", "4.0": "International"}
+for _set in ("BY", "BY-SA", "BY-NC", "BY-ND", "BY-NC-SA", "BY-NC-ND"):
+    for _version, _region in _VERSIONS.items():
+        _named = "-".join(map(_CONDITIONS.get, _set.split("-")))
+        NOTICES[f"CC-{_set}-{_version}"] = (
+            f"Licensed under CC {_set} {_version}.",
+            f"This work is licensed under a Creative Commons {_named} {_version} {_region} License",
+        )
+
 SHINGLE_WORDS = 5
 CONTAINMENT = 0.8
 
@@ -128,14 +165,35 @@ def _short_notices(docs: DataFrame, notices: dict[str, tuple[str, ...]]) -> Data
     return every.where("start >= 0").select("doc_id", "license", F.lit(1.0).alias("containment"), "start")
 
 
+def _best_fits(fits: DataFrame, reach: int) -> DataFrame:
+    """``fits`` without those that another notice beats at the same place: one
+    that covers half of the shorter of both, and has a greater share of its
+    shingles there or, if they are equal, is longer. No notice is longer than
+    ``reach``, so only fits that begin nearby are compared."""
+    rank = lambda fit: F.struct(fit["containment"], fit["length"])
+    end = lambda fit: fit["start"] + fit["length"]
+    near = Window.partitionBy("doc_id").orderBy("start").rangeBetween(-reach, reach)
+    own = F.struct("containment", "length", "start", "license")
+
+    def beats(other: Column) -> Column:
+        shared = F.least(end(other), end(F.col("own"))) - F.greatest(other["start"], F.col("own.start"))
+        return (
+            (other["license"] != F.col("own.license"))
+            & (shared * 2 >= F.least(other["length"], F.col("own.length")))
+            & (rank(other) > rank(F.col("own")))
+        )
+
+    return fits.withColumn("own", own).withColumn("near", F.collect_set("own").over(near)).where(~F.exists("near", beats))
+
+
 def find_licenses(
     docs: DataFrame, notices: dict[str, tuple[str, ...]] = NOTICES, containment: float = CONTAINMENT
 ) -> DataFrame:
     """``(doc_id, license, containment, first_word)``: licences that documents state.
 
     One row for each document and licence of which at least one notice has
-    ``containment`` of its shingles in one place; ``first_word`` is about where
-    the first such place begins. Documents without a notice, null and empty
+    ``containment`` of its shingles in one place and fits there better than any
+    other; ``first_word`` is about where the first such place begins. Documents without a notice, null and empty
     texts give no row. Repeated rows of a document count once. Notices of
     fewer than ``SHINGLE_WORDS`` words must stand there word for word.
     """
@@ -177,10 +235,15 @@ def find_licenses(
     )
     bands = known.select("license", "notice", "length", F.explode("bands").alias("band"))
     share = F.size(F.array_intersect("notice", "around")) / F.size("notice")
-    return (
+    fits = (
         windows.join(F.broadcast(bands), ["length", "band"])
         .withColumn("containment", share)
         .where(F.col("containment") >= containment)
+        .select("doc_id", "license", "containment", "length", "start")
+        .distinct()
+    )
+    return (
+        _best_fits(fits, max(lengths, default=1))
         .select("doc_id", "license", "containment", "start")
         .union(_short_notices(docs, notices))
         .groupBy("doc_id", "license")

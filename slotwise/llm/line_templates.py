@@ -93,9 +93,9 @@ def line_templates(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", F.xxhash64("text").alias("text_hash"), parsed)
 
 
-def _lines_with_company(lines: DataFrame) -> DataFrame:
+def _lines_with_company(lines: DataFrame, counts: DataFrame) -> DataFrame:
     """``(template, first_doc, words)`` of lines that share a first node, in
-    either tree, with another template."""
+    either tree, with another template. ``counts`` tells their first documents."""
     words = F.col("words")
     nodes = F.array(*(F.struct(F.lit(end).alias("end"), _node(words, 0, end).alias("node")) for end in (False, True)))
     placed = lines.where(F.size("words") >= VARIABLE_ONE_IN).select("template", F.inline(nodes))
@@ -104,11 +104,10 @@ def _lines_with_company(lines: DataFrame) -> DataFrame:
     )
     shared = settle(shared.where("low < high").select(F.xxhash64("end", "node").alias("node"), "n"), "shared-nodes")
     wanted = join_frequent(placed.select("template", F.xxhash64("end", "node").alias("node")), shared, "node")
-    return (
-        lines.join(wanted.select("template").distinct(), "template", "left_semi")
-        .groupBy("template")
-        .agg(F.min("doc_id").alias("first_doc"), F.first("words").alias("words"))
-    )
+    # one copy of each is enough, so frequent lines don't meet in one task
+    first = counts.join(wanted.select("template").distinct(), "template", "left_semi")
+    copies = lines.join(first.select("template", F.col("first_doc").alias("doc_id")), ["template", "doc_id"])
+    return copies.groupBy("template").agg(F.min("doc_id").alias("first_doc"), F.first("words").alias("words"))
 
 
 def _down_the_tree(lines: DataFrame, from_end: bool) -> DataFrame:
@@ -139,9 +138,9 @@ def _down_the_tree(lines: DataFrame, from_end: bool) -> DataFrame:
     return reduce(DataFrame.unionByName, gone)
 
 
-def varied_templates(lines: DataFrame) -> DataFrame:
+def varied_templates(lines: DataFrame, counts: DataFrame) -> DataFrame:
     """``(template)`` of lines for which an alike line of an earlier document stays."""
-    pool = settle(_lines_with_company(lines), "lines-with-company")
+    pool = settle(_lines_with_company(lines, counts), "lines-with-company")
     forward = _down_the_tree(pool.withColumn("holds", F.lit(False)), from_end=False)
     holders = forward.select(F.col("kept").alias("template")).distinct().withColumn("holds", F.lit(True))
     left = pool.join(forward, "template", "left_anti").join(holders, "template", "left")
@@ -156,10 +155,11 @@ def recurring_lines(docs: DataFrame) -> DataFrame:
     one document is not listed, nor are lines of null texts or null ids.
     """
     lines = settle(line_templates(docs.where("doc_id is not null")), "line-templates")
-    varied = varied_templates(lines).withColumn("varied", F.lit(True))
     counts = lines.groupBy("template").agg(
         F.count("*").alias("n"), F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc")
     )
+    counts = settle(counts, "template-counts")
+    varied = varied_templates(lines, counts).withColumn("varied", F.lit(True))
     again = counts.join(varied, "template", "left").where("varied or first_doc < last_doc").drop("last_doc")
     places = lines.select("doc_id", "text_hash", "line_no", "template")
     found = join_frequent(places, settle(again, "recurring-templates"), "template")
