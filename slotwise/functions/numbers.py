@@ -17,8 +17,9 @@ NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # White space stripped around a value before it is read as a number.
 WHITE_SPACE = " \t\n\r\f\u000b"
 
-# Fahrenheit readings are held exactly as decimals with six places.
-FAHRENHEIT_TYPE = "decimal(24,6)"
+# Fahrenheit readings are held exactly as decimals, with all digits that sensors
+# send and a double tells apart.
+FAHRENHEIT_TYPE = "decimal(26,12)"
 
 # Hundredths of a degree are whole numbers of 64 bits up to here, and far beyond.
 EXACT_LIMIT = 1e13
@@ -56,8 +57,11 @@ def celsius(fahrenheit: Column) -> Column:
 
 
 def presence_count(value: Column) -> Column:
-    """A presence reading truncated toward zero, or null."""
-    return finite_number(value).try_cast("long")
+    """A presence reading truncated toward zero, or null. A number too large
+    for 64 bits stays at the largest or smallest such integer."""
+    number = finite_number(value)
+    limit = F.when(number > 0, F.lit(_LONG_MAX)).when(number < 0, F.lit(-_LONG_MAX))
+    return F.coalesce(number.try_cast("long"), limit)
 
 
 def int_div(a: Column, b: Column) -> Column:
@@ -82,10 +86,11 @@ def celsius_hundredths(fahrenheit_sum: Column, count: Column) -> Column:
     """Mean Celsius value of ``count`` readings whose exact Fahrenheit values
     sum to ``fahrenheit_sum``, in hundredths of a degree, rounded half away
     from zero. The mean is 5 (S - 32 n) / (9 n); in hundredths that is
-    500 (S - 32 n) / (9 n)."""
+    500 (S - 32 n) / (9 n). Both sides are taken in millionths, because decimal
+    arithmetic keeps no more than six places of large numbers."""
     n = count.cast("decimal(20,0)")
-    num = (fahrenheit_sum - n * F.lit(32)) * F.lit(500)
-    return F.when(count > 0, round_ratio(num, n * F.lit(9)))
+    num = (fahrenheit_sum * F.lit(1_000_000) - n * F.lit(32_000_000)) * F.lit(500)
+    return F.when(count > 0, round_ratio(num, n * F.lit(9_000_000)))
 
 
 def celsius_rounded(fahrenheit_sum: Column, count: Column, double_sum: Column | None = None) -> Column:

@@ -82,8 +82,8 @@ SELECT day, CAST(rank AS INTEGER) AS rank, Location, TempAvg FROM r WHERE rank <
 ROOM_HOUR_PROFILE_PIVOT_SQL = (
     f"""
 {_ROOM_MEASURES},
-ph AS (SELECT Location, (ts_us % 86400000000) // {_HOUR} AS hod, {rounded_celsius("sum(f6)", "count(f6)")} AS m
-       FROM rm WHERE f6 IS NOT NULL GROUP BY ALL)
+ph AS (SELECT Location, (ts_us % 86400000000) // {_HOUR} AS hod, {rounded_celsius("sum(f12)", "count(f12)")} AS m
+       FROM rm WHERE f12 IS NOT NULL GROUP BY ALL)
 SELECT Location, """
     + ", ".join(f"max(m) FILTER (WHERE hod = {h}) AS h{h:02d}" for h in range(24))
     + """
@@ -115,8 +115,8 @@ FROM o GROUP BY Location, run
 ASOF_TEMPERATURE_FOR_PRESENCE_SQL = f"""
 {_RANGE_MEASURES},
 p AS (SELECT sensor_id, ts_us, location_id FROM measures WHERE channel_type = 'presence' AND presence > 0),
-t AS (SELECT sensor_id AS ts_sensor, ts_us AS t_us, location_id, {rounded_celsius("f6", "1")} AS temp_c
-      FROM measures WHERE channel_type = 'temperature' AND f6 IS NOT NULL),
+t AS (SELECT sensor_id AS ts_sensor, ts_us AS t_us, location_id, {rounded_celsius("f12", "1")} AS temp_c
+      FROM measures WHERE channel_type = 'temperature' AND f12 IS NOT NULL),
 ranked AS (
   SELECT p.sensor_id, p.ts_us, p.location_id, t.t_us, t.ts_sensor, t.temp_c,
     row_number() OVER (PARTITION BY p.sensor_id, p.ts_us, p.location_id ORDER BY t.t_us DESC NULLS LAST, t.ts_sensor) AS rn
@@ -129,25 +129,25 @@ FROM ranked WHERE rn = 1
 
 SITE_FLOOR_ROLLUP_SQL = f"""
 {_ROOM_MEASURES},
-pr AS (SELECT site, floor, Location, sum(f6) AS s6, count(f6) AS n FROM rm WHERE f6 IS NOT NULL GROUP BY ALL),
-g AS (SELECT site, floor, sum(s6) AS s6, sum(n) AS n, count(*) AS rooms, GROUPING(site, floor) AS gid
+pr AS (SELECT site, floor, Location, sum(f12) AS s12, count(f12) AS n FROM rm WHERE f12 IS NOT NULL GROUP BY ALL),
+g AS (SELECT site, floor, sum(s12) AS s12, sum(n) AS n, count(*) AS rooms, GROUPING(site, floor) AS gid
       FROM pr GROUP BY ROLLUP (site, floor))
 SELECT CASE gid WHEN 0 THEN 'floor' WHEN 1 THEN 'site' ELSE 'all' END AS level, site, floor,
-  {rounded_celsius("s6", "n")} AS temp_avg, CAST(n AS BIGINT) AS temp_cnt, rooms
+  {rounded_celsius("s12", "n")} AS temp_avg, CAST(n AS BIGINT) AS temp_cnt, rooms
 FROM g
 """
 
 SITE_DAILY_REPORT_SQL = f"""
 {_ROOM_MEASURES},
 d AS (SELECT *, {utc_date_sql("ts_us")} AS day FROM rm),
-pr AS (SELECT site, day, Location, sum(f6) AS s6, count(f6) AS n, min(f6) AS lo, max(f6) AS hi, sum(presence) AS p
+pr AS (SELECT site, day, Location, sum(f12) AS s12, count(f12) AS n, min(f12) AS lo, max(f12) AS hi, sum(presence) AS p
        FROM d GROUP BY ALL),
-ps AS (SELECT site, day, sum(s6) AS s6, sum(n) AS n, min(lo) AS lo, max(hi) AS hi, coalesce(sum(p), 0) AS p,
+ps AS (SELECT site, day, sum(s12) AS s12, sum(n) AS n, min(lo) AS lo, max(hi) AS hi, coalesce(sum(p), 0) AS p,
          count(*) FILTER (WHERE p > 0) AS occ FROM pr GROUP BY ALL),
 grid AS (SELECT DISTINCT r.site, CAST(make_timestamptz({_R0}) AS DATE) + CAST(g.generate_series AS INTEGER) AS day
          FROM rooms r, generate_series(0, 23) g)
 SELECT grid.site, grid.day, {rounded_celsius("lo", "1")} AS TempMin, {rounded_celsius("hi", "1")} AS TempMax,
-  {rounded_celsius("s6", "coalesce(n, 0)")} AS TempAvg, CAST(coalesce(n, 0) AS BIGINT) AS TempCnt,
+  {rounded_celsius("s12", "coalesce(n, 0)")} AS TempAvg, CAST(coalesce(n, 0) AS BIGINT) AS TempCnt,
   CAST(coalesce(p, 0) AS BIGINT) AS PresenceCnt, CAST(coalesce(occ, 0) AS BIGINT) AS occupied_rooms
 FROM grid LEFT JOIN ps USING (site, day)
 """
@@ -164,10 +164,10 @@ FROM b GROUP BY ALL
 SENSOR_SPREAD_PER_SLOT_SQL = f"""
 {_RANGE_MEASURES},
 ps AS (SELECT {_R0} + (ts_us - {_R0}) // 900000000 * 900000000 AS slot_us, location_id AS Location, sensor_id,
-         sum(f6) AS s6, CAST(count(f6) AS HUGEINT) AS n FROM measures WHERE f6 IS NOT NULL AND location_id IS NOT NULL GROUP BY ALL),
+         sum(f12) AS s12, CAST(count(f12) AS HUGEINT) AS n FROM measures WHERE f12 IS NOT NULL AND location_id IS NOT NULL GROUP BY ALL),
 sl AS (SELECT slot_us, Location, count(*) AS sensors,
-         arg_max(struct_pack(s := s6, n := n), CAST(s6 AS DOUBLE) / CAST(n AS DOUBLE)) AS hi,
-         arg_min(struct_pack(s := s6, n := n), CAST(s6 AS DOUBLE) / CAST(n AS DOUBLE)) AS lo
+         arg_max(struct_pack(s := s12, n := n), CAST(s12 AS DOUBLE) / CAST(n AS DOUBLE)) AS hi,
+         arg_min(struct_pack(s := s12, n := n), CAST(s12 AS DOUBLE) / CAST(n AS DOUBLE)) AS lo
        FROM ps GROUP BY ALL),
 x AS (SELECT *, hi.s * lo.n - lo.s * hi.n AS cr, 9 * hi.n * lo.n * 1000000 AS den FROM sl)
 SELECT make_timestamptz(slot_us) AS TimeSlotStart, Location, sensors,
@@ -189,10 +189,10 @@ FROM g
 
 EXACT_ROOM_MEDIAN_DAILY_SQL = f"""
 {_ROOM_MEASURES},
-d AS (SELECT Location, {utc_date_sql("ts_us")} AS day, f6 FROM rm WHERE f6 IS NOT NULL),
-r AS (SELECT *, row_number() OVER (PARTITION BY Location, day ORDER BY f6) AS rn, count(*) OVER (PARTITION BY Location, day) AS n FROM d),
+d AS (SELECT Location, {utc_date_sql("ts_us")} AS day, f12 FROM rm WHERE f12 IS NOT NULL),
+r AS (SELECT *, row_number() OVER (PARTITION BY Location, day ORDER BY f12) AS rn, count(*) OVER (PARTITION BY Location, day) AS n FROM d),
 m AS (SELECT Location, day, any_value(n) AS temp_cnt,
-        min(f6) FILTER (WHERE rn = (n + 1) // 2) AS lo, min(f6) FILTER (WHERE rn = n // 2 + 1) AS hi FROM r GROUP BY ALL)
+        min(f12) FILTER (WHERE rn = (n + 1) // 2) AS lo, min(f12) FILTER (WHERE rn = n // 2 + 1) AS hi FROM r GROUP BY ALL)
 SELECT Location, day, temp_cnt,
   CAST(sign(lo + hi - 64000000) * ((2 * abs(500 * (lo + hi - 64000000)) + 18000000) // (2 * 18000000)) AS DOUBLE) / 100.0 AS median
 FROM m
@@ -202,8 +202,8 @@ SENSOR_CALIBRATION_OFFSETS_SQL = f"""
 {_RANGE_MEASURES},
 means AS (
   SELECT ts_us // 900000000 AS slot, location_id AS Location, sensor_id,
-    (CAST(sum(f6) AS DOUBLE) / 1000000 / count(f6) - 32) / 1.8 AS t
-  FROM measures WHERE f6 IS NOT NULL AND location_id IS NOT NULL GROUP BY ALL
+    (CAST(sum(f12) AS DOUBLE) / 1000000000000 / count(f12) - 32) / 1.8 AS t
+  FROM measures WHERE f12 IS NOT NULL AND location_id IS NOT NULL GROUP BY ALL
 ),
 deviations AS (
   SELECT a.sensor_id, a.Location, any_value(a.t) - avg(b.t) AS d

@@ -127,7 +127,7 @@ SELECT sensor_id, day, rows, rows / sum(rows) OVER (PARTITION BY day) AS share F
 TEMPERATURE_FAULTS_SQL = f"""
 {_BASE}, {measures_cte()}
 SELECT sensor_id, channel_id, make_timestamptz(ts_us) AS ts, value, celsius, location_id AS Location
-FROM measures WHERE f6 IS NOT NULL AND (celsius < -30 OR celsius > 60)
+FROM measures WHERE f12 IS NOT NULL AND (celsius < -30 OR celsius > 60)
 """
 
 SENSOR_CHANNEL_INVENTORY_SQL = f"""

@@ -13,16 +13,13 @@ from slotwise.operators.measures import typed_measurements as measure
 from slotwise.schemas import TYPED_BY_DAY
 from slotwise.sources import tables
 
-# Files that a day of the reading table is spread over at most.
-FILES_A_DAY = 16
-
 
 def write_typed_readings(raw: DataFrame, table_dir: str, quarantine_dir: str) -> None:
     """Write the typed reading table, partitioned by UTC day of the reading so
     that date-range reads prune files, and the quarantined rows beside it."""
     typed = ingest.ingest_readings(raw).withColumn("day", utc_date(F.col("ts")))
-    # a day goes to a few tasks, by sensor, so that it becomes a few files
-    clustered = typed.repartition("day", F.pmod(F.xxhash64("sensor_id"), F.lit(FILES_A_DAY)))
+    # Spark splits large days over several tasks and leaves small ones in one file
+    clustered = typed.hint("rebalance", F.col("day"))
     clustered.write.mode("overwrite").partitionBy("day").parquet(table_dir)
     ingest.quarantine_readings(raw).write.mode("overwrite").parquet(quarantine_dir)
 

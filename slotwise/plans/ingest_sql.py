@@ -38,5 +38,5 @@ SELECT sensor_id, channel_id, channel_type, location_id, 'duplicate' FROM ranked
 TYPED_MEASUREMENTS_SQL = f"""
 WITH {TYPED_READINGS_CTE}, {CLEAN_CHANNELS_CTE}, {measures_cte()}
 SELECT sensor_id, channel_id, make_timestamptz(ts_us) AS ts, location_id AS Location, channel_type, celsius, presence
-FROM measures WHERE f6 IS NOT NULL OR presence IS NOT NULL
+FROM measures WHERE f12 IS NOT NULL OR presence IS NOT NULL
 """

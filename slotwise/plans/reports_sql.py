@@ -12,10 +12,10 @@ def slot_stats_cte(start_us: int, end_us: int) -> str:
     return f"""
 slot_stats AS (
   SELECT {start_us} + (ts_us - {start_us}) // {_SLOT} * {_SLOT} AS slot_us, location_id AS Location,
-    {rounded_celsius("min(f6)", "1")} AS TempMin,
-    {rounded_celsius("max(f6)", "1")} AS TempMax,
-    {rounded_celsius("sum(f6)", "count(f6)")} AS TempAvg,
-    count(f6) AS TempCnt,
+    {rounded_celsius("min(f12)", "1")} AS TempMin,
+    {rounded_celsius("max(f12)", "1")} AS TempMax,
+    {rounded_celsius("sum(f12)", "count(f12)")} AS TempAvg,
+    count(f12) AS TempCnt,
     CAST(coalesce(sum(presence), 0) AS BIGINT) AS PresenceCnt,
     count(presence) AS PresenceN
   FROM measures GROUP BY ALL

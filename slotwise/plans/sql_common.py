@@ -50,7 +50,7 @@ NUMBER_TEXT = r"""CASE WHEN regexp_full_match(trim(value, ' ' || chr(9) || chr(1
 
 
 def measures_cte(start_us: int | None = None, end_us: int | None = None) -> str:
-    """Temperature (micro-degrees Fahrenheit as an integer, and Celsius) and
+    """Temperature (Fahrenheit times 10^12 as an integer, and Celsius) and
     presence of typed readings joined to the catalogue, optionally in a range."""
     where = "" if start_us is None else f"WHERE t.ts_us >= {start_us} AND t.ts_us < {end_us}"
     return rf"""
@@ -61,7 +61,7 @@ numbered AS (
 ),
 measures AS (
   SELECT sensor_id, channel_id, ts_us, value, received_at, channel_type, location_id,
-    CASE WHEN channel_type = 'temperature' THEN CAST(TRY_CAST(num AS DECIMAL(24,6)) * 1000000 AS HUGEINT) END AS f6,
+    CASE WHEN channel_type = 'temperature' THEN CAST(TRY_CAST(num AS DECIMAL(24,12)) * CAST(1000000000000 AS DECIMAL(13,0)) AS HUGEINT) END AS f12,
     CASE WHEN channel_type = 'temperature' THEN (CAST(num AS DOUBLE) - 32) / 1.8 END AS celsius,
     CASE WHEN channel_type = 'presence' THEN CAST(trunc(CAST(num AS DOUBLE)) AS BIGINT) END AS presence
   FROM numbered
@@ -69,11 +69,11 @@ measures AS (
 )"""
 
 
-def rounded_celsius(sum6: str, n: str) -> str:
-    """Mean Celsius of readings whose micro-Fahrenheit sum to ``sum6``, rounded
+def rounded_celsius(sum12: str, n: str) -> str:
+    """Mean Celsius of readings whose ``f12`` sum to ``sum12``, rounded
     half away from zero to 2 places (exact integer arithmetic)."""
-    p = f"(5 * (({sum6}) - 32000000 * CAST({n} AS HUGEINT)))"
-    q = f"(90000 * CAST({n} AS HUGEINT))"
+    p = f"(5 * (({sum12}) - 32000000000000 * CAST({n} AS HUGEINT)))"
+    q = f"(90000000000 * CAST({n} AS HUGEINT))"
     return f"(CASE WHEN {n} > 0 THEN CAST(sign({p}) * ((2 * abs({p}) + {q}) // (2 * {q})) AS DOUBLE) / 100.0 END)"
 
 

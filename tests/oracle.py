@@ -62,11 +62,19 @@ def duck_rows(con, sql: str) -> tuple[list[str], list[tuple]]:
     return list(pdf.columns), _rows(pdf)
 
 
-def assert_same(df, con, sql: str) -> int:
+def _same(a, b, tolerance: float) -> bool:
+    if tolerance and isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=tolerance)
+    return a == b
+
+
+def assert_same(df, con, sql: str, tolerance: float = 0.0) -> int:
+    """``tolerance`` is a relative one, for doubles whose last digits depend on
+    the order in which parts of a sum are added."""
     s_cols, s_rows = spark_rows(df)
     d_cols, d_rows = duck_rows(con, sql)
     assert [c.lower() for c in s_cols] == [c.lower() for c in d_cols], (s_cols, d_cols)
     assert len(s_rows) == len(d_rows), (len(s_rows), len(d_rows))
-    diffs = [(a, b) for a, b in zip(s_rows, d_rows) if a != b]
+    diffs = [(a, b) for a, b in zip(s_rows, d_rows) if not all(_same(x, y, tolerance) for x, y in zip(a, b))]
     assert not diffs, diffs[:5]
     return len(s_rows)

@@ -53,6 +53,8 @@ def test_number_text(spark):
 
 def test_presence_truncates_toward_zero(spark):
     assert _one(spark, numbers.presence_count(F.col("x")), [("1.7",), ("-1.7",), ("2",), ("x",)]) == [1, -1, 2, None]
+    largest = 2**63 - 1
+    assert _one(spark, numbers.presence_count(F.col("x")), [("1e19",), ("-1e300",), ("1e999",)]) == [largest, -largest, None]
 
 
 @pytest.mark.parametrize(
@@ -64,11 +66,13 @@ def test_presence_truncates_toward_zero(spark):
         ("31.775", 1, -0.13),  # -0.125 exactly: half away from zero
         ("68.009", 1, 20.01),  # 20.005 exactly
         ("68.008", 1, 20.0),
+        ("68.0089999", 1, 20.0),
+        ("68.008999999999", 1, 20.0),
     ],
 )
 def test_celsius_rounding_is_exact(spark, fahrenheit, n, expected):
     df = spark.createDataFrame([(fahrenheit, n)], "f string, n long")
-    got = df.select(numbers.celsius_rounded(F.col("f").cast("decimal(24,6)"), F.col("n"))).first()[0]
+    got = df.select(numbers.celsius_rounded(F.col("f").cast(numbers.FAHRENHEIT_TYPE), F.col("n"))).first()[0]
     assert got == expected
 
 

@@ -64,6 +64,18 @@ def test_extreme_and_long_temperatures(spark):
     assert sorted(r.value for r in audits.temperature_faults(spark, path).collect()) == ["1e19", "999999999999999999"]
 
 
+def test_all_digits_count_and_large_presences_occupy(spark):
+    rows = [
+        ("S1", "100", "2024-03-04 00:01:00", "68.0089999"),  # 20.0049999... degrees Celsius
+        ("S1", "300", "2024-03-04 00:02:00", "1e19"),
+        ("S2", "300", "2024-03-04 00:16:00", "3"),
+    ]
+    report = slot_report(readings(spark, rows), spark.createDataFrame(CATALOGUE, CHANNELS), locations=["Room 0"])
+    first, second = report.orderBy("TimeSlotStart").limit(2).collect()
+    assert (first.TempMin, first.TempMax, first.TempAvg) == (20.0, 20.0, 20.0)
+    assert (first.Presence, first.PresenceCnt, second.PresenceCnt) == (True, 2**63 - 1, 3)
+
+
 def test_channels_are_chosen_below_the_shuffle(spark):
     report = slot_report(readings(spark, [("S1", "100", "2024-03-04 00:01:00", "68")]), spark.createDataFrame(CATALOGUE, CHANNELS))
     plan = report._jdf.queryExecution().optimizedPlan().toString()
