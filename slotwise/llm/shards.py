@@ -13,7 +13,9 @@ from heapq import heapify, heapreplace
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from slotwise.config import fresh_dir
 from slotwise.llm.tables import settle
+from slotwise.streaming.common import read_if_exists
 
 SLOTS = 4096
 
@@ -83,8 +85,8 @@ def slot_sizes(records: DataFrame) -> tuple[dict[int, int], dict[int, int]]:
     return {r.virtual_slot: r.bytes for r in rows}, {r.virtual_slot: r.records for r in rows}
 
 
-def slot_map(spark: SparkSession, owners: list[int], slot_records: dict[int, int], version: int) -> DataFrame:
-    """The map as a table ``(version, virtual_slot, shard, first_position)``.
+def slot_map(spark: SparkSession, owners: list[int], slot_records: dict[int, int], version: int, map_dir: str) -> DataFrame:
+    """The map, written to ``map_dir`` beside its earlier versions, as a table ``(version, virtual_slot, shard, first_position)``.
 
     ``first_position`` is how many records of the same shard lie in earlier
     slots. The table has one row for each slot, whatever the input's size.
@@ -94,10 +96,22 @@ def slot_map(spark: SparkSession, owners: list[int], slot_records: dict[int, int
         rows.append(f"({version}, {slot}, {shard}, {filled.get(shard, 0)}L)")
         filled[shard] = filled.get(shard, 0) + slot_records.get(slot, 0)
     names = "version, virtual_slot, shard, first_position"
-    return settle(spark.sql(f"SELECT * FROM VALUES {', '.join(rows)} AS slots({names})"), f"slot-map-v{version}")
+    table = spark.sql(f"SELECT * FROM VALUES {', '.join(rows)} AS slots({names})")
+    table.coalesce(1).write.parquet(f"{map_dir}/map_version={version}")
+    return spark.read.schema(table.schema).parquet(f"{map_dir}/map_version={version}")
 
 
-def shard_documents(docs: DataFrame, shards: int, slots: int = SLOTS) -> DataFrame:
+def latest_owners(spark: SparkSession, map_dir: str) -> tuple[int, list[int]]:
+    """The latest version of the stored map and its owner of each slot; 0 and
+    none if there is no map yet."""
+    maps = read_if_exists(spark, map_dir)
+    version = maps and maps.agg(F.max("version")).first()[0]
+    if version is None:
+        return 0, []
+    return version, [row.shard for row in maps.where(F.col("version") == version).orderBy("virtual_slot").collect()]
+
+
+def shard_documents(docs: DataFrame, shards: int, slots: int = SLOTS, map_dir: str | None = None) -> DataFrame:
     """``(doc_id, size, text_crc32, shard, position)`` for every row of ``docs``.
 
     ``size`` is the text's UTF-8 bytes plus eight for the record, a null text
@@ -105,10 +119,20 @@ def shard_documents(docs: DataFrame, shards: int, slots: int = SLOTS) -> DataFra
     ``position`` numbers the records of each shard from 0 without gaps. Rows
     with a null ``doc_id`` are dealt by their text; equal rows share a slot.
     An empty table gives an empty one.
+
+    ``map_dir`` is where the slot map is kept. If it has a map of an earlier
+    run, a new version of that is made, in which only so many slots move as it
+    takes to even out the shards, also when their number has changed. A map
+    keeps its number of slots.
     """
+    spark = docs.sparkSession
+    map_dir = map_dir or fresh_dir(spark, "slot-map")
+    version, earlier = latest_owners(spark, map_dir)
+    slots = len(earlier) or slots
     records = settle(sized_records(docs, slots), "sized-records")
     slot_bytes, slot_records = slot_sizes(records)
-    owners = slot_map(docs.sparkSession, first_map(slot_bytes, shards, slots), slot_records, version=1)
+    owned = edited_map(earlier, slot_bytes, shards) if earlier else first_map(slot_bytes, shards, slots)
+    owners = slot_map(spark, owned, slot_records, version + 1, map_dir)
     in_slot = F.row_number().over(Window.partitionBy("virtual_slot").orderBy("doc_id", "text_crc32", "size")) - 1
     return (
         records.withColumn("in_slot", in_slot)

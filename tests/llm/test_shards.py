@@ -1,5 +1,6 @@
 """Shards of equal size, and maps that change little."""
 
+import tempfile
 from collections import Counter
 from zlib import crc32
 
@@ -42,3 +43,21 @@ def test_rebalancing_moves_few_slots():
     for slot, shard in enumerate(shrunk):
         loads[shard] += sizes[slot]
     assert max(loads.values()) <= 1.02 * sum(loads.values()) / 7
+
+
+def test_later_runs_edit_the_stored_map(spark, table, prose):
+    texts = [prose(5 + i * 37 % 200, i) for i in range(1500)]
+    map_dir = tempfile.mkdtemp(prefix="slot-map-")
+    owners = []
+    for count, shards in ((1400, 5), (1500, 5), (1500, 6)):
+        rows = shard_documents(table(texts[:count]), shards, map_dir=map_dir).collect()
+        loads = Counter()
+        for r in rows:
+            loads[r.shard] += r.size
+        assert len(loads) == shards and max(loads.values()) < 1.02 * sum(loads.values()) / shards
+        owners.append({r.doc_id: r.shard for r in rows})
+    stored = spark.read.parquet(map_dir)
+    assert sorted(r.version for r in stored.select("version").distinct().collect()) == [1, 2, 3]
+    moved = [sum(before[i] != after[i] for i in before) for before, after in zip(owners, owners[1:])]
+    assert moved[0] < 1400 * 0.05
+    assert moved[1] < 1500 / 6 * 1.3
