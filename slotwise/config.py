@@ -26,6 +26,10 @@ REPORT_TO = "2024-03-28"
 SPAN_FROM = "2024-03-01"
 SPAN_TO = "2024-04-01"
 
+# Four weeks of readings sent at a fixed rate, for finding patterns.
+STEADY_FROM = "2024-04-01"
+STEADY_TO = "2024-04-29"
+
 SLOT_SECONDS = 15 * 60
 
 # A reading is late when it lands more than this long after it was taken.

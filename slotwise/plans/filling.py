@@ -19,11 +19,11 @@ def forward_filled_slot_temperature(spark: SparkSession, data_dir: str) -> DataF
     return filled.select("Location", "TimeSlotStart", F.col("carried").alias("temp"), F.col("age").alias("age_slots"))
 
 
-def interpolated_slot_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Empty slots of each room filled by straight-line interpolation between
-    the nearest earlier and later slots with temperatures, rounded half away
-    from zero to 2 places; ``filled`` marks the interpolated slots."""
-    report = slot_report_all_rooms(spark, data_dir)
+def interpolated_temperatures(report: DataFrame) -> DataFrame:
+    """``(Location, TimeSlotStart, temp, filled)``: a slot report's temperatures,
+    with empty slots filled by straight-line interpolation between the nearest
+    earlier and later slots with temperatures, rounded half away from zero to 2
+    places; ``filled`` marks those."""
     has_t = F.col("TempCnt") > 0
     line = interpolate_hundredths(report, "Location", F.unix_seconds("TimeSlotStart"), F.col("TempAvg"), has_t)
     return line.select(
@@ -32,3 +32,8 @@ def interpolated_slot_temperature(spark: SparkSession, data_dir: str) -> DataFra
         F.when(has_t, F.col("TempAvg")).otherwise(F.col("interpolated")).alias("temp"),
         (~has_t & F.col("interpolated").isNotNull()).alias("filled"),
     )
+
+
+def interpolated_slot_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The slot temperatures of each room without gaps between measured slots."""
+    return interpolated_temperatures(slot_report_all_rooms(spark, data_dir))

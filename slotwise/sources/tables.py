@@ -15,6 +15,10 @@ def readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "readings")
 
 
+def steady_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "steady_readings")
+
+
 def channels(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "channels")
 
