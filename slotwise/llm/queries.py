@@ -177,7 +177,7 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
     return find_secrets(owned).select(
         "doc_id",
-        *(count(lambda span, kind=kind: span["kind"] == kind).alias(f"n_{name}") for kind, name in enumerate(strict)),
+        *(count(lambda span: span["kind"] == kind).alias(f"n_{name}") for kind, name in enumerate(strict)),
         F.sha2(listed(F.filter("spans", lambda span: span["kind"] < len(strict))), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
         count(lambda span: span["live"]).alias("n_live"),
