@@ -418,13 +418,14 @@ def sensor_spread_per_slot(spark: SparkSession, data_dir: str, step_s: int = SLO
         *_fahrenheit_sums()
     )
     mean = F.col("_double") / F.col("_n")
-    exact = F.when(F.col("_exact") == F.col("_n"), F.col("_s"))
+    # in millionths, because products of decimals keep no more than six places
+    exact = F.when(F.col("_exact") == F.col("_n"), F.col("_s") * F.lit(1_000_000))
     pair = F.struct(exact.alias("_s"), F.col("_n").cast("decimal(20,0)").alias("_n"), mean.alias("_mean"))
     per_slot = per_sensor.groupBy("TimeSlotStart", "Location").agg(
         F.count(F.lit(1)).alias("sensors"), F.max_by(pair, mean).alias("_hi"), F.min_by(pair, mean).alias("_lo")
     )
     cross = F.col("_hi._s") * F.col("_lo._n") - F.col("_lo._s") * F.col("_hi._n")
-    den = F.col("_hi._n") * F.col("_lo._n") * F.lit(9)
+    den = F.col("_hi._n") * F.col("_lo._n") * F.lit(9_000_000)
     rough = (F.col("_hi._mean") - F.col("_lo._mean")) / 1.8
     spread = F.coalesce((round_ratio(cross * F.lit(500), den) / F.lit(100.0)).cast("double"), F.round(rough, 2))
     apart = F.coalesce(cross * F.lit(5) > den * F.lit(SPREAD_LIMIT), rough > SPREAD_LIMIT)

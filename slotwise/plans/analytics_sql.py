@@ -169,7 +169,7 @@ sl AS (SELECT slot_us, Location, count(*) AS sensors,
          arg_max(struct_pack(s := s12, n := n), CAST(s12 AS DOUBLE) / CAST(n AS DOUBLE)) AS hi,
          arg_min(struct_pack(s := s12, n := n), CAST(s12 AS DOUBLE) / CAST(n AS DOUBLE)) AS lo
        FROM ps GROUP BY ALL),
-x AS (SELECT *, hi.s * lo.n - lo.s * hi.n AS cr, 9 * hi.n * lo.n * 1000000 AS den FROM sl)
+x AS (SELECT *, hi.s * lo.n - lo.s * hi.n AS cr, 9 * hi.n * lo.n * 1000000000000 AS den FROM sl)
 SELECT make_timestamptz(slot_us) AS TimeSlotStart, Location, sensors,
   CAST(sign(cr) * ((2 * abs(500 * cr) + den) // (2 * den)) AS DOUBLE) / 100.0 AS spread
 FROM x WHERE sensors >= 2 AND 5 * cr > den
@@ -194,7 +194,7 @@ r AS (SELECT *, row_number() OVER (PARTITION BY Location, day ORDER BY f12) AS r
 m AS (SELECT Location, day, any_value(n) AS temp_cnt,
         min(f12) FILTER (WHERE rn = (n + 1) // 2) AS lo, min(f12) FILTER (WHERE rn = n // 2 + 1) AS hi FROM r GROUP BY ALL)
 SELECT Location, day, temp_cnt,
-  CAST(sign(lo + hi - 64000000) * ((2 * abs(500 * (lo + hi - 64000000)) + 18000000) // (2 * 18000000)) AS DOUBLE) / 100.0 AS median
+  {rounded_celsius("(lo + hi)", "2")} AS median
 FROM m
 """
 

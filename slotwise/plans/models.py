@@ -35,8 +35,7 @@ from slotwise.sources import tables
 # Days at the end of the range held out from training to score the
 # occupancy model.
 HOLDOUT_DAYS = 7
-# Clusters of daily temperature profiles, and the hours of the day a channel
-# must have data in to get a profile.
+# Clusters of daily temperature profiles.
 PROFILE_CLUSTERS = 4
 # A reading votes for a room only when the room's slot mean is this close, °C.
 MATCH_TOLERANCE_C = 1.0
