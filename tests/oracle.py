@@ -8,7 +8,7 @@ import math
 import duckdb
 import pandas as pd
 
-TABLES = ("readings", "channels", "rooms", "slot_feed")
+TABLES = ("readings", "steady_readings", "channels", "rooms", "slot_feed")
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:

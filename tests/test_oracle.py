@@ -20,6 +20,8 @@ from slotwise.plans import (
     ingest_sql,
     maintenance,
     maintenance_sql,
+    outages,
+    outages_sql,
     reports,
     reports_sql,
 )
@@ -50,6 +52,7 @@ CASES = {
     "feed_reconciliation": (feed.feed_reconciliation, feed_sql.FEED_RECONCILIATION_SQL),
     "slot_report_daily_backfill": (maintenance.slot_report_daily_backfill, maintenance_sql.SLOT_REPORT_DAILY_BACKFILL_SQL),
     "late_slot_corrections": (maintenance.late_slot_corrections, maintenance_sql.LATE_SLOT_CORRECTIONS_SQL),
+    "sensors_silent_together": (outages.sensors_silent_together, outages_sql.SENSORS_SILENT_TOGETHER_SQL),
 }
 for _name in [
     "duplicate_reading_conflicts",
