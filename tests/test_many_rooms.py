@@ -40,6 +40,7 @@ def sent_whole(df, capsys) -> list[str]:
     "query",
     [
         analytics.presence_sessions,
+        analytics.temp_presence_correlation,
     ],
 )
 def test_slots_of_all_rooms_are_never_gathered(spark, tables_dir, capsys, query):
