@@ -42,6 +42,7 @@ def sent_whole(df, capsys) -> list[str]:
         analytics.presence_sessions,
         analytics.temp_presence_correlation,
         analytics.comfort_violations,
+        analytics.room_temperature_anomalies,
     ],
 )
 def test_slots_of_all_rooms_are_never_gathered(spark, tables_dir, capsys, query):
