@@ -5,7 +5,7 @@ import datetime as dt
 
 import pytest
 
-from slotwise.plans import analytics
+from slotwise.plans import analytics, patterns
 from slotwise.schemas import CHANNELS, READINGS
 
 
@@ -43,6 +43,7 @@ def sent_whole(df, capsys) -> list[str]:
         analytics.temp_presence_correlation,
         analytics.comfort_violations,
         analytics.room_temperature_anomalies,
+        patterns.room_temperature_change_points,
     ],
 )
 def test_slots_of_all_rooms_are_never_gathered(spark, tables_dir, capsys, query):
