@@ -5,7 +5,7 @@ import datetime as dt
 
 import pytest
 
-from slotwise.plans import analytics, patterns
+from slotwise.plans import analytics, models, patterns
 from slotwise.schemas import CHANNELS, READINGS
 
 
@@ -44,6 +44,7 @@ def sent_whole(df, capsys) -> list[str]:
         analytics.comfort_violations,
         analytics.room_temperature_anomalies,
         patterns.room_temperature_change_points,
+        models.sensor_room_inference,
     ],
 )
 def test_slots_of_all_rooms_are_never_gathered(spark, tables_dir, capsys, query):
