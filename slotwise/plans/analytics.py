@@ -154,7 +154,8 @@ def room_temperature_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
         F.avg("_x").alias("_mean"),
         F.stddev_pop("_x").alias("_sd"),
     )
-    j = slots.join(stats, ["Location", "_hod"])
+    # merged, since either side grows with the rooms
+    j = slots.join(stats.hint("merge"), ["Location", "_hod"])
     q = F.col("_n") * F.col("_s2") - F.col("_s") * F.col("_s")
     dev = F.col("_n") * F.col("_k") - F.col("_s")
     rough = (F.col("_x") - F.col("_mean")) / F.when(F.col("_sd") > 0, F.col("_sd"))
