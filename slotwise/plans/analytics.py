@@ -26,7 +26,7 @@ from slotwise.functions.time import (
 from slotwise.operators import ingest
 from slotwise.operators.ingest import CHANNEL_KEY
 from slotwise.operators.measures import enrich, typed_measurements
-from slotwise.operators.slots import channel_slot_partials
+from slotwise.operators.slots import channel_slot_partials, tasks_for
 from slotwise.plans.reports import daily_report_query, slot_report_all_rooms
 from slotwise.sources import tables
 
@@ -499,7 +499,8 @@ def sensor_calibration_offsets(spark: SparkSession, data_dir: str, date_from: st
     start_us, end_us = report_range(date_from, date_to)
     located = (F.col("channel_type") == TEMPERATURE) & F.col("location_id").isNotNull()
     thermometers = ingest.ingest_channels(tables.channels(spark, data_dir)).where(located)
-    partials = channel_slot_partials(tables.readings(spark, data_dir), start_us, end_us, channels=thermometers).where("t_n > 0")
+    readings = tables.readings(spark, data_dir)
+    partials = channel_slot_partials(readings, start_us, end_us, channels=thermometers, tasks=tasks_for(readings)).where("t_n > 0")
     exact = F.when(F.sum("t_exact") == F.sum("t_n"), F.sum("t_sum").cast("double"))
     means = (
         enrich(partials, thermometers)

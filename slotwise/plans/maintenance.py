@@ -13,7 +13,7 @@ from slotwise.config import REPORT_FROM, REPORT_TO, SLOT_SECONDS, ensure_checkpo
 from slotwise.functions.time import MICROS, check_date, midnight_micros, report_range, utc_date
 from slotwise.operators.grid import finish_report, gap_fill, location_domain, slot_grid_ranges
 from slotwise.operators.ingest import ingest_channels
-from slotwise.operators.slots import channel_slot_partials, measured_channels, slot_stats, typed_slot_partials
+from slotwise.operators.slots import channel_slot_partials, measured_channels, slot_stats, tasks_for, typed_slot_partials
 from slotwise.plans.ingest import write_typed_readings
 from slotwise.schemas import REPORT_COLUMNS, TYPED_BY_DAY
 from slotwise.sources import tables
@@ -87,10 +87,11 @@ def _version_diff(readings: DataFrame, channels: DataFrame, rooms: DataFrame, cu
     start_us, end_us = report_range(REPORT_FROM, REPORT_TO)
     before = F.col("received_at") < F.timestamp_micros(F.lit(cutoff_us))
     wanted = measured_channels(ingest_channels(channels), location_domain(channels.sparkSession, rooms))
+    tasks = tasks_for(readings)
     partials = channel_slot_partials(
-        readings, start_us, end_us, SLOT_SECONDS, versions={"a_": before, "b_": None}, channels=wanted
+        readings, start_us, end_us, SLOT_SECONDS, versions={"a_": before, "b_": None}, channels=wanted, tasks=tasks
     )
-    on_grid = slot_stats(partials, wanted, prefixes=("a_", "b_"))
+    on_grid = slot_stats(partials, wanted, prefixes=("a_", "b_"), tasks=tasks)
     cols = ["TempMin", "TempMax", "TempAvg", "TempCnt", "PresenceCnt"]
     same = None
     for c in cols:

@@ -28,7 +28,7 @@ from slotwise.operators.fill import carry_forward
 from slotwise.operators.grid import location_domain
 from slotwise.operators.ingest import CHANNEL_KEY
 from slotwise.operators.measures import typed_measurements
-from slotwise.operators.slots import channel_slot_partials, measured_channels, slot_stats
+from slotwise.operators.slots import channel_slot_partials, measured_channels, slot_stats, tasks_for
 from slotwise.plans.reports import hourly_report, slot_report
 from slotwise.sources import tables
 
@@ -381,7 +381,8 @@ def infer_held_out_rooms(
     informing = catalogue.withColumn("fold", F.explode(F.filter(every, lambda fold: fold != own)))
     measured = measured_channels(catalogue, location_domain(readings.sparkSession, rooms)).where(F.col("channel_type") == TEMPERATURE)
     per_fold = informing.join(measured.select(*CHANNEL_KEY), CHANNEL_KEY, "left_semi").withColumn("location_id", F.struct("fold", "location_id"))
-    stats = slot_stats(channel_slot_partials(readings, start_us, end_us, channels=measured), per_fold).where(F.col("TempCnt") > 0)
+    partials = channel_slot_partials(readings, start_us, end_us, channels=measured, tasks=tasks_for(readings))
+    stats = slot_stats(partials, per_fold).where(F.col("TempCnt") > 0)
     room_slots = stats.select(
         F.struct("Location.fold", F.unix_micros("TimeSlotStart").alias("us")).alias("slot"),
         F.col("Location.location_id").alias("Location"),
