@@ -5,7 +5,8 @@ import datetime as dt
 
 import pytest
 
-from slotwise.plans import analytics, models, patterns
+from slotwise.operators import slots
+from slotwise.plans import analytics, models, patterns, reports
 from slotwise.schemas import CHANNELS, READINGS
 
 
@@ -13,7 +14,8 @@ from slotwise.schemas import CHANNELS, READINGS
 def tables_dir(spark, tmp_path_factory) -> str:
     at = str(tmp_path_factory.mktemp("rooms"))
     received = dt.datetime(2024, 4, 2, tzinfo=dt.timezone.utc)
-    rows = [("S1", "100", f"{day} 10:00:00", "70", "f", received) for day in ("2024-03-05", "2024-04-01")]
+    days = ("2024-03-05", "2024-04-01")
+    rows = [("S1", "100", f"{day} 10:{minute}:00", "70", "f", received) for day in days for minute in range(10, 20)]
     for name in ("readings", "steady_readings"):
         spark.createDataFrame(rows, READINGS).write.parquet(f"{at}/{name}.parquet")
     spark.createDataFrame([("S1", "100", "temperature", "Room 0")], CHANNELS).write.parquet(f"{at}/channels.parquet")
@@ -50,3 +52,16 @@ def sent_whole(df, capsys) -> list[str]:
 def test_slots_of_all_rooms_are_never_gathered(spark, tables_dir, capsys, query):
     steps = sent_whole(query(spark, tables_dir), capsys)
     assert steps and not [s for s in steps if s.startswith("Generate explode")]
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        reports.daily_report_query,
+    ],
+)
+def test_reports_deal_long_tables_over_more_tasks(spark, tables_dir, monkeypatch, capsys, query):
+    monkeypatch.setattr(slots, "TASK_READINGS", 1)
+    capsys.readouterr()
+    query(spark, tables_dir).explain()
+    assert capsys.readouterr().out.count(", 20), REPARTITION_BY_NUM") == 2
