@@ -58,6 +58,7 @@ def test_slots_of_all_rooms_are_never_gathered(spark, tables_dir, capsys, query)
     "query",
     [
         reports.daily_report_query,
+        reports.slot_report_all_rooms,
     ],
 )
 def test_reports_deal_long_tables_over_more_tasks(spark, tables_dir, monkeypatch, capsys, query):
