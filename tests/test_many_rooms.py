@@ -6,7 +6,7 @@ import datetime as dt
 import pytest
 
 from slotwise.operators import slots
-from slotwise.plans import analytics, models, patterns, reports
+from slotwise.plans import analytics, filling, models, patterns, reports
 from slotwise.schemas import CHANNELS, READINGS
 
 
@@ -59,6 +59,7 @@ def test_slots_of_all_rooms_are_never_gathered(spark, tables_dir, capsys, query)
     [
         reports.daily_report_query,
         reports.slot_report_all_rooms,
+        filling.forward_filled_slot_temperature,
     ],
 )
 def test_reports_deal_long_tables_over_more_tasks(spark, tables_dir, monkeypatch, capsys, query):
