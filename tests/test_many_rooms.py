@@ -62,6 +62,7 @@ def test_slots_of_all_rooms_are_never_gathered(spark, tables_dir, capsys, query)
         filling.forward_filled_slot_temperature,
         filling.interpolated_slot_temperature,
         analytics.rolling_hour_temperature,
+        analytics.top_warm_rooms_daily,
     ],
 )
 def test_reports_deal_long_tables_over_more_tasks(spark, tables_dir, monkeypatch, capsys, query):
