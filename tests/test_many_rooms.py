@@ -63,6 +63,7 @@ def test_slots_of_all_rooms_are_never_gathered(spark, tables_dir, capsys, query)
         filling.interpolated_slot_temperature,
         analytics.rolling_hour_temperature,
         analytics.top_warm_rooms_daily,
+        analytics.occupancy_hours,
     ],
 )
 def test_reports_deal_long_tables_over_more_tasks(spark, tables_dir, monkeypatch, capsys, query):
