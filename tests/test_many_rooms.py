@@ -65,6 +65,7 @@ def test_slots_of_all_rooms_are_never_gathered(spark, tables_dir, capsys, query)
         analytics.top_warm_rooms_daily,
         analytics.occupancy_hours,
         analytics.occupancy_week_profile,
+        patterns.similar_room_days,
     ],
 )
 def test_reports_deal_long_tables_over_more_tasks(spark, tables_dir, monkeypatch, capsys, query):
