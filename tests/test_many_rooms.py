@@ -2,10 +2,11 @@
 test."""
 
 import datetime as dt
+import re
 
 import pytest
 
-from slotwise.operators import slots
+from slotwise.operators import grid, slots
 from slotwise.plans import analytics, filling, models, patterns, reports
 from slotwise.schemas import CHANNELS, READINGS
 
@@ -73,3 +74,20 @@ def test_reports_deal_long_tables_over_more_tasks(spark, tables_dir, monkeypatch
     capsys.readouterr()
     query(spark, tables_dir).explain()
     assert capsys.readouterr().out.count(", 20), REPARTITION_BY_NUM") == 2
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        filling.interpolated_slot_temperature,
+    ],
+)
+def test_many_rooms_are_dealt_over_more_tasks(spark, tables_dir, monkeypatch, capsys, query):
+    usual = sorted(map(str, query(spark, tables_dir).collect()))
+    monkeypatch.setattr(grid, "TASK_SLOTS", 100)
+    dealt = query(spark, tables_dir)
+    capsys.readouterr()
+    dealt.explain()
+    last_shuffle = re.search(r"hashpartitioning\(.*, (\d+)\)", capsys.readouterr().out)
+    assert int(last_shuffle[1]) > 20
+    assert sorted(map(str, dealt.collect())) == usual
