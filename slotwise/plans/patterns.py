@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from slotwise.config import PRESENCE, SLOT_SECONDS, STEADY_FROM, STEADY_TO, ensure_checkpoint_dir
 from slotwise.functions.time import DAY_US, MICROS, floor_to, report_range, utc_date
 from slotwise.operators.change_points import best_cuts
+from slotwise.operators.grid import location_domain, room_tasks
 from slotwise.operators.hidden_states import fit_states, with_state_chances
 from slotwise.operators.ingest import dedup_readings, ingest_channels, usable_readings
 from slotwise.operators.measures import typed_measurements
@@ -43,16 +44,21 @@ LOW_SPAN = 97
 SHIFT = 4
 
 
-def by_room(slots: DataFrame) -> DataFrame:
-    """The rooms dealt over all tasks. They are few bytes, but much work."""
-    tasks = int(slots.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return slots.repartition(tasks, "Location")
+def by_room(slots: DataFrame, tasks: int | None = None) -> DataFrame:
+    """The rooms dealt over all tasks, or as many as ``tasks`` if that is given.
+    They are few bytes, but much work."""
+    return slots.repartition(tasks or int(slots.sparkSession.conf.get("spark.sql.shuffle.partitions")), "Location")
 
 
 def steady_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The slot report of every room over the four weeks."""
     readings, channels = tables.steady_readings(spark, data_dir), tables.channels(spark, data_dir)
-    return slot_report(readings, channels, STEADY_FROM, STEADY_TO, tables.rooms(spark, data_dir))
+    return slot_report(readings, channels, STEADY_FROM, STEADY_TO, tables.rooms(spark, data_dir), by_room=True)
+
+
+def steady_tasks(spark: SparkSession, data_dir: str) -> int | None:
+    """Over how many tasks to deal the rooms of that report, see ``room_tasks``."""
+    return room_tasks(location_domain(spark, tables.rooms(spark, data_dir)), *report_range(STEADY_FROM, STEADY_TO), SLOT_SECONDS)
 
 
 def _level_changes(slots: pd.DataFrame) -> pd.DataFrame:
@@ -71,7 +77,7 @@ def _level_changes(slots: pd.DataFrame) -> pd.DataFrame:
     )
 
 
-def level_changes(report: DataFrame) -> DataFrame:
+def level_changes(report: DataFrame, tasks: int | None = None) -> DataFrame:
     """``(Location, changed_at, level_before, level_after)``: when a room's
     temperature changed its level for good.
 
@@ -81,7 +87,7 @@ def level_changes(report: DataFrame) -> DataFrame:
     day_part = F.pmod(F.unix_micros("TimeSlotStart"), F.lit(DAY_US)).alias("time_of_day")
     slots = report.where("TempCnt > 0").select("Location", "TimeSlotStart", "TempAvg", day_part)
     schema = "Location string, changed_at timestamp, level_before double, level_after double"
-    return by_room(slots).groupBy("Location").applyInPandas(_level_changes, schema)
+    return by_room(slots, tasks).groupBy("Location").applyInPandas(_level_changes, schema)
 
 
 def _seasonal_parts(slots: pd.DataFrame) -> pd.DataFrame:
@@ -94,13 +100,13 @@ def _seasonal_parts(slots: pd.DataFrame) -> pd.DataFrame:
     return slots.assign(trend=trend, daily=daily, remainder=temp - trend - daily)
 
 
-def seasonal_parts(temperatures: DataFrame) -> DataFrame:
+def seasonal_parts(temperatures: DataFrame, tasks: int | None = None) -> DataFrame:
     """``(Location, TimeSlotStart, temp, trend, daily, remainder)``: each room's
     temperature as the sum of three parts. Rooms with less than two days of
     temperatures have no rows."""
     slots = temperatures.where("temp is not null").select("Location", "TimeSlotStart", "temp")
     schema = "Location string, TimeSlotStart timestamp, temp double, trend double, daily double, remainder double"
-    return by_room(slots).groupBy("Location").applyInPandas(_seasonal_parts, schema)
+    return by_room(slots, tasks).groupBy("Location").applyInPandas(_seasonal_parts, schema)
 
 
 def _similar_days(days: pd.DataFrame) -> pd.DataFrame:
@@ -118,7 +124,7 @@ def _similar_days(days: pd.DataFrame) -> pd.DataFrame:
     )
 
 
-def similar_days(temperatures: DataFrame) -> DataFrame:
+def similar_days(temperatures: DataFrame, tasks: int | None = None) -> DataFrame:
     """``(Location, day, similar_day, distance)``: for each day of a room the
     earlier one whose temperature took the most similar course, the latest of
     several. Days with a slot without temperature take no part."""
@@ -130,7 +136,7 @@ def similar_days(temperatures: DataFrame) -> DataFrame:
         .where(F.size("course") == SLOTS_A_DAY)
         .select("Location", "day", F.col("course.temp").alias("temps"))
     )
-    return by_room(days).groupBy("Location").applyInPandas(
+    return by_room(days, tasks).groupBy("Location").applyInPandas(
         _similar_days, "Location string, day date, similar_day date, distance double"
     )
 
@@ -170,17 +176,17 @@ def occupancy_states(presences: DataFrame, start_us: int, end_us: int) -> DataFr
 
 def room_temperature_change_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each room's temperature level changed for good."""
-    return level_changes(steady_report(spark, data_dir))
+    return level_changes(steady_report(spark, data_dir), steady_tasks(spark, data_dir))
 
 
 def temperature_seasonal_parts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trend, daily cycle and remainder of each room's temperature."""
-    return seasonal_parts(interpolated_temperatures(steady_report(spark, data_dir)))
+    return seasonal_parts(interpolated_temperatures(steady_report(spark, data_dir)), steady_tasks(spark, data_dir))
 
 
 def similar_room_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each day of a room, the earlier day most like it."""
-    return similar_days(interpolated_temperatures(steady_report(spark, data_dir)))
+    return similar_days(interpolated_temperatures(steady_report(spark, data_dir)), steady_tasks(spark, data_dir))
 
 
 def room_occupancy_states(spark: SparkSession, data_dir: str) -> DataFrame:
