@@ -94,7 +94,7 @@ def temperature_forecast(spark: SparkSession, data_dir: str, date_from: str = RE
     of the range. ``actual`` is the day's measured mean where readings exist,
     to score the forecast; ``baseline`` is the seven-day same-hour mean."""
     slots = slot_report(
-        tables.readings(spark, data_dir), tables.channels(spark, data_dir), date_from, _next_day(date_to), tables.rooms(spark, data_dir)
+        tables.readings(spark, data_dir), tables.channels(spark, data_dir), date_from, _next_day(date_to), tables.rooms(spark, data_dir), by_room=True
     )
     hours = hourly_report(slots, rounding="once").select("Location", F.col("TimeSlotStart").alias("HourStart"), F.col("TempAvg").alias("temp"))
     feats = _training_table(hourly_lag_features(hours))
