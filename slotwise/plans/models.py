@@ -182,7 +182,7 @@ def occupancy_prediction(
     the range and scored on those held-out days."""
     readings, channels, rooms = tables.readings(spark, data_dir), tables.channels(spark, data_dir), tables.rooms(spark, data_dir)
     sensed = ingest.ingest_channels(channels).where(F.col("channel_type") == PRESENCE).select(F.col("location_id").alias("Location")).distinct()
-    slots = slot_report(readings, channels, date_from, date_to, rooms).join(sensed, "Location", "left_semi")
+    slots = slot_report(readings, channels, date_from, date_to, rooms, by_room=True).join(sensed, "Location", "left_semi")
     return fit_and_score_occupancy(slots, report_range(date_from, date_to)[1] - holdout_days * DAY_US)
 
 
