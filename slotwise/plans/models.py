@@ -25,7 +25,7 @@ from slotwise.functions.numbers import celsius, finite_number, round2
 from slotwise.functions.time import DAY_US, MICROS, check_date, floor_to, report_range, utc_hour_of_day, utc_iso_weekday
 from slotwise.operators import ingest
 from slotwise.operators.fill import carry_forward
-from slotwise.operators.grid import location_domain
+from slotwise.operators.grid import location_domain, room_tasks
 from slotwise.operators.ingest import CHANNEL_KEY
 from slotwise.operators.measures import typed_measurements
 from slotwise.operators.slots import channel_slot_partials, measured_channels, slot_stats, tasks_for
@@ -249,37 +249,29 @@ def channel_types_by_id(catalogue: DataFrame, *within: str) -> DataFrame:
     return usual.select(*within, "channel_id", "channel_type")
 
 
-def nearest_room_votes(readings: DataFrame, room_slots: DataFrame, tolerance: float = MATCH_TOLERANCE_C) -> DataFrame:
+def nearest_room_votes(
+    readings: DataFrame, room_slots: DataFrame, tolerance: float = MATCH_TOLERANCE_C, tasks: int | None = None
+) -> DataFrame:
     """For each reading (``sensor_id``, ``slot``, ``c``), the room whose slot
     mean (``Location``, ``slot``, ``t``) is nearest at the same slot, if one
     is within ``tolerance`` (ties to the first room name), with the distance.
     A slot is any value that both have; only rows with the same one are compared.
 
-    Values are cut into bands ``tolerance`` wide; each room row is copied to
-    its band and the two next to it, so the nearest room within tolerance of
-    a reading always shares the reading's band. One window sort per slot and
-    band then finds the nearest room below and above each reading, so no
-    reading is ever paired with every room. Values too large for a band
-    number share the outermost band."""
-
-    def band(v: Column) -> Column:
-        return F.floor(F.greatest(F.lit(-1e18), F.least(v / F.lit(tolerance), F.lit(1e18)))).cast("long")
-
-    rooms = room_slots.select(
-        "slot",
-        F.explode(F.array(*[band(F.col("t")) + F.lit(d) for d in (-1, 0, 1)])).alias("band"),
-        F.col("t").alias("v"),
-        "Location",
-        F.lit(None).cast("string").alias("sensor_id"),
-    )
-    ours = readings.select("slot", band(F.col("c")).alias("band"), F.col("c").alias("v"), F.lit(None).cast("string").alias("Location"), "sensor_id")
+    The rooms and readings of a slot are sorted together by value, once up and
+    once down, which finds the nearest room below and above each reading; no
+    reading is ever paired with every room. ``tasks`` is how many share the
+    slots."""
+    rooms = room_slots.select("slot", F.col("t").alias("v"), "Location", F.lit(None).cast("string").alias("sensor_id"))
+    ours = readings.select("slot", F.col("c").alias("v"), F.lit(None).cast("string").alias("Location"), "sensor_id")
+    rows = rooms.unionByName(ours)
+    if tasks:
+        rows = rows.repartition(tasks, "slot")
     room = F.when(F.col("Location").isNotNull(), F.struct(F.col("v").alias("t"), F.col("Location").alias("room")))
     # Both frames grow row by row, so neither is worked out anew for each row.
-    w = Window.partitionBy("slot", "band").orderBy("v", F.col("Location").asc_nulls_last())
-    down = Window.partitionBy("slot", "band").orderBy(F.col("v").desc(), F.col("Location").desc_nulls_first())
+    w = Window.partitionBy("slot").orderBy("v", F.col("Location").asc_nulls_last())
+    down = Window.partitionBy("slot").orderBy(F.col("v").desc(), F.col("Location").desc_nulls_first())
     near = (
-        rooms.unionByName(ours)
-        .withColumn("below", F.last(room, ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+        rows.withColumn("below", F.last(room, ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
         .withColumn("above", F.last(room, ignorenulls=True).over(down.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
         .where(F.col("sensor_id").isNotNull())
     )
@@ -320,6 +312,11 @@ def infer_sensor_rooms(
     return most_voted_rooms(nearest_room_votes(unlisted, room_slots, tolerance))
 
 
+def _most(*tasks: int | None) -> int | None:
+    """The largest of several numbers of tasks, null if none is given."""
+    return max(filter(None, tasks), default=None)
+
+
 def _slot_us(ts: Column) -> Column:
     return F.unix_micros(floor_to(ts, SLOT_SECONDS * MICROS))
 
@@ -379,10 +376,13 @@ def infer_held_out_rooms(
     every = F.sequence(F.lit(0), F.lit(folds - 1))
     catalogue = ingest.ingest_channels(channels)
     informing = catalogue.withColumn("fold", F.explode(F.filter(every, lambda fold: fold != own)))
-    measured = measured_channels(catalogue, location_domain(readings.sparkSession, rooms)).where(F.col("channel_type") == TEMPERATURE)
+    domain = location_domain(readings.sparkSession, rooms)
+    measured = measured_channels(catalogue, domain).where(F.col("channel_type") == TEMPERATURE)
     per_fold = informing.join(measured.select(*CHANNEL_KEY), CHANNEL_KEY, "left_semi").withColumn("location_id", F.struct("fold", "location_id"))
-    partials = channel_slot_partials(readings, start_us, end_us, channels=measured, tasks=tasks_for(readings))
-    stats = slot_stats(partials, per_fold).where(F.col("TempCnt") > 0)
+    by_reading = tasks_for(readings)
+    tasks = _most(by_reading, room_tasks(domain, start_us, end_us, copies=folds))
+    partials = channel_slot_partials(readings, start_us, end_us, channels=measured, tasks=by_reading)
+    stats = slot_stats(partials, per_fold, tasks=tasks).where(F.col("TempCnt") > 0)
     room_slots = stats.select(
         F.struct("Location.fold", F.unix_micros("TimeSlotStart").alias("us")).alias("slot"),
         F.col("Location.location_id").alias("Location"),
@@ -400,7 +400,7 @@ def infer_held_out_rooms(
         )
         .where(F.col("c").isNotNull())
     )
-    return most_voted_rooms(nearest_room_votes(held_out, room_slots, tolerance))
+    return most_voted_rooms(nearest_room_votes(held_out, room_slots, tolerance, tasks))
 
 
 def sensor_room_inference_scored(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -97,3 +97,12 @@ def test_many_rooms_are_dealt_over_more_tasks(spark, tables_dir, monkeypatch, ca
     last_shuffle = re.search(r"hashpartitioning\(.*, (\d+)\)", capsys.readouterr().out)
     assert int(last_shuffle[1]) > 20
     assert sorted(map(str, dealt.collect())) == usual
+
+
+@pytest.mark.parametrize("infer, tasks", [(models.infer_held_out_rooms, 230)])
+def test_slots_with_many_rooms_to_vote_for_are_dealt_over_more_tasks(spark, tables_dir, monkeypatch, capsys, infer, tasks):
+    monkeypatch.setattr(grid, "TASK_SLOTS", 100)
+    readings, channels, rooms = (spark.read.parquet(f"{tables_dir}/{name}.parquet") for name in ("readings", "channels", "rooms"))
+    capsys.readouterr()
+    infer(readings, channels, rooms).explain()
+    assert re.search(rf"hashpartitioning\(slot#\d+L?, {tasks}\), REPARTITION_BY_NUM", capsys.readouterr().out)
