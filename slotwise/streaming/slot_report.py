@@ -47,7 +47,7 @@ def slot_report_stream(
     catalogue = ingest.ingest_channels(channels)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        days = append_typed_readings(ingest.ingest_readings(batch), state_dir, batch_id)
+        days = append_typed_readings(batch, state_dir, batch_id)
         state = merged_readings(spark.read.parquet(state_dir).join(days, "day", "left_semi"))
         rows = _report_rows(state, catalogue, rooms, start_us, end_us).withColumn("day", utc_date(F.col("TimeSlotStart")))
         markers = days.select(*[F.lit(None).cast(rows.schema[c].dataType).alias(c) for c in REPORT_COLUMNS], "day")

@@ -1,9 +1,14 @@
 """Long reading tables are dealt over more tasks. The readings are made up for the
 test."""
 
+import re
+
 import pytest
+from pyspark.sql import functions as F
 
+from slotwise.functions.time import utc_date
 from slotwise.operators import slots
+from slotwise.operators.ingest import dedup_readings, usable_readings
 from slotwise.plans import reports
 from slotwise.schemas import CHANNELS, READINGS_CSV
 
@@ -20,3 +25,12 @@ def test_tasks_grow_with_the_readings(spark, monkeypatch, capsys, report):
     dealt.explain()
     assert capsys.readouterr().out.count(", 23), REPARTITION_BY_NUM") == 2
     assert sorted(map(str, dealt.collect())) == sorted(map(str, usual))
+
+
+def test_readings_come_sorted_by_the_day_they_are_stored_under(spark, capsys):
+    rows = spark.createDataFrame([("S1", "100", "2024-03-05 10:00:00", "70")], READINGS_CSV)
+    by_day = dedup_readings(usable_readings(rows).withColumn("day", utc_date(F.col("ts"))), ["day"])
+    capsys.readouterr()
+    by_day.explain()
+    sorts = re.findall(r"Sort \[(\w+)#", capsys.readouterr().out)
+    assert sorts and set(sorts) == {"day"}
