@@ -309,7 +309,8 @@ def infer_sensor_rooms(
     )
     report = slot_report(readings, channels, date_from, date_to, rooms).where(F.col("TempCnt") > 0)
     room_slots = report.select("Location", F.unix_micros("TimeSlotStart").alias("slot"), F.col("TempAvg").alias("t"))
-    return most_voted_rooms(nearest_room_votes(unlisted, room_slots, tolerance))
+    tasks = room_tasks(location_domain(readings.sparkSession, rooms), start_us, end_us)
+    return most_voted_rooms(nearest_room_votes(unlisted, room_slots, tolerance, _most(tasks, tasks_for(readings))))
 
 
 def _most(*tasks: int | None) -> int | None:

@@ -99,7 +99,7 @@ def test_many_rooms_are_dealt_over_more_tasks(spark, tables_dir, monkeypatch, ca
     assert sorted(map(str, dealt.collect())) == usual
 
 
-@pytest.mark.parametrize("infer, tasks", [(models.infer_held_out_rooms, 230)])
+@pytest.mark.parametrize("infer, tasks", [(models.infer_sensor_rooms, 23), (models.infer_held_out_rooms, 230)])
 def test_slots_with_many_rooms_to_vote_for_are_dealt_over_more_tasks(spark, tables_dir, monkeypatch, capsys, infer, tasks):
     monkeypatch.setattr(grid, "TASK_SLOTS", 100)
     readings, channels, rooms = (spark.read.parquet(f"{tables_dir}/{name}.parquet") for name in ("readings", "channels", "rooms"))
