@@ -14,28 +14,47 @@ import numpy as np
 
 class LocalLines:
     """Weighted straight lines through the ``span`` nearest of ``n`` values at
-    places 1 to n, read off at the places ``at``."""
+    places 1 to n, read off at the successive places ``at``.
+
+    Away from both ends, every place weighs the values around it alike, so their
+    sums slide one set of weights along the series. Places near an end share its
+    outermost values, each with weights of its own."""
 
     def __init__(self, n: int, span: int, at: np.ndarray):
-        width = min(n, span)
-        left = np.clip(at - (span + 1) // 2 + 1, 1, n - width + 1)
-        self.near = left[:, None] + np.arange(width)
-        reach = np.maximum(at - left, left + width - 1 - at) + max(0, (span - n) // 2)
-        distance = np.abs(self.near - at[:, None]) / np.maximum(reach, 1)[:, None]
+        self.width = min(n, span)
+        first, last = at - (span + 1) // 2 + 1, n - self.width + 1
+        left = np.clip(first, 1, last)
+        inner = np.flatnonzero(first == left)[:1]
+        self.head, self.inner, self.tail = (
+            self._moments(at[chosen], left[chosen], max(0, (span - n) // 2)) for chosen in (first < left, inner, first > left)
+        )
+        self.places, self.least_spread = len(at), 0.001 * (n - 1)
+
+    def _moments(self, at: np.ndarray, left: np.ndarray, widen: int) -> tuple[np.ndarray, ...]:
+        """For each place, the weights of the values from its ``left`` one on, and
+        these times the distance and its square."""
+        away = (left - at)[:, None] + np.arange(self.width)
+        reach = np.maximum(-away[:, :1], away[:, -1:]) + widen
+        distance = np.abs(away) / np.maximum(reach, 1)
         # values at the very edge count nothing, those next to the place fully
         weights = np.where(distance <= 0.999, (1 - np.where(distance <= 0.001, 0, distance) ** 3) ** 3, 0.0)
-        self.near -= 1
-        away = self.near + 1 - at[:, None]
-        self.moments = weights, weights * away, weights * away**2
-        self.places, self.least_spread = len(at), 0.001 * (n - 1)
+        return weights, weights * away, weights * away**2
+
+    def _sums(self, values: np.ndarray, moment: int) -> np.ndarray:
+        parts = [values[..., : self.width] @ self.head[moment].T, values[..., -self.width :] @ self.tail[moment].T]
+        for weights in self.inner[moment]:
+            if values.ndim == 1:
+                parts.insert(1, np.correlate(values, weights, "valid"))
+            else:
+                parts.insert(1, np.lib.stride_tricks.sliding_window_view(values, self.width, axis=-1) @ weights)
+        return np.concatenate(parts, axis=-1)
 
     def smooth(self, values: np.ndarray, trust: np.ndarray | None = None) -> np.ndarray:
         """The lines for one series, or for each row of several; ``trust`` has a
         further weight for each value. NaN where no value nearby is trusted."""
         trust = np.ones_like(values) if trust is None else trust
-        near, own = trust[..., self.near], (trust * values)[..., self.near]
-        total, centre, square = (np.einsum("...ij,ij->...i", near, moment) for moment in self.moments)
-        level, tilt = (np.einsum("...ij,ij->...i", own, moment) for moment in self.moments[:2])
+        total, centre, square = (self._sums(trust, moment) for moment in range(3))
+        level, tilt = (self._sums(trust * values, moment) for moment in range(2))
         with np.errstate(divide="ignore", invalid="ignore"):
             level, tilt, centre = level / total, tilt / total, centre / total
             spread = np.maximum(square / total - centre**2, 0)

@@ -4,6 +4,7 @@ made up for the tests."""
 import datetime as dt
 import itertools
 import math
+import tracemalloc
 import random
 
 import numpy as np
@@ -111,6 +112,14 @@ def test_seasonal_parts_match_a_plain_version(n):
         assert found == pytest.approx(expected, abs=1e-9)
 
 
+def test_smoothing_weights_do_not_grow_with_the_series():
+    tracemalloc.start()
+    SeasonalParts(20_000, 96, 7, 185, 97).split(np.sin(np.arange(20_000.0)), rounds=1, passes=1)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert most < 100 * 20_000 * 8
+
+
 def test_seasonal_parts_of_rooms(spark):
     cycle = [math.sin(i / 96 * 2 * math.pi) for i in range(96)]
     values = [20 + i / 1000 + 2 * cycle[i % 96] for i in range(10 * 96)]
