@@ -39,9 +39,10 @@ def clock_errors(readings: DataFrame) -> DataFrame:
 
 def windowed_stats(readings: DataFrame, channels: DataFrame, lateness: str = ALLOWED_LATENESS) -> DataFrame:
     plausible = ingest.usable_readings(readings).where(_plausible())
-    deduped = plausible.withWatermark("ts", lateness).dropDuplicatesWithinWatermark(["sensor_id", "channel_id", "ts"])
     catalogue = ingest.ingest_channels(channels).where(F.col("channel_type").isin(TEMPERATURE, PRESENCE))
-    j = deduped.join(catalogue, ["sensor_id", "channel_id"])
+    # all readings move the watermark, but only those that count are remembered to find repeats
+    known = plausible.withWatermark("ts", lateness).join(catalogue, ["sensor_id", "channel_id"])
+    j = known.dropDuplicatesWithinWatermark(["sensor_id", "channel_id", "ts"])
     is_t = F.col("channel_type") == TEMPERATURE
     exact = F.when(is_t, fahrenheit_exact(F.col("value")))
     f = F.when(is_t, finite_number(F.col("value")))

@@ -34,3 +34,12 @@ def test_readings_come_sorted_by_the_day_they_are_stored_under(spark, capsys):
     by_day.explain()
     sorts = re.findall(r"Sort \[(\w+)#", capsys.readouterr().out)
     assert sorts and set(sorts) == {"day"}
+
+
+def test_the_form_of_a_time_is_checked_once(spark, capsys):
+    rows = spark.createDataFrame([("S1", "100", "2024-03-05 10:00:00", "70"), ("S1", "100", "2024-3-5", "70")], READINGS_CSV)
+    usable = usable_readings(rows)
+    capsys.readouterr()
+    usable.explain()
+    assert capsys.readouterr().out.count("RLIKE") == 1
+    assert usable.count() == 1

@@ -7,7 +7,9 @@ import pytest
 
 from slotwise.operators.ingest import ingest_readings, quarantine_readings
 from slotwise.schemas import CHANNELS, READINGS
-from slotwise.streaming import ingest, late, slot_report
+from slotwise.sources import tables
+from slotwise.streaming import ingest, late, slot_report, watermark
+from slotwise.streaming.common import reading_stream
 from tests.oracle import spark_rows
 
 BATCHES = [
@@ -80,3 +82,11 @@ def test_slot_report_stream_matches_batch(spark, work):
     # The late " 69 " is the least text of its key, so it replaces 68; "--"
     # is smaller than "60" and counts nowhere, yet its slot keeps no stale row.
     assert rows == {("04 00:00", "Room 0"): (20.56, 1, 0), ("04 00:15", "Room 0"): (22.0, 1, 0)}
+
+
+def test_only_readings_that_count_are_remembered_to_find_repeats(spark, sf0001, tmp_path, capsys):
+    stats = watermark.windowed_stats(reading_stream(spark, str(tmp_path)), tables.channels(spark, sf0001))
+    capsys.readouterr()
+    stats.explain()
+    plan = capsys.readouterr().out
+    assert 0 < plan.index("StreamingDeduplicateWithinWatermark") < plan.index("Join")
